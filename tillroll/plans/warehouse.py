@@ -20,6 +20,7 @@ from tillroll.plans.events import late_arrival_days
 from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.extract import CSV_WRITE, EXTRACT_SCHEMAS, scan_csv
+from tillroll.sources.layout import write_clustered
 from tillroll.sources.store import WarehouseStore, import_star
 from tillroll.sources.tables import Operational, Star, read_table
 
@@ -270,3 +271,29 @@ def reload_late_days(spark: SparkSession, tables_dir: str, days=None) -> DataFra
     store = _imported(spark, tables_dir)
     reload_days(spark, store, ops, days, run_folder(spark, "extract"))
     return store.facts_of_days(sorted(set(days)))
+
+
+# Layout -----------------------------------------------------------------
+
+
+def write_clustered_star(spark: SparkSession, star: Star, root: str) -> WarehouseStore:
+    """Store the star tables with the warehouse layout.
+
+    Facts are distributed by ``customer_key`` and sorted by ``time_key``;
+    the date dimension is ordered by date; the customer and product
+    dimensions are distributed by their natural ids.
+    """
+    store = WarehouseStore(spark, root)
+    write_clustered(star.facts, store.path("sales_facts"), ["customer_key"], ["time_key"])
+    write_clustered(star.time_dim, store.path("time_dim"), None, ["order_date"])
+    write_clustered(star.customers_dim, store.path("customers_dim"), ["customer_id"])
+    write_clustered(star.products_dim, store.path("products_dim"), ["product_id"])
+    return store
+
+
+def write_clustered_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = write_clustered_star(spark, Star.load(spark, tables_dir), run_folder(spark, "clustered"))
+    return spark.read.parquet(store.path("sales_facts"))
+
+
+WRITE_CLUSTERED_FACTS_SQL = "SELECT * FROM sales_facts"

@@ -26,14 +26,17 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-# On read, an unquoted empty field is null and a quoted one the empty string;
-# no text equals the null marker, so nulls come only from empty fields.
+# On read, an unquoted empty field is null and a quoted one the empty string.
+# The reader also turns any field equal to its null marker into null, so the
+# marker is a pair of Unicode noncharacters that interchanged text never holds
+# (a plain marker such as \N would turn that literal text into null).
+NULL_MARKER = "\uffff\ufffe"
 _READ = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\\N",
+    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
