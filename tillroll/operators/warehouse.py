@@ -195,10 +195,17 @@ def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, c
         .join(_min_key(products_dim, "product_id", "product_key"), "product_id")
         .select(F.col("order_date").alias("load_date"), *LINE_KEY, "time_key", "customer_key", "product_key", "sales")
     )
-    # The date rows of the loaded days are few (bounded by the calendar).
+    if "load_date" in facts.columns:
+        # Stored facts partitioned by day: only the loaded days' folders are read.
+        in_days = F.col("load_date").isin(days)
+        of_days = facts.where(in_days).select("load_date", *FACT_OUT)
+        untouched = facts.where(~in_days | F.col("load_date").isNull())
+    else:
+        # The date rows of the loaded days are few (bounded by the calendar).
+        of_days = facts.join(F.broadcast(dated_keys), "time_key", "inner")
+        untouched = facts.join(F.broadcast(dated_keys.select("time_key")), "time_key", "left_anti")
     old = (
-        facts.join(F.broadcast(dated_keys), "time_key", "inner")
-        .join(customers_dim.select("customer_key", "customer_id"), "customer_key")
+        of_days.join(customers_dim.select("customer_key", "customer_id"), "customer_key")
         .join(products_dim.select("product_key", "product_id"), "product_key")
         .select("load_date", *LINE_KEY, "sales_key")
     )
@@ -209,12 +216,23 @@ def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, c
 
     # Largest key existing before each day: keys of untouched days, keys kept
     # by loaded days, and old keys of days not yet reloaded.
-    old_of_days = facts.join(F.broadcast(dated_keys), "time_key", "inner").select("load_date", "sales_key")
-    removed = old_of_days.join(reused.select("sales_key"), "sales_key", "left_anti")
-    untouched = facts.join(F.broadcast(dated_keys.select("time_key")), "time_key", "left_anti")
-    kept_max = untouched.select("sales_key").unionByName(reused.select("sales_key")).agg(F.max("sales_key")).first()[0] or 0
-    removed_max = {r[0]: r[1] for r in removed.groupBy("load_date").agg(F.max("sales_key")).collect()}
-    fresh_count = {r[0]: r[1] for r in fresh.groupBy("load_date").count().collect()}
+    removed = of_days.select("load_date", "sales_key").join(reused.select("sales_key"), "sales_key", "left_anti")
+    # One small summary job: per loaded day its new lines and its largest
+    # removed key, plus the largest key that stays.
+    none_date = F.lit(None).cast("date").alias("load_date")
+    summary = (
+        fresh.groupBy("load_date").agg(F.lit("fresh").alias("kind"), F.count(F.lit(1)).alias("value"))
+        .unionByName(removed.groupBy("load_date").agg(F.lit("removed").alias("kind"), F.max("sales_key").alias("value")))
+        .unionByName(
+            untouched.select("sales_key")
+            .unionByName(reused.select("sales_key"))
+            .agg(none_date, F.lit("kept").alias("kind"), F.max("sales_key").alias("value"))
+        )
+        .collect()
+    )
+    kept_max = next((r.value for r in summary if r.kind == "kept"), None) or 0
+    removed_max = {r.load_date: r.value for r in summary if r.kind == "removed"}
+    fresh_count = {r.load_date: r.value for r in summary if r.kind == "fresh"}
     bases, assigned, before = [], None, 0
     for i, day in enumerate(days):
         later_removed = max([removed_max.get(d, 0) for d in days[i:]] + [0])

@@ -142,13 +142,11 @@ def load_days(store: WarehouseStore, order_lines: DataFrame, customers: DataFram
     store.append_dimension(
         "products_dim", wh.added_product_rows(store.dimension("products_dim"), order_lines, customers, products, days)
     )
-    star = store.star()
+    dims = [store.dimension(n) for n in ("time_dim", "customers_dim", "products_dim")]
     staged_path = run_folder(spark, "facts-stage")
     # The new facts are computed from the old ones, so they are written aside
     # before the old partitions are replaced.
-    wh.load_days_facts(
-        star.facts, star.time_dim, star.customers_dim, star.products_dim, order_lines, customers, products, days
-    ).write.parquet(staged_path)
+    wh.load_days_facts(store.dated_facts(), *dims, order_lines, customers, products, days).write.parquet(staged_path)
     store.replace_days(spark.read.parquet(staged_path), days)
 
 

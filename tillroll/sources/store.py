@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.schemas import SALES_FACTS
 from tillroll.sources.tables import Star
@@ -22,6 +23,12 @@ FACT_COLUMNS = [f.name for f in SALES_FACTS.fields]
 DIMENSIONS = ("time_dim", "customers_dim", "products_dim")
 
 
+def _by_day(facts: DataFrame) -> DataFrame:
+    # Rows of a day go to few tasks, so each day folder gets few files; AQE
+    # splits a day holding a large share of all facts and merges small ones.
+    return facts.hint("rebalance", "load_date")
+
+
 @dataclass(frozen=True)
 class WarehouseStore:
     spark: SparkSession
@@ -39,10 +46,22 @@ class WarehouseStore:
     def star(self) -> Star:
         return Star(self.facts(), *(self.dimension(n) for n in DIMENSIONS))
 
+    def dated_facts(self) -> DataFrame:
+        """Facts with their ``load_date`` partition column, for partition-pruned reads."""
+        return self.spark.read.parquet(self.path("sales_facts"))
+
     def facts_of_days(self, days: list[dt.date]) -> DataFrame:
-        """Facts stored under the given load dates (partition pruning reads only those)."""
-        stored = self.spark.read.parquet(self.path("sales_facts"))
-        return stored.where(F.col("load_date").isin(days)).select(*FACT_COLUMNS)
+        """Facts stored under the given load dates; only those day folders are listed and read."""
+        root = self.path("sales_facts")
+        if not days:
+            return self.spark.createDataFrame([], SALES_FACTS)
+        pattern = f"{root}/load_date={{{','.join(sorted(d.isoformat() for d in set(days)))}}}"
+        try:
+            stored = self.spark.read.option("basePath", root).parquet(pattern)
+        except AnalysisException:
+            # No day of the set has a folder: none of them has facts.
+            return self.spark.createDataFrame([], SALES_FACTS)
+        return stored.select(*FACT_COLUMNS)
 
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
@@ -55,7 +74,7 @@ class WarehouseStore:
         dated = facts.join(
             F.broadcast(time_dim.select("time_key", F.col("order_date").alias("load_date"))), "time_key", "left"
         )
-        dated.select(*FACT_COLUMNS, "load_date").write.mode("overwrite").partitionBy("load_date").parquet(
+        _by_day(dated.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             self.path("sales_facts")
         )
 
@@ -65,7 +84,7 @@ class WarehouseStore:
         Days present in ``staged`` are overwritten partition by partition in
         one job; a day left with no facts has its partition emptied.
         """
-        staged.select(*FACT_COLUMNS, "load_date").write.mode("overwrite").option(
+        _by_day(staged.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_date").parquet(self.path("sales_facts"))
         filled = {r[0] for r in staged.select("load_date").distinct().collect()}

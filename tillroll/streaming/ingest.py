@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.events import quarantined_records, valid_events, validate_events
 from tillroll.schemas import ARRIVAL_ORDER, MESSAGES
+from tillroll.sources.messages import spread
 from tillroll.sources.tables import table_path
 
 POLICIES = ("fail", "quarantine")
@@ -78,7 +79,7 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, on_error: str = "fail", date_format: str = "yyyy-MM-dd") -> None:
     """Validate one micro-batch and write its events (and bad records) idempotently."""
-    validated = validate_events(batch, date_format, keep_value=True).persist()
+    validated = validate_events(spread(batch), date_format, keep_value=True).persist()
     try:
         bad = quarantined_records(validated)
         good = valid_events(validated.drop("value"))

@@ -22,6 +22,7 @@ from tillroll.functions.money import cents_or_zero, exact_sum
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
 from tillroll.schemas import LINE_KEY
+from tillroll.sources.messages import spread
 from tillroll.sources.tables import Operational
 
 SNAPSHOTS = ("customers", "products", "order_lines")
@@ -52,7 +53,7 @@ def _previous(spark: SparkSession, paths: LivePaths, batch_id: int, initial: Ope
 def merge_batch(batch: DataFrame, batch_id: int, paths: LivePaths, initial: Operational) -> None:
     """Merge one micro-batch into the snapshots and refresh the touched dates' KPIs."""
     spark = batch.sparkSession
-    events = valid_events(validate_events(batch)).persist()
+    events = valid_events(validate_events(spread(batch))).persist()
     try:
         before = _previous(spark, paths, batch_id, initial)
         merged = {
