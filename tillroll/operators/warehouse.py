@@ -27,9 +27,14 @@ def _lines(order_lines: DataFrame, as_of) -> DataFrame:
 
 def parent_rows(lines: DataFrame, parent: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     """Per line, the parent row with that id (all columns), or an all-null row."""
-    ids = lines.select(F.col(id_column).alias("_line_id"))
-    joined = ids.join(parent.select(*columns), F.col("_line_id") == parent[id_column], "left")
-    return joined.select(*[parent[c] for c in columns])
+    return left_parent(lines.select(F.col(id_column).alias("_line_id")), parent, id_column, columns)
+
+
+def left_parent(ids: DataFrame, parent: DataFrame, id_column: str, columns: list[str], keep: list[str] = ()) -> DataFrame:
+    # Prefixed names keep the join unambiguous when lines and parents share a source.
+    prefixed = parent.select(*[F.col(c).alias(f"_p_{c}") for c in columns])
+    joined = ids.join(prefixed, F.col("_line_id") == F.col(f"_p_{id_column}"), "left")
+    return joined.select(*[F.col(f"_p_{c}").alias(c) for c in columns], *keep)
 
 
 def customer_extract(order_lines: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:

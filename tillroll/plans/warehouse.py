@@ -220,8 +220,7 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _per_line(lines: DataFrame, parent: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
     """Per line, the parent row (or an all-null row) tagged with the line's date."""
     ids = lines.select("order_date", F.col(id_column).alias("_line_id"))
-    joined = ids.join(parent.select(*columns), F.col("_line_id") == parent[id_column], "left")
-    return joined.select(*[parent[c] for c in columns], "order_date")
+    return wh.left_parent(ids, parent, id_column, columns, ["order_date"])
 
 
 def write_extracts(ops: Operational, days, base: str) -> None:
