@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 # The parser renders a bare non-finite number quoted, e.g. "NaN" with quotes.
-_QUOTED_NON_FINITE = r'^"(NaN|[+-]?Infinity)"$'
+QUOTED_NON_FINITE = ['"NaN"', '"Infinity"', '"+Infinity"', '"-Infinity"']
 
 
 def payload_text(value: Column) -> Column:
@@ -33,7 +33,7 @@ def payload_members(text: Column) -> Column:
 
 def is_non_finite(raw: Column) -> Column:
     """True for a member that was a bare NaN or infinity in the payload."""
-    return raw.rlike(_QUOTED_NON_FINITE)
+    return raw.isin(QUOTED_NON_FINITE)
 
 
 def as_written(raw: Column) -> Column:

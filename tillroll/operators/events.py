@@ -11,6 +11,8 @@ DataFrame and on a streaming one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +63,16 @@ def _real_date(text: Column, date_format: str) -> Column:
     return F.when(F.year(parsed).between(1, 9999), parsed)
 
 
+def _any(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, conditions)
+
+
 def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_text, sales) -> Column:
     members = F.col("_members")
-    present = F.map_keys(members)
-    missing = F.exists(F.array(*[F.lit(k) for k in EVENT_KEYS]), lambda k: ~F.array_contains(present, k))
-    null_id = F.exists(F.array(*[raw[c].isNull() for c in ID_COLUMNS]), lambda b: b)
-    too_long = F.exists(
-        F.array(*[F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit]),
-        lambda b: b,
-    )
-    bad_date = F.exists(F.array(*[raw[c].isNotNull() & dates[c].isNull() for c in DATE_COLUMNS]), lambda b: b)
+    missing = F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), F.map_keys(members))) > 0
+    null_id = _any([raw[c].isNull() for c in ID_COLUMNS])
+    too_long = _any([F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
+    bad_date = _any([raw[c].isNotNull() & dates[c].isNull() for c in DATE_COLUMNS])
     bad_number = sales_text.isNotNull() & sales.isNull()
     return (
         F.when(members.isNull(), F.lit("malformed"))
