@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import event_reference as ref
 from conftest import data_dir
 from tillroll.plans import events as jobs
 
-SCALES = ["sf0.001", "odd"]
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
 
 
 def _utc(ts):

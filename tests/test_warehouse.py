@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from tillroll.session import run_folder
 from tillroll.sources.store import import_star
 from tillroll.sources.tables import Operational, Star
 
-SCALES = ["sf0.001", "odd"]
+SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
 
 SQL_CASES = [
     (w.build_time_dim, w.BUILD_TIME_DIM_SQL),

@@ -23,8 +23,9 @@ def write_clustered(
 ) -> None:
     """Write ``df`` under ``path`` distributed by ``dist_key`` and sorted by ``sort_key``.
 
-    Without ``dist_key`` the rows are range-partitioned on ``sort_key``, so
-    the files together hold one global order.
+    Rows of one key share a file unless the key is large enough for AQE to
+    split it. Without ``dist_key`` the rows are range-partitioned on
+    ``sort_key``, so the files together hold one global order.
     """
     n = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if table is not None and dist_key:
@@ -34,7 +35,10 @@ def write_clustered(
         writer.saveAsTable(table)
         return
     if dist_key:
-        laid_out = df.repartition(n, *dist_key).sortWithinPartitions(*dist_key, *sort_key)
+        # Rebalancing hashes rows by the key like a repartition, but lets AQE
+        # split a key holding a large share of all rows over several tasks
+        # (each file still sorted) instead of loading one task with it.
+        laid_out = df.hint("rebalance", *dist_key).sortWithinPartitions(*dist_key, *sort_key)
     else:
         laid_out = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
     laid_out.write.mode("overwrite").parquet(path)
