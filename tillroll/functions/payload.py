@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillroll.schemas import EVENT_KEYS
 
 # JSON parsing options: bare NaN and infinities are accepted as numbers (the
 # feed sends them), single-quoted strings are not JSON and are refused.
@@ -31,6 +34,23 @@ def payload_members(text: Column) -> Column:
     return F.when(text.rlike(r"\}\s*$"), members)
 
 
+# The 17 event keys as text fields, plus a column for text that is not JSON.
+_CORRUPT = "_not_json"
+EVENT_STRUCT = StructType([StructField(key, StringType()) for key in EVENT_KEYS] + [StructField(_CORRUPT, StringType())])
+
+
+def payload_fields(text: Column) -> Column:
+    """The 17 event members of a JSON object as a struct of texts, null when the text is no object.
+
+    Members other than the 17 are skipped by the parser, however large.
+    A missing member and a JSON null both read null here; ``payload_members``
+    tells them apart when it matters.
+    """
+    fields = F.from_json(text, EVENT_STRUCT, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    is_object = fields.isNotNull() & fields[_CORRUPT].isNull() & text.rlike(r"\}\s*$")
+    return F.when(is_object, fields)
+
+
 def is_non_finite(raw: Column) -> Column:
     """True for a member that was a bare NaN or infinity in the payload."""
     return raw.isin(QUOTED_NON_FINITE)

@@ -20,10 +20,11 @@ from tillroll.functions.payload import (
     DECIMAL_TEXT,
     as_text,
     as_written,
+    payload_fields,
     payload_members,
     payload_text,
 )
-from tillroll.schemas import EVENT_FIELDS, EVENT_KEYS, MONEY, RECORD_KEY
+from tillroll.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_KEYS, MONEY, RECORD_KEY
 
 # Validation outcomes, in the order they are checked: the first that applies wins.
 ERROR_LABELS = ["malformed", "missing_key", "null_id", "too_long", "bad_date", "bad_number"]
@@ -39,6 +40,12 @@ def _parse(messages: DataFrame) -> DataFrame:
     return messages.select("*", F.explode(F.array(payload_members(text))).alias("_members"))
 
 
+def _parse_fields(messages: DataFrame) -> DataFrame:
+    text = payload_text(F.col("value"))
+    # Same fence as in _parse; the text is kept for the rare key-presence check.
+    return messages.select("*", text.alias("_text"), F.explode(F.array(payload_fields(text))).alias("_fields"))
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """The 17 fields of each message as text, plus the sorted list of keys present.
 
@@ -68,14 +75,18 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_text, sales) -> Column:
-    members = F.col("_members")
-    missing = F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), F.map_keys(members))) > 0
+    fields = F.col("_fields")
+    # A null field is a JSON null or a missing key; only rows with a null
+    # field parse the key list to tell which.
+    any_null = _any([raw[c].isNull() for c in EVENT_COLUMNS])
+    present = F.map_keys(payload_members(F.col("_text")))
+    missing = any_null & (F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), present)) > 0)
     null_id = _any([raw[c].isNull() for c in ID_COLUMNS])
     too_long = _any([F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
     bad_date = _any([raw[c].isNotNull() & dates[c].isNull() for c in DATE_COLUMNS])
     bad_number = sales_text.isNotNull() & sales.isNull()
     return (
-        F.when(members.isNull(), F.lit("malformed"))
+        F.when(fields.isNull(), F.lit("malformed"))
         .when(missing, F.lit("missing_key"))
         .when(null_id, F.lit("null_id"))
         .when(too_long, F.lit("too_long"))
@@ -93,9 +104,9 @@ def validate_events(messages: DataFrame, date_format: str = "yyyy-MM-dd", keep_v
     places. One output row per input row, repeats kept; ``keep_value`` keeps
     the raw bytes for quarantine.
     """
-    parsed = _parse(messages)
-    members = F.col("_members")
-    raw = {column: members[key] for key, column, _ in EVENT_FIELDS}
+    parsed = _parse_fields(messages)
+    fields = F.col("_fields")
+    raw = {column: fields[key] for key, column, _ in EVENT_FIELDS}
     texts = {column: as_text(raw[column]) for _, column, limit in EVENT_FIELDS if limit}
     dates = {column: _real_date(raw[column], date_format) for column in DATE_COLUMNS}
     sales_text = raw["sales"]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import as_date, calendar_parts
+from tillroll.functions.calendar import calendar_parts
 from tillroll.operators.keys import ascending, assign_keys
 from tillroll.operators.daily import daily_orders
 from tillroll.schemas import CUSTOMER_COLUMNS, LINE_KEY, ORDER_COLUMNS, PRODUCT_COLUMNS
