@@ -105,7 +105,9 @@ def keyed_facts(natural: DataFrame, time_dim: DataFrame, customers_dim: DataFram
     # The date dimension has one row per loaded day (bounded by the calendar).
     joined = natural.join(F.broadcast(t), "order_date").join(c, "customer_id").join(p, "product_id")
     facts = joined.select("order_id", "product_id", "customer_id", "time_key", "customer_key", "product_key", "sales")
-    keyed = assign_keys(facts, "sales_key", ascending(LINE_KEY), start)
+    # Key columns after the line key only order a line that an id with two
+    # dimension rows doubled.
+    keyed = assign_keys(facts, "sales_key", ascending([*LINE_KEY, "time_key", "customer_key", "product_key"]), start)
     return keyed.select("sales_key", "order_id", "time_key", "customer_key", "product_key", "sales")
 
 
@@ -135,7 +137,9 @@ def _added_parent_rows(dim, key_name, id_column, columns, lines, parent) -> Data
     first_day = lines.groupBy(id_column).agg(F.min("order_date").alias("_first_day"))
     unseen = first_day.join(dim.select(id_column).distinct(), id_column, "left_anti")
     rows = unseen.join(parent.select(*columns).distinct(), id_column, "inner")
-    keyed = assign_keys(rows, key_name, [F.col("_first_day").asc(), F.col(id_column).asc()], _next_key(dim, key_name))
+    # Further columns only break ties between two rows of one id.
+    order = [F.col("_first_day").asc(), *ascending(columns)]
+    keyed = assign_keys(rows, key_name, order, _next_key(dim, key_name))
     return keyed.select(key_name, *columns)
 
 
@@ -248,6 +252,6 @@ def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, c
             assigned = largest + n
             before += n
     base = spark.createDataFrame(bases, "load_date date, _base long")
-    numbered = assign_keys(fresh, "_g", [F.col("load_date").asc(), *ascending(LINE_KEY)], 0)
+    numbered = assign_keys(fresh, "_g", [F.col("load_date").asc(), *ascending([*LINE_KEY, "customer_key", "product_key"])], 0)
     numbered = numbered.join(F.broadcast(base), "load_date").withColumn("sales_key", F.col("_g") + F.col("_base"))
     return reused.select(*FACT_OUT, "load_date").unionByName(numbered.select(*FACT_OUT, "load_date"))
