@@ -29,9 +29,25 @@ from tillroll.schemas import (
     ORDER_COLUMNS,
     PRODUCT_ATTRIBUTES,
     PRODUCT_COLUMNS,
+    RECORD_KEY,
 )
 
 
+def project_customers(events: DataFrame) -> DataFrame:
+    """The customer fields of each event, with its record key and arrival time."""
+    return events.select(*RECORD_KEY, "timestamp", *CUSTOMER_COLUMNS)
+
+
+def project_products(events: DataFrame) -> DataFrame:
+    """The product fields of each event, with its record key and arrival time."""
+    return events.select(*RECORD_KEY, "timestamp", *PRODUCT_COLUMNS)
+
+
+def project_order_lines(events: DataFrame) -> DataFrame:
+    """The order-line fields of each event, with its record key and arrival time."""
+    return events.select(*RECORD_KEY, "timestamp", *ORDER_COLUMNS)
+
+
 def _arrival() -> Column:
     return F.struct(*ARRIVAL_ORDER)
 
@@ -43,12 +59,12 @@ def _first_seen(events: DataFrame, key: str, attributes: list[str]) -> DataFrame
 
 def fold_customers(events: DataFrame) -> DataFrame:
     """One row per customer id with the 8 customer columns of its first event."""
-    return _first_seen(events, "customer_id", CUSTOMER_ATTRIBUTES)
+    return _first_seen(project_customers(events), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def fold_products(events: DataFrame) -> DataFrame:
     """One row per product id with name, category and sub-category of its first event."""
-    return _first_seen(events, "product_id", PRODUCT_ATTRIBUTES)
+    return _first_seen(project_products(events), "product_id", PRODUCT_ATTRIBUTES)
 
 
 def _line_aggregates() -> list[Column]:
@@ -60,7 +76,7 @@ def _line_aggregates() -> list[Column]:
 
 def fold_order_lines(events: DataFrame) -> DataFrame:
     """One row per order line: first dates and ship mode, sales added up (null-propagating)."""
-    folded = events.groupBy(*LINE_KEY).agg(*_line_aggregates())
+    folded = project_order_lines(events).groupBy(*LINE_KEY).agg(*_line_aggregates())
     return folded.select(
         "order_id",
         "_first.order_date",

@@ -252,11 +252,27 @@ def read_extracts(spark: SparkSession, base: str) -> Operational:
     return Operational(customers=read("customers"), products=read("products"), order_lines=read("orders"))
 
 
+class InconsistentExtractError(ValueError):
+    """An extract names one customer or product id with two different rows."""
+
+
+def check_extract(extract: Operational) -> None:
+    """Refuse an extract whose customers or products file has two different rows for one id.
+
+    Loading it would give the id two dimension rows and double its facts.
+    """
+    for name, df, key in (("customers", extract.customers, "customer_id"), ("products", extract.products, "product_id")):
+        clashing = df.where(F.col(key).isNotNull()).distinct().groupBy(key).count().where(F.col("count") > 1)
+        if not clashing.isEmpty():
+            raise InconsistentExtractError(f"the {name} extract holds different rows for one {key}")
+
+
 def reload_days(spark: SparkSession, store: WarehouseStore, ops: Operational, days, extract_base: str) -> None:
-    """Rewrite the extracts of ``days`` and reload those days from them."""
+    """Rewrite the extracts of ``days``, check them, and reload those days from them."""
     days = sorted(set(days))
     write_extracts(ops, days, extract_base)
     extract = read_extracts(spark, extract_base)
+    check_extract(extract)
     load_days(store, extract.order_lines, extract.customers, extract.products, days)
 
 
