@@ -5,7 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-import event_reference as ref
+import plain_rules as rules
 from conftest import data_dir
 from tillroll.plans import events as jobs
 
@@ -17,24 +17,24 @@ def _utc(ts):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_decode_matches_reference(spark, scale):
+def test_decode_matches_plain_rules(spark, scale):
     tables = data_dir(scale)
-    want = sorted((tuple(r.values()) for r in map(ref.decode, ref.load_messages(tables))), key=repr)
+    want = sorted((tuple(r.values()) for r in map(rules.decode, rules.load_messages(tables))), key=repr)
     got = sorted((tuple(r) for r in jobs.decode_events(spark, tables).collect()), key=repr)
     assert got == want
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_validate_matches_reference(spark, scale):
+def test_validate_matches_plain_rules(spark, scale):
     tables = data_dir(scale)
     want = sorted(
-        ((r["topic"], r["partition"], r["offset"], r["error"], tuple(r[c] for c in ref.CUSTOMER), r["order_date"], r["ship_date"], r["sales"])
-         for r in map(ref.validate, ref.load_messages(tables))),
+        ((r["topic"], r["partition"], r["offset"], r["error"], tuple(r[c] for c in rules.CUSTOMER), r["order_date"], r["ship_date"], r["sales"])
+         for r in map(rules.validate, rules.load_messages(tables))),
         key=repr,
     )
     rows = jobs.validate_events(spark, tables).collect()
     got = sorted(
-        ((r.topic, r.partition, r.offset, r.error, tuple(r[c] for c in ref.CUSTOMER), r.order_date, r.ship_date, r.sales)
+        ((r.topic, r.partition, r.offset, r.error, tuple(r[c] for c in rules.CUSTOMER), r.order_date, r.ship_date, r.sales)
          for r in rows),
         key=repr,
     )
@@ -46,10 +46,10 @@ def test_validate_matches_reference(spark, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_error_summary_counts_records_and_rows(spark, scale):
     tables = data_dir(scale)
-    messages = ref.load_messages(tables)
+    messages = rules.load_messages(tables)
     records, rows = {}, {}
     for m in messages:
-        label = ref.validate(m)["error"] or "ok"
+        label = rules.validate(m)["error"] or "ok"
         rows[label] = rows.get(label, 0) + 1
         records.setdefault(label, set()).add((m["topic"], m["partition"], m["offset"]))
     want = {k: (len(records[k]), rows[k]) for k in rows}
@@ -58,35 +58,35 @@ def test_error_summary_counts_records_and_rows(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_folds_match_reference(spark, scale):
+def test_folds_match_plain_rules(spark, scale):
     tables = data_dir(scale)
-    events = ref.valid_events(ref.load_messages(tables))
-    customers = ref.first_seen(events, ref.CUSTOMER)
+    events = rules.valid_events(rules.load_messages(tables))
+    customers = rules.first_seen(events, rules.CUSTOMER)
     got = {r[0]: tuple(r) for r in jobs.fold_customers(spark, tables).collect()}
     assert got == customers
-    products = ref.first_seen(events, ref.PRODUCT)
+    products = rules.first_seen(events, rules.PRODUCT)
     got = {r[0]: tuple(r) for r in jobs.fold_products(spark, tables).collect()}
     assert got == products
-    lines = ref.fold_lines(events)
+    lines = rules.fold_lines(events)
     got = {(r.order_id, r.product_id, r.customer_id): [r.order_date, r.ship_date, r.ship_mode, r.sales]
            for r in jobs.fold_order_lines(spark, tables).collect()}
     assert got == lines
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_merges_match_reference(spark, scale):
+def test_merges_match_plain_rules(spark, scale):
     tables = data_dir(scale)
-    events = ref.valid_events(ref.load_messages(tables))
+    events = rules.valid_events(rules.load_messages(tables))
     existing = pq.read_table(f"{tables}/customers.parquet").to_pylist()
-    want = {c["customer_id"]: tuple(c[k] for k in ref.CUSTOMER) for c in existing}
-    for cid, row in ref.first_seen(events, ref.CUSTOMER).items():
+    want = {c["customer_id"]: tuple(c[k] for k in rules.CUSTOMER) for c in existing}
+    for cid, row in rules.first_seen(events, rules.CUSTOMER).items():
         want.setdefault(cid, row)
     got = {r[0]: tuple(r) for r in jobs.merge_customers(spark, tables).collect()}
     assert got == want
 
     lines = {(o["order_id"], o["product_id"], o["customer_id"]): [o["order_date"], o["ship_date"], o["ship_mode"], o["sales"]]
              for o in pq.read_table(f"{tables}/order_lines.parquet").to_pylist()}
-    for key, (od, sd, sm, sales) in ref.fold_lines(events).items():
+    for key, (od, sd, sm, sales) in rules.fold_lines(events).items():
         add = None if sales is None else float(sales)
         if key in lines:
             old = lines[key][3]
@@ -103,10 +103,10 @@ def test_merges_match_reference(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_late_arrival_days_match_reference(spark, scale):
+def test_late_arrival_days_match_plain_rules(spark, scale):
     tables = data_dir(scale)
     want = {}
-    for e in ref.valid_events(ref.load_messages(tables)):
+    for e in rules.valid_events(rules.load_messages(tables)):
         if e["order_date"] is None:
             continue
         ts = _utc(e["timestamp"])
@@ -120,15 +120,15 @@ def test_late_arrival_days_match_reference(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_first_seen_conflicts_match_reference(spark, scale):
+def test_first_seen_conflicts_match_plain_rules(spark, scale):
     tables = data_dir(scale)
-    events = ref.valid_events(ref.load_messages(tables))
+    events = rules.valid_events(rules.load_messages(tables))
     kept = {c["customer_id"]: c for c in pq.read_table(f"{tables}/customers.parquet").to_pylist()}
-    for cid, row in ref.first_seen(events, ref.CUSTOMER).items():
-        kept.setdefault(cid, dict(zip(ref.CUSTOMER, row)))
+    for cid, row in rules.first_seen(events, rules.CUSTOMER).items():
+        kept.setdefault(cid, dict(zip(rules.CUSTOMER, row)))
     want = {}
     for e in events:
-        changed = [a for a in ref.CUSTOMER[1:] if e[a] != kept[e["customer_id"]][a]]
+        changed = [a for a in rules.CUSTOMER[1:] if e[a] != kept[e["customer_id"]][a]]
         if changed:
             want[(e["topic"], e["partition"], e["offset"])] = (e["customer_id"], changed)
     got = {(r.topic, r.partition, r.offset): (r.customer_id, list(r.changed))
@@ -138,7 +138,7 @@ def test_first_seen_conflicts_match_reference(spark, scale):
 
 def test_hand_made_edge_cases(spark):
     # Payloads made up for the test, one per validation rule.
-    base = {k: "x" for k, _, _ in ref.EVENT_FIELDS}
+    base = {k: "x" for k, _, _ in rules.EVENT_FIELDS}
     base.update({"Order Date": "2025-03-04", "Ship Date": "2025-03-05", "Sales": 12.5})
 
     def payload(**changes):

@@ -4,7 +4,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-import event_reference as ref
+import plain_rules as rules
 from conftest import assert_same_rows, data_dir, duck
 from tillroll.plans import warehouse as w
 from tillroll.session import run_folder
@@ -116,7 +116,7 @@ def test_reload_of_late_days_matches_day_by_day_loads(spark, scale):
     tables = data_dir(scale)
     t = _load(tables)
     late = set()
-    for e in ref.valid_events(ref.load_messages(tables)):
+    for e in rules.valid_events(rules.load_messages(tables)):
         ts = e["timestamp"]
         ts = (ts - ts.utcoffset()).replace(tzinfo=None) if ts.tzinfo else ts
         if e["order_date"] is not None and ts.date() > e["order_date"]:
