@@ -21,10 +21,6 @@ from tillroll.session import checkpoint_root
 _POSITION_BITS = 33
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def assign_keys(
     df: DataFrame,
     key_name: str,
@@ -39,10 +35,11 @@ def assign_keys(
     than the largest existing key).
     """
     checkpoint_root(df.sparkSession)
-    n = num_partitions or _partitions(df)
+    # Without a fixed count AQE may merge adjacent ranges of small data; a
+    # merge keeps the ranges in order, so the numbering stays global.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        ranged.sortWithinPartitions(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
