@@ -3,6 +3,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import plain_rules as rules
 from conftest import assert_same_rows, data_dir, duck
@@ -145,3 +146,6 @@ def test_one_pass_load_equals_sequential_loads(spark):
     before = _rows(store.facts())
     w.load_days(store, ops.order_lines, ops.customers, ops.products, days)
     assert _rows(store.facts()) == before
+    # The key ledger matches the stored facts day by day.
+    summary = store.dated_facts().groupBy("load_date").agg(F.max("sales_key"), F.count(F.lit(1)))
+    assert _rows(store.key_ledger()) == _rows(summary)

@@ -179,7 +179,9 @@ def _min_key(dim: DataFrame, id_column: str, key_name: str) -> DataFrame:
     return dim.where(F.col(id_column).isNotNull()).groupBy(id_column).agg(F.min(key_name).alias(key_name))
 
 
-def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, customers, products, days) -> DataFrame:
+def load_days_facts(
+    facts, time_dim, customers_dim, products_dim, order_lines, customers, products, days, largest_outside: int | None = None
+) -> DataFrame:
     """The facts of ``days`` after loading them in ascending order, one day at a time.
 
     Dimensions must already hold the rows the load adds. Returns the new
@@ -192,7 +194,8 @@ def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, c
 
     All days are computed in one pass. Only a per-day summary (one row per
     day) reaches the driver, to replay how the largest key moves from day
-    to day.
+    to day. ``largest_outside``, the largest key stored outside ``days``
+    (for example from a key ledger), spares a scan of all other facts.
     """
     days = sorted(set(days))
     spark = facts.sparkSession
@@ -233,13 +236,12 @@ def load_days_facts(facts, time_dim, customers_dim, products_dim, order_lines, c
         fresh.groupBy("load_date").agg(F.lit("fresh").alias("kind"), F.count(F.lit(1)).alias("value"))
         .unionByName(removed.groupBy("load_date").agg(F.lit("removed").alias("kind"), F.max("sales_key").alias("value")))
         .unionByName(
-            untouched.select("sales_key")
-            .unionByName(reused.select("sales_key"))
+            (reused.select("sales_key") if largest_outside is not None else untouched.select("sales_key").unionByName(reused.select("sales_key")))
             .agg(none_date, F.lit("kept").alias("kind"), F.max("sales_key").alias("value"))
         )
         .collect()
     )
-    kept_max = next((r.value for r in summary if r.kind == "kept"), None) or 0
+    kept_max = max(next((r.value for r in summary if r.kind == "kept"), None) or 0, largest_outside or 0)
     removed_max = {r.load_date: r.value for r in summary if r.kind == "removed"}
     fresh_count = {r.load_date: r.value for r in summary if r.kind == "fresh"}
     bases, assigned, before = [], None, 0

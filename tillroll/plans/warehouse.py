@@ -146,7 +146,10 @@ def load_days(store: WarehouseStore, order_lines: DataFrame, customers: DataFram
     staged_path = run_folder(spark, "facts-stage")
     # The new facts are computed from the old ones, so they are written aside
     # before the old partitions are replaced.
-    wh.load_days_facts(store.dated_facts(), *dims, order_lines, customers, products, days).write.parquet(staged_path)
+    largest_outside = store.largest_key_outside(days)
+    wh.load_days_facts(
+        store.dated_facts(), *dims, order_lines, customers, products, days, largest_outside
+    ).write.parquet(staged_path)
     store.replace_days(spark.read.parquet(staged_path), days)
 
 

@@ -5,6 +5,9 @@ Parquet tables that only grow: a load appends the rows it adds, so existing
 rows and keys never move. ``<root>/sales_facts`` is partitioned by
 ``load_date`` (the date of the fact's time key), so a daily load replaces
 exactly one day's facts and leaves every other file alone.
+``<root>/sales_facts_keys`` is a key ledger with one row per load date (its
+largest ``sales_key`` and fact count), so a load finds the largest key outside
+its days without scanning the whole fact table.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from tillroll.schemas import SALES_FACTS
 from tillroll.sources.tables import Star
 
 FACT_COLUMNS = [f.name for f in SALES_FACTS.fields]
+LEDGER_SCHEMA = "load_date date, max_key long, facts long"
 DIMENSIONS = ("time_dim", "customers_dim", "products_dim")
 
 
@@ -77,6 +81,28 @@ class WarehouseStore:
         _by_day(dated.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             self.path("sales_facts")
         )
+        self._write_ledger(_ledger_rows(self.dated_facts()))
+
+    def key_ledger(self) -> DataFrame | None:
+        """Largest ``sales_key`` and fact count per load date; None when no ledger was written."""
+        try:
+            return self.spark.read.parquet(self.path("sales_facts_keys"))
+        except AnalysisException:
+            return None
+
+    def largest_key_outside(self, days: list[dt.date]) -> int | None:
+        """The largest ``sales_key`` stored outside ``days`` (0 if none), from the ledger."""
+        ledger = self.key_ledger()
+        if ledger is None:
+            return None
+        outside = ledger.where(~F.col("load_date").isin(days) | F.col("load_date").isNull())
+        return outside.agg(F.max("max_key")).first()[0] or 0
+
+    def _write_ledger(self, rows: list) -> None:
+        # One row per load date: bounded by the calendar, so it passes the driver.
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.path("sales_facts_keys")
+        )
 
     def replace_days(self, staged: DataFrame, days: list[dt.date]) -> None:
         """Replace the facts of ``days`` with ``staged`` (which has a ``load_date``).
@@ -87,10 +113,22 @@ class WarehouseStore:
         _by_day(staged.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_date").parquet(self.path("sales_facts"))
-        filled = {r[0] for r in staged.select("load_date").distinct().collect()}
+        new_rows = _ledger_rows(staged)
+        filled = {r[0] for r in new_rows}
         empty = staged.limit(0).select(*FACT_COLUMNS)
         for day in sorted(set(days) - filled):
             empty.write.mode("overwrite").parquet(f"{self.path('sales_facts')}/load_date={day.isoformat()}")
+        ledger = self.key_ledger()
+        if ledger is None:
+            self._write_ledger(_ledger_rows(self.dated_facts()))
+            return
+        kept = ledger.where(~F.col("load_date").isin(list(days)) | F.col("load_date").isNull()).collect()
+        self._write_ledger([tuple(r) for r in kept] + new_rows)
+
+
+def _ledger_rows(dated_facts: DataFrame) -> list:
+    counts = dated_facts.groupBy("load_date").agg(F.max("sales_key").alias("max_key"), F.count(F.lit(1)).alias("facts"))
+    return [tuple(r) for r in counts.collect()]
 
 
 def import_star(spark: SparkSession, star: Star, root: str) -> WarehouseStore:
