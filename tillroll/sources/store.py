@@ -110,20 +110,40 @@ class WarehouseStore:
         Days present in ``staged`` are overwritten partition by partition in
         one job; a day left with no facts has its partition emptied.
         """
+        new_rows = _ledger_rows(staged)
+        ledger = self.key_ledger()
+        old_rows = [tuple(r) for r in ledger.collect()] if ledger is not None else None
+        if old_rows is not None:
+            # Before the facts change, the ledger takes the larger of the old and
+            # new key of each day: if the job stops between the two writes, the
+            # ledger may overstate a key (a later load leaves a gap) but never
+            # understates one (a later load would reuse a key).
+            self._write_ledger(_merged_ledger(old_rows, new_rows, days, keep_old=True))
         _by_day(staged.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_date").parquet(self.path("sales_facts"))
-        new_rows = _ledger_rows(staged)
         filled = {r[0] for r in new_rows}
         empty = staged.limit(0).select(*FACT_COLUMNS)
         for day in sorted(set(days) - filled):
             empty.write.mode("overwrite").parquet(f"{self.path('sales_facts')}/load_date={day.isoformat()}")
-        ledger = self.key_ledger()
-        if ledger is None:
+        if old_rows is None:
             self._write_ledger(_ledger_rows(self.dated_facts()))
-            return
-        kept = ledger.where(~F.col("load_date").isin(list(days)) | F.col("load_date").isNull()).collect()
-        self._write_ledger([tuple(r) for r in kept] + new_rows)
+        else:
+            self._write_ledger(_merged_ledger(old_rows, new_rows, days, keep_old=False))
+
+
+def _merged_ledger(old_rows: list, new_rows: list, days, keep_old: bool) -> list:
+    """Ledger rows after replacing ``days``; with ``keep_old`` a day keeps its larger key."""
+    replaced = set(days)
+    rows = {r[0]: r for r in old_rows if r[0] not in replaced}
+    for day, top, count in new_rows:
+        rows[day] = (day, top, count)
+    if keep_old:
+        for day, top, count in old_rows:
+            if day in replaced:
+                current = rows.get(day)
+                rows[day] = (day, max(top, current[1]) if current else top, current[2] if current else count)
+    return list(rows.values())
 
 
 def _ledger_rows(dated_facts: DataFrame) -> list:
