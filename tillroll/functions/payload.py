@@ -39,16 +39,19 @@ _CORRUPT = "_not_json"
 EVENT_STRUCT = StructType([StructField(key, StringType()) for key in EVENT_KEYS] + [StructField(_CORRUPT, StringType())])
 
 
-def payload_fields(text: Column) -> Column:
-    """The 17 event members of a JSON object as a struct of texts, null when the text is no object.
+def payload_struct(text: Column) -> Column:
+    """The 17 event members of a payload as a struct of texts, with a marker for text that is not JSON.
 
     Members other than the 17 are skipped by the parser, however large.
     A missing member and a JSON null both read null here; ``payload_members``
     tells them apart when it matters.
     """
-    fields = F.from_json(text, EVENT_STRUCT, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    is_object = fields.isNotNull() & fields[_CORRUPT].isNull() & text.rlike(r"\}\s*$")
-    return F.when(is_object, fields)
+    return F.from_json(text, EVENT_STRUCT, {**JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def only_objects(parsed: Column, text: Column) -> Column:
+    """The parsed struct when the text is exactly one JSON object, else null."""
+    return F.when(parsed.isNotNull() & parsed[_CORRUPT].isNull() & text.rlike(r"\}\s*$"), parsed)
 
 
 def is_non_finite(raw: Column) -> Column:

@@ -20,8 +20,9 @@ from tillroll.functions.payload import (
     DECIMAL_TEXT,
     as_text,
     as_written,
-    payload_fields,
+    only_objects,
     payload_members,
+    payload_struct,
     payload_text,
 )
 from tillroll.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_KEYS, MONEY, RECORD_KEY
@@ -41,9 +42,14 @@ def _parse(messages: DataFrame) -> DataFrame:
 
 
 def _parse_fields(messages: DataFrame) -> DataFrame:
-    text = payload_text(F.col("value"))
-    # Same fence as in _parse; the text is kept for the rare key-presence check.
-    return messages.select("*", text.alias("_text"), F.explode(F.array(payload_fields(text))).alias("_fields"))
+    # The parse is a column of its own below the fence, so the object check
+    # reads it instead of parsing again; the text is kept for the rare
+    # key-presence check.
+    parsed = messages.select("*", payload_text(F.col("value")).alias("_text")).select(
+        "*", payload_struct(F.col("_text")).alias("_raw")
+    )
+    fields = F.explode(F.array(only_objects(F.col("_raw"), F.col("_text")))).alias("_fields")
+    return parsed.select(*messages.columns, "_text", fields)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
