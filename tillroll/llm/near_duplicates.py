@@ -29,6 +29,7 @@ from tillroll.llm.storage import small_side, stored
 
 SHINGLE_WORDS = 5
 _SKETCHES, _BINS, _ROWS = 6, 24, 6  # 6 sketches of 4 bands of 6 bins
+_PAIRS_PER_MEMBER = 200  # once a bucket member has fewer left on average, all are looked at
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 _odd = np.random.default_rng(5).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,11 +126,10 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int
     repetitions of such a row go.
     """
     grouped = group_near_duplicates(docs, key, text, min_percent).withColumn("blank", F.col("n_shingles") == 0)
-    rows = stored(grouped.groupBy("group", "blank", "id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "grouped-rows")
-    firsts = rows.where(F.col("id").eqNullSafe(F.col("group"))).groupBy("group", "blank").agg(F.min("text_key").alias("first_text"))
-    same_group = rows["group"].eqNullSafe(firsts["group"]) & (rows["blank"] == firsts["blank"])
-    first = F.col("id").eqNullSafe(rows["group"]) & F.col("text_key").eqNullSafe(F.col("first_text")) | rows["blank"]
-    judged = rows.join(firsts, same_group).select("id", "text_key", "copies", first.alias("stays"))
+    rows = stored(grouped.groupBy("group", "blank", "id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "group-members")
+    firsts = rows.where("id <=> group and not blank").groupBy(F.col("group").alias("first_id")).agg(F.min("text_key").alias("first_text"))
+    stays = F.expr("blank or (id <=> group and text_key = first_text)")
+    judged = rows.join(firsts, F.expr("group <=> first_id"), "left").select("id", "text_key", "copies", stays.alias("stays"))
     # Most rows stay and are unique, so only the others are looked up.
     others = small_side(stored(judged.where("copies > 1 or not stays"), "other-rows"))
     keyed = docs.withColumn("_text_key", F.xxhash64(text))
@@ -140,11 +140,12 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int
 
 def _links(docs: DataFrame, key: str, text: str, nodes: DataFrame, min_percent: int) -> DataFrame:
     """Confirmed links between shingle sets: columns ``a`` and ``b``."""
-    entries = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = stored(entries.join(shared, "bucket"), "buckets")
-    meeting = stored(members.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.text_key"), "meeting")
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    crowded = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    meetings = stored(entries.join(crowded, "bucket"), "buckets")
+    meeting = stored(meetings.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.text_key"), "meeting")
     sets = stored(_shingle_sets(docs, key, text, meeting), "full-sets")
+    members = stored(meetings.join(_shared_sizes(sets, min_percent), "node"), "members")
 
     links = tested = None
     hubs = 1
@@ -159,7 +160,7 @@ def _links(docs: DataFrame, key: str, text: str, nodes: DataFrame, min_percent:
         members_left, pairs_left = per_bucket.where("m > largest").agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("cc")) / 2)).first()
         if not pairs_left:
             break
-        last = pairs_left <= 4 * members_left or hubs > members_left
+        last = hubs > 1 and pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left
         pairs = _candidates(grouped, None if last else hubs, min_percent)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -169,7 +170,7 @@ def _links(docs: DataFrame, key: str, text: str, nodes: DataFrame, min_percent:
         tested = pairs if tested is None else tested.union(pairs)
         if last:
             break
-        hubs *= 8
+        hubs *= 16
     return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b"))
 
 
@@ -182,8 +183,25 @@ def _shingle_sets(docs: DataFrame, key: str, text: str, meeting: DataFrame) -> D
     return sets.dropDuplicates(["node"])
 
 
-def _similar_size(min_percent: int) -> Column:
-    return 100 * F.least("n", "hub_n") >= min_percent * F.greatest("n", "hub_n")
+def _shared_sizes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """``n``, the size of each set, and ``shared``, how many of its shingles other sets have.
+
+    Sets that share too few shingles to be similar to any other are left out.
+    This settles most members of large groups of copies that are edited too
+    much, without comparing them.
+    """
+    owner = F.xxhash64("node")
+    alone = sets.select(owner.alias("owner"), F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("c"), F.min("owner").alias("owner"))
+    alone = alone.where("c = 1").groupBy("owner").agg(F.count(F.lit(1)).alias("alone"))
+    sizes = sets.select("node", owner.alias("owner"), F.size("shingles").alias("n")).join(alone, "owner", "left")
+    sizes = sizes.select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return sizes.where(100 * F.col("shared") >= min_percent * F.col("n"))
+
+
+def _may_be_similar(min_percent: int) -> Column:
+    """Whether two sets could pass if all that both share with others were common to them."""
+    common = F.least("shared", "hub_shared")
+    return 100 * common >= min_percent * (F.col("n") + F.col("hub_n") - common)
 
 
 def _candidates(grouped: DataFrame, hubs: int | None, min_percent: int) -> DataFrame:
@@ -194,9 +212,12 @@ def _candidates(grouped: DataFrame, hubs: int | None, min_percent: int) -> DataF
     hub_rows = grouped
     if hubs:
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
-        hub_rows = grouped.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root", "n")).alias("hub")).select("bucket", "hub.*")
-    hub_rows = hub_rows.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"))
-    pairs = grouped.join(hub_rows, "bucket").where((F.col("root") != F.col("hub_root")) & _similar_size(min_percent))
+        # An original shares more with others than its edited copies do.
+        odd_share = ((F.col("n") - F.col("shared")) / F.col("n")).alias("odd_share")
+        best = F.min(F.struct(odd_share, "node", "root", "n", "shared")).alias("hub")
+        hub_rows = grouped.groupBy("bucket", slot.alias("slot")).agg(best).select("bucket", "hub.*")
+    hub_rows = hub_rows.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"), F.col("shared").alias("hub_shared"))
+    pairs = grouped.join(hub_rows, "bucket").where((F.col("root") != F.col("hub_root")) & _may_be_similar(min_percent))
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
