@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import find_benchmark_text, with_hit_counts
+from tillroll.llm.conversations import speaker_views
+from tillroll.llm.edit_fingerprints import earliest_twins, fingerprint_with_next
+from tillroll.llm.line_templates import drop_template_lines
 from tillroll.llm.mixing import mix_sources, repetition_rates
 from tillroll.llm.near_duplicates import group_near_duplicates
+from tillroll.llm.personal_data import KINDS, personal_data
 from tillroll.llm.quality import QualityModel, labelled_sample, quality_score, train
 from tillroll.llm.sharding import shard_rows
+from tillroll.llm.storage import stored
+from tillroll.llm.web_archive import read_archive, write_archive
+from tillroll.session import run_folder
 
 GOOD_SCORE = 0.3  # texts scoring below are rejected
 TRAINING_TEXTS = 5_000
@@ -84,3 +91,38 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"), F.col("id").eqNullSafe(F.col("group")).alias("kept")
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of plain finds per kind, their digest, and all spans."""
+    found = _table(spark, tables_dir, "documents").select("doc_id", personal_data("text").alias("found"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("found", lambda s: ~s["disguised"])
+    counts = [F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-tolerant fingerprints of every document and of an edited form, with the earliest similar document."""
+    prints = stored(fingerprint_with_next(_table(spark, tables_dir, "documents"), "doc_id", "text"), "document-fingerprints")
+    twins = earliest_twins(prints, "id", "fingerprint").withColumnRenamed("twin", "twin_id")
+    return prints.join(twins, "id", "left").withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a web archive of all pages says about them after it was written and read back."""
+    folder = run_folder(spark, "web-archive")
+    return read_archive(write_archive(_table(spark, tables_dir, "pages"), folder), folder)
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_template_lines(_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered once for each of its speakers, with loss masks."""
+    return speaker_views(_table(spark, tables_dir, "conversations"), "conv_id", "turn", "role", "text")

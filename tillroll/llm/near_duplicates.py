@@ -145,7 +145,8 @@ def _links(docs: DataFrame, key: str, text: str, nodes: DataFrame, min_percent:
     meetings = stored(entries.join(crowded, "bucket"), "buckets")
     meeting = stored(meetings.select("node").distinct().join(nodes, "node").select("node", "first.id", "first.text_key"), "meeting")
     sets = stored(_shingle_sets(docs, key, text, meeting), "full-sets")
-    members = stored(meetings.join(_shared_sizes(sets, min_percent), "node"), "members")
+    sizes = _shared_sizes(sets, min_percent).join(nodes.select("node", "bands"), "node")
+    members = stored(meetings.join(sizes, "node"), "members")
 
     links = tested = None
     hubs = 1
@@ -214,10 +215,14 @@ def _candidates(grouped: DataFrame, hubs: int | None, min_percent: int) -> DataF
         slot = F.pmod(F.xxhash64("node"), F.lit(hubs))
         # An original shares more with others than its edited copies do.
         odd_share = ((F.col("n") - F.col("shared")) / F.col("n")).alias("odd_share")
-        best = F.min(F.struct(odd_share, "node", "root", "n", "shared")).alias("hub")
+        best = F.min(F.struct(odd_share, "node", "root", "n", "shared", "bands")).alias("hub")
         hub_rows = grouped.groupBy("bucket", slot.alias("slot")).agg(best).select("bucket", "hub.*")
-    hub_rows = hub_rows.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"), F.col("shared").alias("hub_shared"))
-    pairs = grouped.join(hub_rows, "bucket").where((F.col("root") != F.col("hub_root")) & _may_be_similar(min_percent))
+    hub_rows = hub_rows.select("bucket", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"), F.col("shared").alias("hub_shared"), F.col("bands").alias("hub_bands"))
+    fits = (F.col("root") != F.col("hub_root")) & _may_be_similar(min_percent)
+    if not hubs:
+        # A pair that meets in several buckets is taken in one of them.
+        fits &= (F.col("node") < F.col("hub")) & (F.array_min(F.array_intersect("bands", "hub_bands")) == F.col("bucket"))
+    pairs = grouped.join(hub_rows, "bucket").where(fits)
     return pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
