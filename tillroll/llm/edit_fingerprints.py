@@ -27,6 +27,7 @@ from tillroll.llm.storage import stored
 DIGITS = 64
 _PERIOD = 1024  # the random holding times repeat after so many steps
 _CLASSES = 256
+_TOGETHER = 4 << 20  # characters of texts walked side by side
 _rng = np.random.default_rng(11)
 # Steps for which a character of a class is held from a time on: 1, 2, ...
 # with chances 1/2, 1/4, ...
@@ -49,29 +50,40 @@ _RECORDS = _record_times()
 
 def fingerprints(texts: list[str]) -> list[str]:
     """The fingerprint of each text; an empty text has dots for digits."""
-    codes = [np.frombuffer(t.encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    order = sorted(range(len(texts)), key=lambda i: -len(codes[i]))
-    sizes = np.array([len(codes[i]) for i in order], np.int64)
+    found = ["." * DIGITS] * len(texts)
+    group, size = [], 0
+    # Texts of similar length are walked together, a bounded amount at a time.
+    for i in sorted((i for i, t in enumerate(texts) if t), key=lambda i: -len(texts[i])):
+        group.append(i)
+        size += len(texts[i])
+        if size >= _TOGETHER:
+            _walk(texts, group, found)
+            group, size = [], 0
+    _walk(texts, group, found)
+    return found
+
+
+def _walk(texts: list[str], group: list[int], found: list[str]) -> None:
+    """Put the fingerprints of the texts in ``group``, longest first, into ``found``."""
+    if not group:
+        return
+    flat = np.frombuffer("".join(texts[i] for i in group).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(texts[i]) for i in group], np.int64)
     starts = np.cumsum(sizes) - sizes
-    flat = np.concatenate([codes[i] for i in order]) if order else np.empty(0, np.uint32)
-    rows = ((flat * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.int64) * _PERIOD
-    times, now = np.empty(len(flat), np.int64), np.zeros(len(order), np.int64)
-    # All texts are walked side by side, the longest first, so those still
-    # running are always the first ones.
-    running = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
+    rows = ((flat * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.int32) * _PERIOD
+    times, now = np.empty(len(flat), np.int64), np.zeros(len(group), np.int64)
+    # All texts take a step at once; those still running are always the first.
+    running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
     for step, m in enumerate(running.tolist()):
         at = starts[:m] + step
         clock = now[:m]
         times[at] = clock
         clock += _HOLD[rows[at] + (clock & (_PERIOD - 1))]
-    found = ["." * DIGITS] * len(texts)
-    for k, i in enumerate(order):
-        if sizes[k]:
-            sampled = _RECORDS[np.arange(DIGITS), (_RECORDS < now[k]).sum(axis=1) - 1]
-            held = codes[i][np.searchsorted(times[starts[k] : starts[k] + sizes[k]], sampled, side="right") - 1]
-            digits = (held * np.uint32(0x85EBCA6B) ^ (held >> np.uint32(3))) * _DIGIT_SEEDS >> np.uint32(28)
-            found[i] = "".join(map("%x".__mod__, digits.tolist()))
-    return found
+    for i, start, size, end in zip(group, starts, sizes, now):
+        sampled = _RECORDS[np.arange(DIGITS), (_RECORDS < end).sum(axis=1) - 1]
+        held = flat[start + np.searchsorted(times[start : start + size], sampled, side="right") - 1]
+        digits = (held * np.uint32(0x85EBCA6B) ^ (held >> np.uint32(3))) * _DIGIT_SEEDS >> np.uint32(28)
+        found[i] = "".join(map("%x".__mod__, digits.tolist()))
 
 
 def likeness(a: str, b: str) -> float:
