@@ -57,9 +57,9 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     placed = places.join(small_side(stored(general, "templates")), "leaf", "left").select("id", "text_key", "line", template.alias("template"))
     recurring = placed.select("template", "text_key").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("texts"))
     recurring = small_side(stored(recurring.where(F.col("texts") >= least_documents).select("template"), "recurring-templates"))
-    dropped = placed.join(recurring, "template").groupBy("id", "text_key").agg(F.collect_set("line").alias("_dropped"))
+    dropped = placed.join(recurring, "template").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_dropped"))
 
-    same = F.col(key).eqNullSafe(F.col("id")) & (F.col("_text_key") == F.col("text_key"))
+    same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     joined = docs.withColumn("_text_key", F.xxhash64(text)).join(dropped, same, "left")
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_dropped", i))
     cleaned = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))

@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, source: str, key: list[str],
     """
     docs = docs.drop("copy")
     draws = F.greatest(F.ceil(F.col("rate") / _MAX_MEAN), F.lit(1))
-    table = rates.select("source_key", draws.alias("_draws"), _distribution(F.col("rate") / draws).alias("_cdf"))
+    table = rates.select(F.col("source_key").alias("_source"), draws.alias("_draws"), _distribution(F.col("rate") / draws).alias("_cdf"))
     table = small_side(stored(table, "repetition"), 50_000)
 
     def drawn(i: Column) -> Column:
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, source: str, key: list[str],
 
     copies = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("_draws")), F.lit(0).cast("long"), lambda acc, i: acc + drawn(i))
     repeated = (
-        docs.join(table, F.col(source).eqNullSafe(F.col("source_key")))
+        docs.join(table, F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("_copies", copies)
         .where("_copies > 0")
         .select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("copy"))

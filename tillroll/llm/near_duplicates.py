@@ -131,10 +131,11 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int
     stays = F.expr("blank or (id <=> group and text_key = first_text)")
     judged = rows.join(firsts, F.expr("group <=> first_id"), "left").select("id", "text_key", "copies", stays.alias("stays"))
     # Most rows stay and are unique, so only the others are looked up.
-    others = small_side(stored(judged.where("copies > 1 or not stays"), "other-rows"))
+    others = judged.where("copies > 1 or not stays").select(F.col("id").alias("_other_id"), F.col("text_key").alias("_other_text"), F.col("stays").alias("_stays"))
+    others = small_side(stored(others, "other-rows"))
     keyed = docs.withColumn("_text_key", F.xxhash64(text))
-    match = F.col(key).eqNullSafe(F.col("id")) & (F.col("_text_key") == F.col("text_key"))
-    repeated = keyed.join(others.where("stays"), match, "left_semi").dropDuplicates([key, "_text_key"])
+    match = F.col(key).eqNullSafe(F.col("_other_id")) & (F.col("_text_key") == F.col("_other_text"))
+    repeated = keyed.join(others.where("_stays"), match, "left_semi").dropDuplicates([key, "_text_key"])
     return keyed.join(others, match, "left_anti").unionByName(repeated).drop("_text_key")
 
 
