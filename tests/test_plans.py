@@ -9,7 +9,7 @@ from conftest import data_dir
 from tillroll.operators import fold
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.reports import star_view
-from tillroll.plans import dashboard
+from tillroll.plans import dashboard, events
 from tillroll.sources.tables import Star, read_table
 
 
@@ -41,6 +41,11 @@ def test_folds_aggregate_before_the_shuffle(spark):
     assert plan.index("partial_min_by") > plan.index("Exchange hashpartitioning(customer_id")
 
 
+def test_customer_fold_shuffles_once(spark):
+    plan = _plan(events.fold_customers(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(customer_id" in plan
+
+
 def test_star_view_broadcasts_only_the_date_dimension_explicitly(spark):
     plan = _plan(star_view(Star.load(spark, data_dir("sf0.001"))))
     assert "BroadcastHashJoin [time_key" in plan

@@ -46,18 +46,18 @@ def test_fail_policy_stops_at_first_bad_record(spark):
 
 
 def _split_topic(tables, folder, parts):
-    """Write the stored topic as ``parts`` files in arrival order, copies kept together."""
+    """Write the stored topic as ``parts`` files in arrival order, second copies of records in the last."""
     rows = pq.read_table(f"{tables}/sale_messages.parquet").to_pylist()
     rows.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
-    cuts, size = [], max(1, len(rows) // parts)
-    start = 0
-    while start < len(rows):
-        end = min(len(rows), start + size)
-        while end < len(rows) and (rows[end]["topic"], rows[end]["partition"], rows[end]["offset"]) == (
-            rows[end - 1]["topic"], rows[end - 1]["partition"], rows[end - 1]["offset"]):
-            end += 1
-        cuts.append(rows[start:end])
-        start = end
+    firsts, copies, seen = [], [], set()
+    for row in rows:
+        key = (row["topic"], row["partition"], row["offset"])
+        (copies if key in seen else firsts).append(row)
+        seen.add(key)
+    assert copies
+    size = -(-len(firsts) // parts)
+    cuts = [firsts[i : i + size] for i in range(0, len(firsts), size)]
+    cuts[-1] += copies
     schema = pq.read_schema(f"{tables}/sale_messages.parquet")
     paths = []
     for i, chunk in enumerate(cuts):

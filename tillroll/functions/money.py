@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Wide enough for any amount with float noise trimmed to 10 places.
 EXACT = "decimal(38,10)"
@@ -42,3 +43,10 @@ def null_if_any_null_sum(amount: Column | str) -> Column:
     """Sum that is null as soon as one amount is null (NULL-propagating addition)."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     return F.when(F.count(F.lit(1)) == F.count(amount), F.sum(amount))
+
+
+def checked_cast(total: Column, money_type: DecimalType) -> Column:
+    """``total`` in a narrower decimal type; one that does not fit raises an error."""
+    fits = total.isNull() | total.try_cast(money_type).isNotNull()
+    too_large = F.raise_error(F.concat(F.lit("amount too large: "), total.cast("string"))).cast(money_type)
+    return F.when(fits, total.try_cast(money_type)).otherwise(too_large)

@@ -136,14 +136,26 @@ def validate_events(messages: DataFrame, date_format: str = "yyyy-MM-dd", keep_v
     )
 
 
-def valid_events(validated: DataFrame) -> DataFrame:
+def valid_rows(validated: DataFrame) -> DataFrame:
+    """Valid events as delivered: a record delivered twice has two equal rows.
+
+    Enough, and free of a shuffle, where equal rows make no difference, such
+    as finding the first event of a customer.
+    """
+    return validated.where(F.col("error").isNull()).drop("error")
+
+
+def valid_events(validated: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid events, one row per record: copies of a record delivered twice count once.
 
+    Only ``columns`` and the record's key and time are kept, if given.
+
     Payloads repeated under new offsets are distinct records and all stay.
     """
     # Copies are identical rows, so a distinct over the narrow typed columns
     # removes them with a hash aggregation (partial before the shuffle).
-    return validated.where(F.col("error").isNull()).drop("error").distinct()
+    rows = valid_rows(validated)
+    return (rows.select(*RECORD_KEY, "timestamp", *columns) if columns else rows).distinct()
 
 
 def event_error_summary(validated: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import null_if_any_null_sum
+from tillroll.functions.money import checked_cast, null_if_any_null_sum
 from tillroll.schemas import (
     ARRIVAL_ORDER,
     CUSTOMER_ATTRIBUTES,
@@ -74,17 +74,23 @@ def _line_aggregates() -> list[Column]:
     ]
 
 
+def _folded_lines(events: DataFrame) -> DataFrame:
+    return project_order_lines(events).groupBy(*LINE_KEY).agg(*_line_aggregates())
+
+
 def fold_order_lines(events: DataFrame) -> DataFrame:
-    """One row per order line: first dates and ship mode, sales added up (null-propagating)."""
-    folded = project_order_lines(events).groupBy(*LINE_KEY).agg(*_line_aggregates())
-    return folded.select(
+    """One row per order line: first dates and ship mode, sales added up (null-propagating).
+
+    A total too large for the money type stops the job instead of becoming null.
+    """
+    return _folded_lines(events).select(
         "order_id",
         "_first.order_date",
         "_first.ship_date",
         "_first.ship_mode",
         "customer_id",
         "product_id",
-        F.col("_sales").try_cast(MONEY).alias("sales"),
+        checked_cast(F.col("_sales"), MONEY).alias("sales"),
     )
 
 
@@ -107,10 +113,10 @@ def merge_order_lines(order_lines: DataFrame, events: DataFrame) -> DataFrame:
     event's. Sales are the existing amount (0 for a new line) plus every
     event's amount, null as soon as any of them is null.
     """
-    folded = fold_order_lines(events).select(
+    folded = _folded_lines(events).select(
         *LINE_KEY,
-        F.struct("order_date", "ship_date", "ship_mode").alias("_new_first"),
-        F.col("sales").cast("double").alias("_new_sales"),
+        F.col("_first").alias("_new_first"),
+        F.col("_sales").cast("double").alias("_new_sales"),
         F.lit(True).alias("_new"),
     )
     old = order_lines.select(*ORDER_COLUMNS, F.lit(True).alias("_old"))

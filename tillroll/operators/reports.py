@@ -89,7 +89,7 @@ def approx_overall_kpis(star_rows: DataFrame, lg_config_k: int = 14) -> DataFram
     within about 1% (one standard error) beyond; partial sketches merge
     before the shuffle, so no task sees every city.
     """
-    sketch = F.hll_sketch_agg("city", lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "city"), lg_config_k)  # the sketch skips empty text
     return star_rows.agg(_total(), F.hll_sketch_estimate(sketch).alias("city_count"))
 
 

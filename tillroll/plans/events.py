@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import utc_date
 from tillroll.operators import events as ev
 from tillroll.operators import fold
+from tillroll.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from tillroll.sources.messages import read_messages
 from tillroll.sources.tables import read_table
 
@@ -21,8 +22,12 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, tables_dir)
 
 
-def _events(spark: SparkSession, tables_dir: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
-    return ev.valid_events(ev.validate_events(_messages(spark, tables_dir), date_format))
+def _events(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return ev.valid_events(ev.validate_events(_messages(spark, tables_dir)), columns)
+
+
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.valid_rows(ev.validate_events(_messages(spark, tables_dir)))
 
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,38 +43,38 @@ def event_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fold_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.fold_customers(_events(spark, tables_dir))
+    return fold.fold_customers(_rows(spark, tables_dir))
 
 
 def fold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.fold_products(_events(spark, tables_dir))
+    return fold.fold_products(_rows(spark, tables_dir))
 
 
 def fold_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.fold_order_lines(_events(spark, tables_dir))
+    return fold.fold_order_lines(_events(spark, tables_dir, ORDER_COLUMNS))
 
 
 def merge_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_customers(read_table(spark, tables_dir, "customers"), _events(spark, tables_dir))
+    return fold.merge_customers(read_table(spark, tables_dir, "customers"), _rows(spark, tables_dir))
 
 
 def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_products(read_table(spark, tables_dir, "products"), _events(spark, tables_dir))
+    return fold.merge_products(read_table(spark, tables_dir, "products"), _rows(spark, tables_dir))
 
 
 def merge_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_order_lines(read_table(spark, tables_dir, "order_lines"), _events(spark, tables_dir))
+    return fold.merge_order_lines(read_table(spark, tables_dir, "order_lines"), _events(spark, tables_dir, ORDER_COLUMNS))
 
 
 def customer_first_seen_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = _events(spark, tables_dir)
-    kept = fold.merge_customers(read_table(spark, tables_dir, "customers"), events)
+    events = _events(spark, tables_dir, CUSTOMER_COLUMNS)
+    kept = fold.merge_customers(read_table(spark, tables_dir, "customers"), _rows(spark, tables_dir))
     return fold.customer_conflicts(kept, events)
 
 
 def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates that received events after the day ended (UTC arrival date)."""
-    events = _events(spark, tables_dir).where(F.col("order_date").isNotNull())
+    events = _events(spark, tables_dir, ["order_date"]).where(F.col("order_date").isNotNull())
     arrival = utc_date(F.col("timestamp"))
     late = events.where(arrival > F.col("order_date")).select(
         "order_date", "timestamp", F.datediff(arrival, F.col("order_date")).alias("days_late")

@@ -13,7 +13,7 @@ from pyspark.sql.utils import StreamingQueryException
 from tillroll.schemas import EVENT_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational
-from tillroll.streaming.ingest import IngestPaths, ingest_stream, read_batches, stored_topic_stream
+from tillroll.streaming.ingest import BadRecordError, IngestPaths, ingest_stream, read_batches, stored_topic_stream
 from tillroll.streaming.live import LivePaths, current_kpis, live_kpis
 
 EVENT_TABLE_COLUMNS = [*RECORD_KEY, "timestamp", *EVENT_COLUMNS]
@@ -27,8 +27,8 @@ def run_ingest(spark: SparkSession, tables_dir: str, on_error: str, paths: Inges
     query = ingest_stream(stored_topic_stream(spark, tables_dir), paths, on_error, trigger=CAUGHT_UP)
     try:
         query.awaitTermination()
-    except StreamingQueryException:
-        if on_error != "fail":
+    except StreamingQueryException as stop:
+        if on_error != "fail" or BadRecordError.__name__ not in str(stop):
             raise
     return paths
 

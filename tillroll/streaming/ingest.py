@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.events import quarantined_records, valid_events, validate_events
-from tillroll.schemas import ARRIVAL_ORDER, MESSAGES
+from tillroll.schemas import ARRIVAL_ORDER, MESSAGES, RECORD_KEY
 from tillroll.sources.messages import spread
 from tillroll.sources.tables import table_path
 
@@ -77,12 +77,29 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
 
+def unseen_records(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The rows whose record no earlier micro-batch has stored in ``table``.
+
+    A record delivered twice can arrive in two micro-batches. Only stored
+    records in the batch's range of offsets are read, and none of this batch:
+    a batch that runs again must find its own records new.
+    """
+    if batch_id == 0:
+        return rows
+    low, high = rows.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return rows
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high)).select(*RECORD_KEY)
+    return rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, on_error: str = "fail", date_format: str = "yyyy-MM-dd") -> None:
     """Validate one micro-batch and write its events (and bad records) idempotently."""
     validated = validate_events(spread(batch), date_format, keep_value=True).persist()
     try:
         bad = quarantined_records(validated)
-        good = valid_events(validated.drop("value"))
+        good = unseen_records(valid_events(validated.drop("value")), paths.events, batch_id)
         if on_error == "fail":
             if not bad.isEmpty():
                 first_bad = bad.agg(F.min(F.struct(*ARRIVAL_ORDER))).scalar()
@@ -91,7 +108,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, on_error:
             _write_batch(good, paths.events, batch_id)
         else:
             _write_batch(good, paths.events, batch_id)
-            _write_batch(bad, paths.quarantine, batch_id)
+            _write_batch(unseen_records(bad, paths.quarantine, batch_id), paths.quarantine, batch_id)
     finally:
         validated.unpersist()
 

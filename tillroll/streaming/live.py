@@ -21,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.money import cents_or_zero, exact_sum
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
-from tillroll.schemas import LINE_KEY
+from tillroll.schemas import LINE_KEY, RECORD_KEY
 from tillroll.sources.messages import spread
 from tillroll.sources.tables import Operational
+from tillroll.streaming.ingest import unseen_records
 
 SNAPSHOTS = ("customers", "products", "order_lines")
 
@@ -35,6 +36,10 @@ class LivePaths:
     def snapshot(self, table: str, version: int) -> str:
         return f"{self.root}/state/{table}/v={version}"
 
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
     @property
     def kpis(self) -> str:
         return f"{self.root}/kpis"
@@ -53,8 +58,10 @@ def _previous(spark: SparkSession, paths: LivePaths, batch_id: int, initial: Ope
 def merge_batch(batch: DataFrame, batch_id: int, paths: LivePaths, initial: Operational) -> None:
     """Merge one micro-batch into the snapshots and refresh the touched dates' KPIs."""
     spark = batch.sparkSession
-    events = valid_events(validate_events(spread(batch))).persist()
+    # Records merged by earlier batches are left out, so none counts twice.
+    events = unseen_records(valid_events(validate_events(spread(batch))), paths.records, batch_id).persist()
     try:
+        events.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{paths.records}/batch_id={batch_id}")
         before = _previous(spark, paths, batch_id, initial)
         merged = {
             "customers": merge_customers(before.customers, events),
