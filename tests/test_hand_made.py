@@ -111,3 +111,13 @@ def test_reports_follow_first_seen_geography(spark, tables):
     assert {r.year: r.total_sales for r in reports.yearly_sales(star).collect()} == {2024: 150.0, 2025: pytest.approx(630.005)}
     states = {r.state: r.total_sales for r in reports.state_sales(star).collect()}
     assert states == {"Illinois": 550.0, "Vermont": pytest.approx(180.005), "Oregon": 50.0}
+
+
+def test_amount_too_large_stops_the_fold(spark):
+    event = ("t", 0, 1, dt.datetime(2026, 1, 1), "o", dt.date(2026, 1, 1), None, None, "c", "p", Decimal(60_000_000_000_000))
+    schema = "topic string, partition int, offset long, timestamp timestamp, order_id string, order_date date, ship_date date, ship_mode string, customer_id string, product_id string, sales decimal(18,4)"
+    events = spark.createDataFrame([event, ("t", 0, 2, *event[3:])], schema)
+    with pytest.raises(Exception, match="amount too large"):
+        fold_order_lines(events).collect()
+    lines = spark.createDataFrame([], "order_id string, order_date date, ship_date date, ship_mode string, customer_id string, product_id string, sales double")
+    assert merge_order_lines(lines, events).first()["sales"] == 1.2e14

@@ -23,6 +23,8 @@ CASES = [
     (r.sliced_segment_sales, r.SLICED_SEGMENT_SALES_SQL),
     (r.sliced_region_sales, r.SLICED_REGION_SALES_SQL),
     (r.sliced_yearly_sales, r.SLICED_YEARLY_SALES_SQL),
+    (r.ship_delay_report, r.SHIP_DELAY_REPORT_SQL),
+    (r.customer_repeat_rate, r.CUSTOMER_REPEAT_RATE_SQL),
 ]
 
 

@@ -149,3 +149,29 @@ def report_totals_check(star_rows: DataFrame) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def ship_delays(order_lines: DataFrame) -> DataFrame:
+    """Days from order to shipping per order month and ship mode.
+
+    Lines without an order date are left out; those not shipped yet count as
+    lines only. A null ship mode is a mode of its own.
+    """
+    dated = order_lines.where(F.col("order_date").isNotNull())
+    days = F.datediff("ship_date", "order_date")
+    return dated.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "ship_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("ship_date").alias("shipped_lines"),
+        F.avg(days).alias("avg_days"),
+        F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"),
+    )
+
+
+def repeat_rates(star_rows: DataFrame) -> DataFrame:
+    """Share of customers with orders on more than one date, per year and segment."""
+    known = star_rows.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    # Two dates differ exactly if the first and the last do.
+    per_customer = known.groupBy("year", "segment", "customer_id").agg((F.min("order_date") < F.max("order_date")).alias("repeats"))
+    counted = per_customer.groupBy("year", "segment").agg(F.count(F.lit(1)).alias("customers"), F.count_if("repeats").alias("repeat_customers"))
+    return counted.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports as r
-from tillroll.sources.tables import Star
+from tillroll.sources.tables import Star, read_table
 
 # The slicer preset of the dashboard: two recent years, the three largest states.
 PRESET_YEARS = (2024, 2025)
@@ -204,3 +204,28 @@ def sliced_yearly_sales(spark: SparkSession, tables_dir: str, years=PRESET_YEARS
 
 
 SLICED_YEARLY_SALES_SQL = _by_sql(_PRESET, "year")
+
+
+def ship_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.ship_delays(read_table(spark, tables_dir, "order_lines"))
+
+
+SHIP_DELAY_REPORT_SQL = """
+SELECT CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month, ship_mode,
+       count(*) AS lines, count(ship_date) AS shipped_lines, avg(ship_date - order_date) AS avg_days,
+       min(ship_date - order_date) AS min_days, max(ship_date - order_date) AS max_days
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY ALL
+"""
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.repeat_rates(_star(spark, tables_dir))
+
+
+CUSTOMER_REPEAT_RATE_SQL = f"""
+SELECT year, segment, count(*) AS customers, count(*) FILTER (dates > 1) AS repeat_customers,
+       count(*) FILTER (dates > 1) / count(*) AS repeat_rate
+FROM (SELECT year, segment, customer_id, count(DISTINCT order_date) AS dates FROM ({STAR_VIEW_SQL})
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
+GROUP BY year, segment
+"""
