@@ -30,7 +30,7 @@ def day_value(order_lines: DataFrame, as_of) -> dt.date:
     if isinstance(as_of, dt.date):
         return as_of
     if as_of is None:
-        return dt.date.today()
+        return order_lines.sparkSession.sql("SELECT current_date()").first()[0]  # in the session's time zone
     if as_of == LATEST:
         return order_lines.agg(F.max("order_date")).first()[0]
     return dt.date.fromisoformat(as_of)
