@@ -22,15 +22,8 @@ def load_messages(tables_dir):
     return pq.read_table(f"{tables_dir}/sale_messages.parquet").to_pylist()
 
 
-def _java_double(v: float) -> str:
-    if 1e-3 <= abs(v) < 1e7:
-        text = repr(v)
-        return text if ("." in text or "e" in text) else text + ".0"
-    if v == 0:
-        return "0.0" if math.copysign(1, v) > 0 else "-0.0"
-    mantissa, exponent = f"{v:.17g}".split("e") if "e" in f"{v:.17g}" else (repr(v), "0")
-    digits = repr(float(mantissa))
-    return f"{digits}E{int(exponent)}"
+class Number(str):
+    """A JSON number as written."""
 
 
 def json_text(v):
@@ -41,14 +34,10 @@ def json_text(v):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, int):
-        return str(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        if math.isinf(v):
-            return "Infinity" if v > 0 else "-Infinity"
-        return _java_double(v)
+        return "Infinity" if v > 0 else "-Infinity"
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
@@ -57,7 +46,7 @@ def parse(value):
         return None
     try:
         text = value.decode("utf-8")
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=Number, parse_int=Number)
     except (UnicodeDecodeError, ValueError):
         return None
     return obj if isinstance(obj, dict) else None
@@ -116,7 +105,7 @@ def validate(row):
     error = None
     if any(k not in obj for k, _, _ in EVENT_FIELDS):
         error = "missing_key"
-    elif any(obj.get(k) is None for k in ("Order ID", "Customer ID", "Product ID")):
+    elif any(texts[c] is None for c in ("order_id", "customer_id", "product_id")):
         error = "null_id"
     elif any(texts[c] is not None and len(texts[c]) > limit for _, c, limit in EVENT_FIELDS if limit):
         error = "too_long"

@@ -183,3 +183,42 @@ def test_hand_made_edge_cases(spark):
     assert got[len(cases) - 3].sales == Decimal("12.5000")
     assert got[len(cases)].error == "bad_number"
     assert got[len(cases) + 1].error is None and got[len(cases) + 1].postal_code is None
+
+
+def test_numbers_read_as_written_and_only_one_object_counts(spark):
+    # Payloads made up for the test: the sales text, a postal code, and what may follow or precede the object.
+    fields = {k: "x" for k, _, _ in rules.EVENT_FIELDS}
+    fields |= {"Order Date": "2025-03-04", "Ship Date": "2025-03-05", "Notes": 'a \\ "Sales": 7.10, } 1'}
+    fields.pop("Sales"), fields.pop("Postal Code"), fields.pop("Customer ID")
+    import json
+
+    def payload(sales="1", postal='"p"', customer='"c"'):
+        return f'{json.dumps(fields)[:-1]}, "Sales": {sales}, "Postal Code":{postal} ,"Customer ID": {customer}}}'
+
+    numbers = ["12.10", "12345678.5", "1e5", "-0", "-0.50E-2", "99999999999999999999"]
+    texts = [payload(n) for n in numbers] + [
+        payload(postal="12345678.0"), payload(postal='"\\"NaN\\""'), payload(customer="NaN"),
+        payload() * 2, payload() + "," + payload(), payload() + " x}", payload() + "}", payload() + "]", payload() + " \n",
+        payload("01"), payload("1.2.3"), payload("+5"), payload("[1.50, {\"a\": 2.0}]"), "{1: 2}", "", " ", "5", '"{}"', "{}",
+        payload()[:-1] + ', "Notes": "' + "n\\n" * 50_000 + '"}',
+    ]
+    from tillroll.operators.events import decode_events, validate_events
+    from tillroll.schemas import MESSAGES
+
+    rows = [("t", 0, i, dt.datetime(2026, 1, 1), None, t.encode()) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    decoded = {r.offset: r for r in decode_events(messages).collect()}
+    validated = {r.offset: r for r in validate_events(messages).collect()}
+    names = ("topic", "partition", "offset", "timestamp", "key", "value")
+    assert [decoded[i].sales for i in range(len(numbers))] == numbers
+    for i, row in enumerate(rows):
+        plain = dict(zip(names, row))
+        want = rules.decode(plain)
+        assert decoded[i].parsed == want["parsed"], texts[i][-80:]
+        assert decoded[i].json_keys == want["json_keys"]
+        if "[1.50" not in texts[i]:
+            assert all(decoded[i][c] == want[c] for _, c, _ in rules.EVENT_FIELDS), texts[i][-80:]
+        assert validated[i].error == rules.validate(plain)["error"], texts[i][-80:]
+    assert validated[len(numbers)].postal_code == "12345678.0"
+    assert validated[len(numbers) + 1].postal_code == '"NaN"'
+    assert validated[len(numbers) + 2].error == "null_id"

@@ -20,7 +20,8 @@ from tillroll.functions.payload import (
     DECIMAL_TEXT,
     as_text,
     as_written,
-    only_objects,
+    marked_numbers,
+    only_object,
     payload_members,
     payload_struct,
     payload_text,
@@ -34,7 +35,7 @@ DATE_COLUMNS = ["order_date", "ship_date"]
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    text = payload_text(F.col("value"))
+    text = marked_numbers(payload_text(F.col("value")))
     # The one-element explode is a fence: filters on fields derived from the
     # members stay above it, so the payload is parsed once per row instead of
     # once per referencing predicate.
@@ -45,10 +46,10 @@ def _parse_fields(messages: DataFrame) -> DataFrame:
     # The parse is a column of its own below the fence, so the object check
     # reads it instead of parsing again; the text is kept for the rare
     # key-presence check.
-    parsed = messages.select("*", payload_text(F.col("value")).alias("_text")).select(
+    parsed = messages.select("*", marked_numbers(payload_text(F.col("value"))).alias("_text")).select(
         "*", payload_struct(F.col("_text")).alias("_raw")
     )
-    fields = F.explode(F.array(only_objects(F.col("_raw"), F.col("_text")))).alias("_fields")
+    fields = F.explode(F.array(only_object(F.col("_raw")))).alias("_fields")
     return parsed.select(*messages.columns, "_text", fields)
 
 
@@ -56,7 +57,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     """The 17 fields of each message as text, plus the sorted list of keys present.
 
     ``parsed`` is false (and everything else null) when the value is null,
-    not UTF-8 or not one JSON object. Numbers keep their JSON text, bare NaN
+    not UTF-8 or not one JSON object. Numbers read as written, bare NaN
     reads ``NaN``; an absent key and a JSON null both give null.
     """
     parsed = _parse(messages)
@@ -65,7 +66,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return parsed.select(
         *RECORD_KEY,
         ok.alias("parsed"),
-        F.when(ok, F.array_sort(F.map_keys("_members"))).alias("json_keys"),
+        F.when(ok, F.array_sort(F.array_distinct(F.map_keys("_members")))).alias("json_keys"),
         *fields,
     )
 
@@ -87,7 +88,7 @@ def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_
     any_null = _any([raw[c].isNull() for c in EVENT_COLUMNS])
     present = F.map_keys(payload_members(F.col("_text")))
     missing = any_null & (F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), present)) > 0)
-    null_id = _any([raw[c].isNull() for c in ID_COLUMNS])
+    null_id = _any([texts[c].isNull() for c in ID_COLUMNS])
     too_long = _any([F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
     bad_date = _any([raw[c].isNotNull() & dates[c].isNull() for c in DATE_COLUMNS])
     bad_number = sales_text.isNotNull() & sales.isNull()
@@ -105,8 +106,8 @@ def validate_events(messages: DataFrame, date_format: str = "yyyy-MM-dd", keep_v
     """Type the 17 fields of each message and label the first validation error.
 
     ``error`` is null for a valid event, else one of ``ERROR_LABELS``. Text
-    keeps the JSON string untrimmed; a number in a text field becomes its JSON
-    text and a bare NaN there becomes null. ``sales`` is rounded half up to 4
+    keeps the JSON string untrimmed; a number in a text field becomes its
+    text as written and a bare NaN there becomes null. ``sales`` is rounded half up to 4
     places. One output row per input row, repeats kept; ``keep_value`` keeps
     the raw bytes for quarantine.
     """
@@ -114,8 +115,8 @@ def validate_events(messages: DataFrame, date_format: str = "yyyy-MM-dd", keep_v
     fields = F.col("_fields")
     raw = {column: fields[key] for key, column, _ in EVENT_FIELDS}
     texts = {column: as_text(raw[column]) for _, column, limit in EVENT_FIELDS if limit}
-    dates = {column: _real_date(raw[column], date_format) for column in DATE_COLUMNS}
-    sales_text = raw["sales"]
+    dates = {column: _real_date(as_written(raw[column]), date_format) for column in DATE_COLUMNS}
+    sales_text = as_written(raw["sales"])
     exact = F.when(sales_text.rlike(DECIMAL_TEXT), sales_text.try_cast("decimal(38,18)"))
     sales = F.round(exact, 4).try_cast(MONEY)
     typed = []
