@@ -9,7 +9,7 @@ import plain_rules as rules
 from conftest import assert_same_rows, data_dir, duck
 from tillroll.plans import warehouse as w
 from tillroll.session import run_folder
-from tillroll.sources.store import import_star
+from tillroll.sources.store import WarehouseStore, import_star
 from tillroll.sources.tables import Operational, Star
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.001,odd").split(",")
@@ -127,7 +127,8 @@ def test_reload_of_late_days_matches_day_by_day_loads(spark, scale):
     assert _rows(w.reload_late_days(spark, tables)) == _facts_of(t, late)
 
 
-def test_one_pass_load_equals_sequential_loads(spark):
+@pytest.mark.parametrize("over_base", [True, False])
+def test_one_pass_load_equals_sequential_loads(spark, over_base):
     # A few loaded days, including days already in the warehouse and a day
     # whose old facts hold the largest key, loaded in one pass.
     tables = data_dir("sf0.001")
@@ -139,13 +140,17 @@ def test_one_pass_load_equals_sequential_loads(spark):
     for day in days:
         _daily_load(t, day)
     ops = Operational.load(spark, tables)
-    store = import_star(spark, Star.load(spark, tables), run_folder(spark, "test-warehouse"))
+    star, folder = Star.load(spark, tables), run_folder(spark, "test-warehouse")
+    store = WarehouseStore(spark, folder, star) if over_base else import_star(spark, star, folder)
     w.load_days(store, ops.order_lines, ops.customers, ops.products, days)
     assert _rows(store.facts_of_days(days)) == _facts_of(t, set(days))
+    if over_base:  # no other day was written
+        assert {r[0] for r in spark.read.parquet(store.path("sales_facts")).select("load_date").distinct().collect()} <= set(days)
     # Loading the same days again changes nothing.
     before = _rows(store.facts())
     w.load_days(store, ops.order_lines, ops.customers, ops.products, days)
     assert _rows(store.facts()) == before
+    assert sorted(before) == sorted(tuple(f.values()) for f in t["sales_facts"])
     # The key ledger matches the stored facts day by day.
-    summary = store.dated_facts().groupBy("load_date").agg(F.max("sales_key"), F.count(F.lit(1)))
-    assert _rows(store.key_ledger()) == _rows(summary)
+    summary = spark.read.parquet(store.path("sales_facts")).groupBy("load_date").agg(F.max("sales_key"), F.count(F.lit(1)))
+    assert _rows(store.key_ledger().where("facts > 0")) == _rows(summary)

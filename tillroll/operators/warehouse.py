@@ -180,10 +180,12 @@ def _min_key(dim: DataFrame, id_column: str, key_name: str) -> DataFrame:
 
 
 def load_days_facts(
-    facts, time_dim, customers_dim, products_dim, order_lines, customers, products, days, largest_outside: int | None = None
+    old_facts, time_dim, customers_dim, products_dim, order_lines, customers, products, days, largest_outside: int
 ) -> DataFrame:
     """The facts of ``days`` after loading them in ascending order, one day at a time.
 
+    ``old_facts`` are the facts these days have so far, with their
+    ``load_date``, and ``largest_outside`` is the largest key of all others.
     Dimensions must already hold the rows the load adds. Returns the new
     facts of those days with their ``load_date``. Per day: one fact per
     loadable line; each dimension key is the smallest carrying the line's
@@ -194,12 +196,10 @@ def load_days_facts(
 
     All days are computed in one pass. Only a per-day summary (one row per
     day) reaches the driver, to replay how the largest key moves from day
-    to day. ``largest_outside``, the largest key stored outside ``days``
-    (for example from a key ledger), spares a scan of all other facts.
+    to day.
     """
     days = sorted(set(days))
-    spark = facts.sparkSession
-    dated_keys = time_dim.where(F.col("order_date").isin(days)).select("time_key", F.col("order_date").alias("load_date"))
+    spark = old_facts.sparkSession
     lines = loaded_lines(order_lines, customers, products, days)
     keyed = (
         lines.join(F.broadcast(_min_key(time_dim, "order_date", "time_key")), "order_date")
@@ -207,17 +207,8 @@ def load_days_facts(
         .join(_min_key(products_dim, "product_id", "product_key"), "product_id")
         .select(F.col("order_date").alias("load_date"), *LINE_KEY, "time_key", "customer_key", "product_key", "sales")
     )
-    if "load_date" in facts.columns:
-        # Stored facts partitioned by day: only the loaded days' folders are read.
-        in_days = F.col("load_date").isin(days)
-        of_days = facts.where(in_days).select("load_date", *FACT_OUT)
-        untouched = facts.where(~in_days | F.col("load_date").isNull())
-    else:
-        # The date rows of the loaded days are few (bounded by the calendar).
-        of_days = facts.join(F.broadcast(dated_keys), "time_key", "inner")
-        untouched = facts.join(F.broadcast(dated_keys.select("time_key")), "time_key", "left_anti")
     old = (
-        of_days.join(customers_dim.select("customer_key", "customer_id"), "customer_key")
+        old_facts.join(customers_dim.select("customer_key", "customer_id"), "customer_key")
         .join(products_dim.select("product_key", "product_id"), "product_key")
         .select("load_date", *LINE_KEY, "sales_key")
     )
@@ -226,9 +217,9 @@ def load_days_facts(
     reused = matched.where(F.col("sales_key").isNotNull())
     fresh = matched.where(F.col("sales_key").isNull()).drop("sales_key")
 
-    # Largest key existing before each day: keys of untouched days, keys kept
-    # by loaded days, and old keys of days not yet reloaded.
-    removed = of_days.select("load_date", "sales_key").join(reused.select("sales_key"), "sales_key", "left_anti")
+    # Largest key existing before each day: keys of other days, keys kept by
+    # loaded days, and old keys of days not yet reloaded.
+    removed = old_facts.select("load_date", "sales_key").join(reused.select("sales_key"), "sales_key", "left_anti")
     # One small summary job: per loaded day its new lines and its largest
     # removed key, plus the largest key that stays.
     none_date = F.lit(None).cast("date").alias("load_date")
@@ -236,12 +227,11 @@ def load_days_facts(
         fresh.groupBy("load_date").agg(F.lit("fresh").alias("kind"), F.count(F.lit(1)).alias("value"))
         .unionByName(removed.groupBy("load_date").agg(F.lit("removed").alias("kind"), F.max("sales_key").alias("value")))
         .unionByName(
-            (reused.select("sales_key") if largest_outside is not None else untouched.select("sales_key").unionByName(reused.select("sales_key")))
-            .agg(none_date, F.lit("kept").alias("kind"), F.max("sales_key").alias("value"))
+            reused.agg(none_date, F.lit("kept").alias("kind"), F.max("sales_key").alias("value"))
         )
         .collect()
     )
-    kept_max = max(next((r.value for r in summary if r.kind == "kept"), None) or 0, largest_outside or 0)
+    kept_max = max(next((r.value for r in summary if r.kind == "kept"), None) or 0, largest_outside)
     removed_max = {r.load_date: r.value for r in summary if r.kind == "removed"}
     fresh_count = {r.load_date: r.value for r in summary if r.kind == "fresh"}
     bases, assigned, before = [], None, 0

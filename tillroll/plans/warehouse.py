@@ -1,9 +1,9 @@
 """Warehouse load jobs: the first full load, daily increments, reloads and replays.
 
 Jobs that change the warehouse work on a ``WarehouseStore`` folder. The jobs
-taking ``(spark, tables_dir)`` first copy the star schema found in
-``tables_dir`` into a fresh store under the checkpoint folder, apply the load
-there and return what the load wrote, read back from storage.
+taking ``(spark, tables_dir)`` lay a fresh store, under the checkpoint folder,
+over the star schema found in ``tables_dir``: the load writes only the rows and
+days it changes, and the job returns them read back from storage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.extract import CSV_WRITE, EXTRACT_SCHEMAS, scan_csv
 from tillroll.sources.layout import write_clustered
-from tillroll.sources.store import WarehouseStore, import_star
+from tillroll.sources.store import WarehouseStore
 from tillroll.sources.tables import Operational, Star, read_table
 
 
@@ -146,22 +146,20 @@ def load_days(store: WarehouseStore, order_lines: DataFrame, customers: DataFram
     staged_path = run_folder(spark, "facts-stage")
     # The new facts are computed from the old ones, so they are written aside
     # before the old partitions are replaced.
-    largest_outside = store.largest_key_outside(days)
     wh.load_days_facts(
-        store.dated_facts(), *dims, order_lines, customers, products, days, largest_outside
+        store.dated_facts_of_days(days), *dims, order_lines, customers, products, days, store.largest_key_outside(days)
     ).write.parquet(staged_path)
     store.replace_days(spark.read.parquet(staged_path), days)
 
 
-def _imported(spark: SparkSession, tables_dir: str) -> WarehouseStore:
-    return import_star(spark, Star.load(spark, tables_dir), run_folder(spark, "warehouse"))
+def _store_over(spark: SparkSession, tables_dir: str) -> WarehouseStore:
+    return WarehouseStore(spark, run_folder(spark, "warehouse"), Star.load(spark, tables_dir))
 
 
 def _increment_dim(spark, tables_dir, as_of, name, added_rows) -> DataFrame:
     ops = Operational.load(spark, tables_dir)
     day = day_value(ops.order_lines, as_of)
-    store = WarehouseStore(spark, run_folder(spark, "warehouse"))
-    store.write_dimension(name, read_table(spark, tables_dir, name))
+    store = _store_over(spark, tables_dir)
     store.append_dimension(name, added_rows(store.dimension(name), ops, day))
     return store.dimension(name)
 
@@ -195,7 +193,7 @@ def increment_products_dim(spark: SparkSession, tables_dir: str, as_of=LATEST) -
 def increment_sales_facts(spark: SparkSession, tables_dir: str, as_of=LATEST) -> DataFrame:
     ops = Operational.load(spark, tables_dir)
     day = day_value(ops.order_lines, as_of)
-    store = _imported(spark, tables_dir)
+    store = _store_over(spark, tables_dir)
     load_days(store, ops.order_lines, ops.customers, ops.products, [day])
     return store.facts_of_days([day])
 
@@ -206,7 +204,7 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     The dimensions and facts are written after each day.
     """
     ops = Operational.load(spark, tables_dir)
-    store = _imported(spark, tables_dir)
+    store = _store_over(spark, tables_dir)
     last_loaded = store.dimension("time_dim").agg(F.max("order_date")).first()[0]
     last_line = ops.order_lines.agg(F.max("order_date")).first()[0]
     days = []
@@ -284,7 +282,7 @@ def reload_late_days(spark: SparkSession, tables_dir: str, days=None) -> DataFra
     ops = Operational.load(spark, tables_dir)
     if days is None:
         days = [r[0] for r in late_arrival_days(spark, tables_dir).select("order_date").collect()]
-    store = _imported(spark, tables_dir)
+    store = _store_over(spark, tables_dir)
     reload_days(spark, store, ops, days, run_folder(spark, "extract"))
     return store.facts_of_days(sorted(set(days)))
 

@@ -8,6 +8,11 @@ exactly one day's facts and leaves every other file alone.
 ``<root>/sales_facts_keys`` is a key ledger with one row per load date (its
 largest ``sales_key`` and fact count), so a load finds the largest key outside
 its days without scanning the whole fact table.
+
+A store may also lie over a star schema kept elsewhere, such as one that was
+never partitioned by day (``base``). It then holds only what its loads wrote:
+the dimension rows they added and the days they replaced. Everything else is
+read from the base, which is neither copied nor changed.
 """
 
 from __future__ import annotations
@@ -15,18 +20,25 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.schemas import SALES_FACTS
 from tillroll.sources.tables import Star
 
 FACT_COLUMNS = [f.name for f in SALES_FACTS.fields]
+DATED_FACTS = StructType([*SALES_FACTS.fields, StructField("load_date", DateType())])
 LEDGER_SCHEMA = "load_date date, max_key long, facts long"
 DIMENSIONS = ("time_dim", "customers_dim", "products_dim")
 
 
+def _in_days(days: list[dt.date]) -> Column:
+    """Whether ``load_date`` is one of ``days``; false for an unknown date."""
+    return F.coalesce(F.col("load_date").isin(days), F.lit(False))
+
+
 def _by_day(facts: DataFrame) -> DataFrame:
     # Rows of a day go to few tasks, so each day folder gets few files; AQE
     # splits a day holding a large share of all facts and merges small ones.
@@ -37,35 +49,61 @@ def _by_day(facts: DataFrame) -> DataFrame:
 class WarehouseStore:
     spark: SparkSession
     root: str
+    base: Star | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _stored(self, table: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return None  # nothing written yet
+
     def dimension(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if self.base is None:
+            return self.spark.read.parquet(self.path(name))
+        given, added = getattr(self.base, name), self._stored(name)
+        return given if added is None else given.unionByName(added)
 
     def facts(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("sales_facts")).select(*FACT_COLUMNS)
+        if self.base is None:
+            return self.spark.read.parquet(self.path("sales_facts")).select(*FACT_COLUMNS)
+        replaced = self._replaced_days()
+        kept = self._dated_base().where(~_in_days(replaced)).select(*FACT_COLUMNS)
+        return kept.unionByName(self.facts_of_days(replaced))
 
     def star(self) -> Star:
         return Star(self.facts(), *(self.dimension(n) for n in DIMENSIONS))
 
-    def dated_facts(self) -> DataFrame:
-        """Facts with their ``load_date`` partition column, for partition-pruned reads."""
-        return self.spark.read.parquet(self.path("sales_facts"))
+    def _dated_base(self) -> DataFrame:
+        # The date dimension has one row per loaded day: bounded by the calendar.
+        dates = self.base.time_dim.select("time_key", F.col("order_date").alias("load_date"))
+        return self.base.facts.join(F.broadcast(dates), "time_key", "left")
+
+    def _replaced_days(self) -> list[dt.date]:
+        ledger = self.key_ledger()
+        return [] if ledger is None else [r[0] for r in ledger.select("load_date").collect() if r[0] is not None]
+
+    def dated_facts_of_days(self, days: list[dt.date]) -> DataFrame:
+        """Facts of the given load dates with their ``load_date``; of stored days only the folders are read."""
+        found = self.spark.createDataFrame([], DATED_FACTS)
+        stored = set(days) if self.base is None else set(days) & set(self._replaced_days())
+        if stored:
+            root = self.path("sales_facts")
+            pattern = f"{root}/load_date={{{','.join(sorted(d.isoformat() for d in stored))}}}"
+            try:
+                found = self.spark.read.option("basePath", root).schema(DATED_FACTS).parquet(pattern)
+            except AnalysisException:
+                pass  # no day of the set has a folder
+        elsewhere = sorted(set(days) - stored)
+        if not elsewhere:
+            return found
+        return found.unionByName(self._dated_base().where(_in_days(elsewhere)).select(*DATED_FACTS.names))
 
     def facts_of_days(self, days: list[dt.date]) -> DataFrame:
-        """Facts stored under the given load dates; only those day folders are listed and read."""
-        root = self.path("sales_facts")
-        if not days:
-            return self.spark.createDataFrame([], SALES_FACTS)
-        pattern = f"{root}/load_date={{{','.join(sorted(d.isoformat() for d in set(days)))}}}"
-        try:
-            stored = self.spark.read.option("basePath", root).parquet(pattern)
-        except AnalysisException:
-            # No day of the set has a folder: none of them has facts.
-            return self.spark.createDataFrame([], SALES_FACTS)
-        return stored.select(*FACT_COLUMNS)
+        """Facts of the given load dates."""
+        return self.dated_facts_of_days(days).select(*FACT_COLUMNS)
 
     def append_dimension(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path(name))
@@ -81,22 +119,22 @@ class WarehouseStore:
         _by_day(dated.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").partitionBy("load_date").parquet(
             self.path("sales_facts")
         )
-        self._write_ledger(_ledger_rows(self.dated_facts()))
+        self._write_ledger(_ledger_rows(self.spark.read.parquet(self.path("sales_facts"))))
 
     def key_ledger(self) -> DataFrame | None:
-        """Largest ``sales_key`` and fact count per load date; None when no ledger was written."""
-        try:
-            return self.spark.read.parquet(self.path("sales_facts_keys"))
-        except AnalysisException:
-            return None
+        """Largest ``sales_key`` and fact count per stored load date; None before the first load."""
+        return self._stored("sales_facts_keys")
 
-    def largest_key_outside(self, days: list[dt.date]) -> int | None:
-        """The largest ``sales_key`` stored outside ``days`` (0 if none), from the ledger."""
+    def largest_key_outside(self, days: list[dt.date]) -> int:
+        """The largest ``sales_key`` outside ``days``, 0 if none: from the ledger and two columns of the base."""
         ledger = self.key_ledger()
-        if ledger is None:
-            return None
-        outside = ledger.where(~F.col("load_date").isin(days) | F.col("load_date").isNull())
-        return outside.agg(F.max("max_key")).first()[0] or 0
+        largest = [0]
+        if ledger is not None:
+            largest.append(ledger.where(~_in_days(days)).agg(F.max("max_key")).first()[0])
+        if self.base is not None:
+            elsewhere = sorted({*days, *self._replaced_days()})
+            largest.append(self._dated_base().where(~_in_days(elsewhere)).agg(F.max("sales_key")).first()[0])
+        return max(k or 0 for k in largest)
 
     def _write_ledger(self, rows: list) -> None:
         # One row per load date: bounded by the calendar, so it passes the driver.
@@ -108,42 +146,28 @@ class WarehouseStore:
         """Replace the facts of ``days`` with ``staged`` (which has a ``load_date``).
 
         Days present in ``staged`` are overwritten partition by partition in
-        one job; a day left with no facts has its partition emptied.
+        one job; a day that had stored facts and has none left is emptied.
         """
-        new_rows = _ledger_rows(staged)
-        ledger = self.key_ledger()
-        old_rows = [tuple(r) for r in ledger.collect()] if ledger is not None else None
-        if old_rows is not None:
-            # Before the facts change, the ledger takes the larger of the old and
-            # new key of each day: if the job stops between the two writes, the
-            # ledger may overstate a key (a later load leaves a gap) but never
-            # understates one (a later load would reuse a key).
-            self._write_ledger(_merged_ledger(old_rows, new_rows, days, keep_old=True))
+        new_rows = {r[0]: r for r in _ledger_rows(staged)}
+        stored = self.key_ledger()
+        old_rows = {r[0]: tuple(r) for r in stored.collect()} if stored is not None else {}
+        # Before the facts change, the row without a date reserves the new keys:
+        # if the job stops before the ledger is final, a later load may leave a
+        # gap in the keys but never uses one twice.
+        _, top, count = old_rows.get(None, (None, 0, 0))
+        reserved = (None, max([top, *(r[1] for r in new_rows.values())]), count)
+        self._write_ledger(list((old_rows | {None: reserved}).values()))
         _by_day(staged.select(*FACT_COLUMNS, "load_date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("load_date").parquet(self.path("sales_facts"))
-        filled = {r[0] for r in new_rows}
-        empty = staged.limit(0).select(*FACT_COLUMNS)
-        for day in sorted(set(days) - filled):
-            empty.write.mode("overwrite").parquet(f"{self.path('sales_facts')}/load_date={day.isoformat()}")
-        if old_rows is None:
-            self._write_ledger(_ledger_rows(self.dated_facts()))
-        else:
-            self._write_ledger(_merged_ledger(old_rows, new_rows, days, keep_old=False))
-
-
-def _merged_ledger(old_rows: list, new_rows: list, days, keep_old: bool) -> list:
-    """Ledger rows after replacing ``days``; with ``keep_old`` a day keeps its larger key."""
-    replaced = set(days)
-    rows = {r[0]: r for r in old_rows if r[0] not in replaced}
-    for day, top, count in new_rows:
-        rows[day] = (day, top, count)
-    if keep_old:
-        for day, top, count in old_rows:
-            if day in replaced:
-                current = rows.get(day)
-                rows[day] = (day, max(top, current[1]) if current else top, current[2] if current else count)
-    return list(rows.values())
+        for day in sorted(set(days) - set(new_rows)):
+            if old_rows.get(day, (day, 0, 0))[2]:
+                nothing = self.spark.createDataFrame([], SALES_FACTS)
+                nothing.write.mode("overwrite").parquet(f"{self.path('sales_facts')}/load_date={day.isoformat()}")
+        kept = {day: row for day, row in old_rows.items() if day not in set(days)}
+        # Over a base, days left without facts are listed too: that hides the base's.
+        none_left = {day: (day, 0, 0) for day in days} if self.base is not None else {}
+        self._write_ledger(list((kept | none_left | new_rows).values()))
 
 
 def _ledger_rows(dated_facts: DataFrame) -> list:
