@@ -23,3 +23,10 @@ CASES = [
 def test_dashboard_matches_sql(spark, scale, job, sql, json_cols):
     tables = data_dir(scale)
     assert_same_rows(job(spark, tables), duck(tables), sql, json_cols)
+
+
+def test_orders_of_a_chosen_day(spark):
+    tables = data_dir("sf0.001")
+    latest = d.daily_orders(spark, tables, as_of="latest")
+    assert not latest.isEmpty()
+    assert_same_rows(latest, duck(tables), d.LATEST_ORDERS_SQL)

@@ -123,32 +123,33 @@ def yearly_sales(star_rows: DataFrame) -> DataFrame:
     return sales_by(star_rows, "year")
 
 
-# Breakdowns whose totals must each equal the overall total.
+# Breakdowns whose totals must each equal the overall total, with their grouping columns.
 BREAKDOWNS = {
-    "segment": segment_sales,
-    "region": region_sales,
-    "state": state_sales,
-    "year": yearly_sales,
-    "category": category_trend,
+    "segment": ["segment"],
+    "region": ["region"],
+    "state": ["state"],
+    "year": ["year"],
+    "category": ["year", "category"],
 }
 
 
 def report_totals_check(star_rows: DataFrame) -> DataFrame:
     """Each breakdown's summed totals beside the overall total.
 
-    A lost or doubled group between reports shows as a difference.
+    A lost or doubled group shows as a difference. The star rows are read
+    once: all totals come from their sums per combination of the columns.
     """
-    overall = overall_kpis(star_rows).select("total_sales").scalar()
-    parts = [
-        report(star_rows).agg(exact_sum("total_sales").cast("double").alias("report_total")).select(
-            F.lit(name).alias("report"), "report_total", overall.alias("overall_total")
-        )
-        for name, report in BREAKDOWNS.items()
+    columns = list(dict.fromkeys(c for group in BREAKDOWNS.values() for c in group))
+    sums = star_rows.groupBy(*columns).agg(exact_sum("sales").alias("sales"))
+    groups = [
+        F.struct(F.lit(name).alias("report"), F.array(*[F.col(c).cast("string") for c in group]).alias("group"))
+        for name, group in [*BREAKDOWNS.items(), (None, [])]
     ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    per_group = sums.select(F.inline(F.array(*groups)), "sales").groupBy("report", "group").agg(_total())
+    totals = per_group.groupBy("report").agg(exact_sum("total_sales").cast("double").alias("report_total"))
+    # The row without a report name is the overall total; the window spans one row per report.
+    overall = F.max(F.when(F.col("report").isNull(), F.col("report_total"))).over(Window.partitionBy())
+    return totals.select("report", "report_total", overall.alias("overall_total")).where(F.col("report").isNotNull())
 
 
 def ship_delays(order_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily dashboard jobs over a folder of stored tables.
 
 Each job takes ``(spark, tables_dir)`` and the day ``as_of``; by default the
-day is the latest order date in ``order_lines``. The ``*_SQL`` constants state
+day is today for ``daily_orders`` and the latest order date in ``order_lines``
+for the others. The ``*_SQL`` constants state
 the same results in DuckDB SQL over views named like the tables; the tests
 compare both.
 """
@@ -26,15 +27,16 @@ def _inputs(spark, tables_dir, as_of):
     return read_table(spark, tables_dir, "products"), orders, resolve_day(orders, as_of)
 
 
-def daily_orders(spark: SparkSession, tables_dir: str, as_of=LATEST) -> DataFrame:
+def daily_orders(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     orders = _orders(spark, tables_dir)
     return daily.daily_orders(orders, resolve_day(orders, as_of))
 
 
-DAILY_ORDERS_SQL = f"""
+DAILY_ORDERS_SQL = """
 SELECT order_id, order_date, ship_date, ship_mode, customer_id, product_id, sales
-FROM order_lines WHERE order_date = {_DAY}
+FROM order_lines WHERE order_date = current_date
 """
+LATEST_ORDERS_SQL = DAILY_ORDERS_SQL.replace("current_date", _DAY)
 
 
 def daily_product_lines(spark: SparkSession, tables_dir: str, as_of=LATEST) -> DataFrame:

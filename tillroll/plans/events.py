@@ -14,7 +14,9 @@ from tillroll.functions.calendar import utc_date
 from tillroll.operators import events as ev
 from tillroll.operators import fold
 from tillroll.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from tillroll.session import run_folder
 from tillroll.sources.messages import read_messages
+from tillroll.sources.snapshots import SnapshotTable
 from tillroll.sources.tables import read_table
 
 
@@ -54,16 +56,23 @@ def fold_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold.fold_order_lines(_events(spark, tables_dir, ORDER_COLUMNS))
 
 
+def _merged(spark: SparkSession, tables_dir: str, name: str, merge, events: DataFrame) -> DataFrame:
+    """The table after merging ``events``: a new snapshot, read back from storage."""
+    table = SnapshotTable(spark, run_folder(spark, name), read_table(spark, tables_dir, name))
+    table.replace(0, lambda rows: merge(rows, events))
+    return table.read()
+
+
 def merge_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_customers(read_table(spark, tables_dir, "customers"), _rows(spark, tables_dir))
+    return _merged(spark, tables_dir, "customers", fold.merge_customers, _rows(spark, tables_dir))
 
 
 def merge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_products(read_table(spark, tables_dir, "products"), _rows(spark, tables_dir))
+    return _merged(spark, tables_dir, "products", fold.merge_products, _rows(spark, tables_dir))
 
 
 def merge_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fold.merge_order_lines(read_table(spark, tables_dir, "order_lines"), _events(spark, tables_dir, ORDER_COLUMNS))
+    return _merged(spark, tables_dir, "order_lines", fold.merge_order_lines, _events(spark, tables_dir, ORDER_COLUMNS))
 
 
 def customer_first_seen_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import warehouse as wh
 from tillroll.operators.daily import daily_orders
 from tillroll.plans.common import LATEST
-from tillroll.plans.dashboard import DAILY_ORDERS_SQL
+from tillroll.plans.dashboard import DAILY_ORDERS_SQL, LATEST_ORDERS_SQL
 from tillroll.plans.warehouse import day_value
 from tillroll.session import run_folder
 from tillroll.sources.extract import export_csv, extract_path, read_extract
@@ -37,7 +37,7 @@ def _export(spark: SparkSession, tables_dir: str, as_of, base, table: str) -> Da
     return read_extract(spark, base, day, table)
 
 
-def export_daily_orders(spark: SparkSession, tables_dir: str, as_of=LATEST, base: str | None = None) -> DataFrame:
+def export_daily_orders(spark: SparkSession, tables_dir: str, as_of=None, base: str | None = None) -> DataFrame:
     return _export(spark, tables_dir, as_of, base, "orders")
 
 
@@ -69,18 +69,18 @@ WHERE o.order_date = {_DAY}
 def read_daily_extract(spark: SparkSession, tables_dir: str, as_of=LATEST, base: str | None = None) -> DataFrame:
     """Write the day's three files, read all three back; the orders file is returned.
 
-    The customers and products files are read with the same declared
-    schemas by ``read_extract``, as the warehouse load does.
+    Every value of the three files is read with the declared schemas, so a
+    damaged file stops the job here and not in a later load.
     """
     ops = Operational.load(spark, tables_dir)
     day = day_value(ops.order_lines, as_of)
     base = base or run_folder(spark, "extract")
     for table in ("orders", "customers", "products"):
-        _export(spark, tables_dir, day, base, table)
+        _export(spark, tables_dir, day, base, table).write.format("noop").mode("overwrite").save()
     return read_extract(spark, base, day, "orders")
 
 
-READ_DAILY_EXTRACT_SQL = DAILY_ORDERS_SQL
+READ_DAILY_EXTRACT_SQL = LATEST_ORDERS_SQL
 
 
 def read_operational_table(spark: SparkSession, tables_dir: str, name: str = "order_lines") -> DataFrame:

@@ -57,9 +57,19 @@ def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, paths.events, columns)
 
 
-def live_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+    """Figures per date once the stream has caught up.
+
+    With ``every`` (such as ``"5 minutes"``) the stream refreshes at that
+    interval until all stored messages are in, instead of without a pause.
+    """
     paths = LivePaths(run_folder(spark, "live"))
     initial = Operational.load(spark, tables_dir)
-    query = live_kpis(stored_topic_stream(spark, tables_dir), initial, paths, trigger=CAUGHT_UP)
-    query.awaitTermination()
+    trigger = {"processingTime": every} if every else CAUGHT_UP
+    query = live_kpis(stored_topic_stream(spark, tables_dir), initial, paths, trigger=trigger)
+    if every:
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query.awaitTermination()
     return current_kpis(spark, paths)
