@@ -57,6 +57,11 @@ def payload_members(marked: Column) -> Column:
     return only_object(F.from_json(_beside_end(marked), "array<map<string,string>>", JSON_OPTIONS))
 
 
+def object_keys(marked: Column) -> Column:
+    """The top-level keys of a payload known to be one JSON object; parses it once."""
+    return F.map_keys(F.from_json(marked, "map<string,string>", JSON_OPTIONS))
+
+
 def payload_struct(marked: Column) -> Column:
     """The parsed payload for ``only_object``: the 17 event members as texts.
 

@@ -21,6 +21,7 @@ from tillroll.functions.payload import (
     as_text,
     as_written,
     marked_numbers,
+    object_keys,
     only_object,
     payload_members,
     payload_struct,
@@ -86,7 +87,7 @@ def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_
     # A null field is a JSON null or a missing key; only rows with a null
     # field parse the key list to tell which.
     any_null = _any([raw[c].isNull() for c in EVENT_COLUMNS])
-    present = F.map_keys(payload_members(F.col("_text")))
+    present = object_keys(F.col("_text"))
     missing = any_null & (F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), present)) > 0)
     null_id = _any([texts[c].isNull() for c in ID_COLUMNS])
     too_long = _any([F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
