@@ -222,3 +222,41 @@ def test_numbers_read_as_written_and_only_one_object_counts(spark):
     assert validated[len(numbers)].postal_code == "12345678.0"
     assert validated[len(numbers) + 1].postal_code == '"NaN"'
     assert validated[len(numbers) + 2].error == "null_id"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_customer_history_matches_plain_rules(spark, scale):
+    tables = data_dir(scale)
+    versions = {}
+    for row in pq.read_table(f"{tables}/customers.parquet").to_pylist():
+        versions[row["customer_id"]] = [(tuple(row[c] for c in rules.CUSTOMER[1:]), None)]
+    for e in rules.valid_events(rules.load_messages(tables)):
+        known = versions.setdefault(e["customer_id"], [])
+        details = tuple(e[c] for c in rules.CUSTOMER[1:])
+        if not known or known[-1][0] != details:
+            known.append((details, _utc(e["timestamp"])))
+    want = {}
+    for customer, known in versions.items():
+        ends = [start for _, start in known[1:]] + [None]
+        want |= {(customer, i + 1): (*details, start, end) for i, ((details, start), end) in enumerate(zip(known, ends))}
+    rows = jobs.customer_history(spark, tables).collect()
+    got = {(r.customer_id, r.version): (*r[2:9], r.valid_from and _utc(r.valid_from), r.valid_to and _utc(r.valid_to)) for r in rows}
+    assert len(got) == len(rows) and got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_resent_sales_match_plain_rules(spark, scale):
+    tables = data_dir(scale)
+    messages = rules.load_messages(tables)
+    payloads = {(m["topic"], m["partition"], m["offset"]): m["value"] for m in messages}
+    sent = {}
+    for e in rules.valid_events(messages):
+        sent.setdefault(payloads[e["topic"], e["partition"], e["offset"]], []).append(e)
+    want = set()
+    for copies in sent.values():
+        if len(copies) > 1:
+            e, n = copies[0], len(copies)
+            extra = None if e["sales"] is None else float(e["sales"] * (n - 1))
+            want.add((e["topic"], e["partition"], e["offset"], e["order_id"], e["product_id"], e["customer_id"], n, _utc(copies[-1]["timestamp"]), extra))
+    got = [(*r[:7], _utc(r.last_arrival), r.extra_sales) for r in jobs.resent_sales(spark, tables).collect()]
+    assert len(got) == len(want) and set(got) == want

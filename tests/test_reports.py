@@ -1,8 +1,12 @@
+import datetime as dt
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from tillroll.operators import reports as ops
+from tillroll.operators.forecast import category_sales_forecast as ops_forecast
 from tillroll.plans import reports as r
 
 CASES = [
@@ -25,6 +29,7 @@ CASES = [
     (r.sliced_yearly_sales, r.SLICED_YEARLY_SALES_SQL),
     (r.ship_delay_report, r.SHIP_DELAY_REPORT_SQL),
     (r.customer_repeat_rate, r.CUSTOMER_REPEAT_RATE_SQL),
+    (r.products_bought_together, r.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -69,3 +74,29 @@ def test_approx_matches_exact_on_tables(spark):
     approx = r.approx_overall_kpis(spark, tables).collect()[0]
     assert approx.total_sales == exact.total_sales
     assert abs(approx.city_count - exact.city_count) <= max(0.05 * exact.city_count, 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_last_year(spark, scale):
+    tables = data_dir(scale)
+    rows = r.category_sales_forecast(spark, tables).collect()
+    sold = Counter()
+    for s in r.category_trend_daily(spark, tables).where("order_date is not null").collect():
+        sold[s.category, s.order_date.year, s.order_date.month] += s.total_sales or 0
+    past = [row for row in rows if row.actual_sales is not None]
+    assert len(rows) == 2 * len(past) == 24 * len({row.category for row in rows})
+    assert len({(row.category, row.month) for row in rows}) == len(rows)
+    for row in past:
+        assert row.actual_sales == pytest.approx(sold[row.category, row.month.year, row.month.month])
+    error = sum(abs(row.forecast_sales - row.actual_sales) for row in past)
+    last_year = sum(abs(sold[row.category, row.month.year - 1, row.month.month] - row.actual_sales) for row in past)
+    assert error <= last_year
+
+
+def test_forecast_of_steady_sales(spark):
+    rows = [(dt.date(2023 + m // 12, m % 12 + 1, 5), "Paper", 100.0) for m in range(36)]
+    got = ops_forecast(spark.createDataFrame(rows, "order_date date, category string, sales double")).orderBy("month").collect()
+    assert [g.month for g in got[::23]] == [dt.date(2024, 12, 1), dt.date(2026, 11, 1)]
+    assert [g.actual_sales for g in got] == [100.0] * 12 + [None] * 12
+    # The month of the latest sale is left out, so its own forecast of a year later lacks nothing.
+    assert [g.forecast_sales for g in got] == [100.0] * 24

@@ -11,10 +11,10 @@ from tillroll.functions.money import cents_or_zero, exact_sum
 from tillroll.operators.events import quarantined_records, valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
 from tillroll.plans import streams as s
-from tillroll.schemas import ARRIVAL_ORDER, LINE_KEY
+from tillroll.schemas import ARRIVAL_ORDER, LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational, read_table
-from tillroll.streaming.ingest import IngestPaths, ingest_stream, read_batches, stored_topic_stream
+from tillroll.streaming.ingest import IngestPaths, ingest_stream, open_quarantine, read_batches, recover_records, stored_topic_stream
 from tillroll.streaming.live import SNAPSHOTS, LivePaths, current_kpis, live_kpis
 
 SCALES = ["sf0.001", "odd"]
@@ -117,3 +117,19 @@ def test_live_kpis_over_batches_equal_batch_merge(spark):
     for table in SNAPSHOTS:
         got = spark.read.parquet(paths.snapshot(table, last))
         assert _rows(got) == _rows(expected[table])
+
+
+def test_month_first_dates_are_recovered_once(spark):
+    tables = data_dir("sf0.001")
+    formats = ["yyyy-MM-dd", "M/d/yyyy"]
+    messages = read_table(spark, tables, "sale_messages")
+    both = valid_events(validate_events(messages, formats))
+    before = valid_events(validate_events(messages))
+    wanted = _rows(both.join(before, RECORD_KEY, "left_anti").select(*s.EVENT_TABLE_COLUMNS))
+    paths = s.run_ingest(spark, tables, "quarantine")
+    held = read_batches(spark, paths.quarantine, s.QUARANTINE_COLUMNS).count()
+    assert wanted
+    for _ in range(2):
+        assert _rows(recover_records(spark, paths, formats).select(*s.EVENT_TABLE_COLUMNS)) == wanted
+        assert _rows(read_batches(spark, paths.events, s.EVENT_TABLE_COLUMNS)) == _rows(both.select(*s.EVENT_TABLE_COLUMNS))
+        assert open_quarantine(spark, paths).count() == held - len(wanted)

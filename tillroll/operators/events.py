@@ -11,6 +11,7 @@ DataFrame and on a streaming one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ from tillroll.functions.payload import (
     payload_struct,
     payload_text,
 )
-from tillroll.schemas import EVENT_COLUMNS, EVENT_FIELDS, EVENT_KEYS, MONEY, RECORD_KEY
+from tillroll.schemas import ARRIVAL_ORDER, EVENT_COLUMNS, EVENT_FIELDS, EVENT_KEYS, MONEY, RECORD_KEY
 
 # Validation outcomes, in the order they are checked: the first that applies wins.
 ERROR_LABELS = ["malformed", "missing_key", "null_id", "too_long", "bad_date", "bad_number"]
@@ -72,8 +73,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _real_date(text: Column, date_format: str) -> Column:
-    parsed = F.try_to_date(text, date_format)
+def _real_date(text: Column, date_formats: Sequence[str]) -> Column:
+    parsed = F.coalesce(*[F.try_to_date(text, date_format) for date_format in date_formats])
     # Year 0 and five-digit years are not calendar dates anyone ships on.
     return F.when(F.year(parsed).between(1, 9999), parsed)
 
@@ -103,20 +104,22 @@ def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_
     )
 
 
-def validate_events(messages: DataFrame, date_format: str = "yyyy-MM-dd", keep_value: bool = False) -> DataFrame:
+def validate_events(messages: DataFrame, date_format: str | Sequence[str] = "yyyy-MM-dd", keep_value: bool = False) -> DataFrame:
     """Type the 17 fields of each message and label the first validation error.
 
     ``error`` is null for a valid event, else one of ``ERROR_LABELS``. Text
     keeps the JSON string untrimmed; a number in a text field becomes its
     text as written and a bare NaN there becomes null. ``sales`` is rounded half up to 4
-    places. One output row per input row, repeats kept; ``keep_value`` keeps
+    places. A date may be in any of several formats; the first that fits
+    counts. One output row per input row, repeats kept; ``keep_value`` keeps
     the raw bytes for quarantine.
     """
+    date_formats = [date_format] if isinstance(date_format, str) else date_format
     parsed = _parse_fields(messages)
     fields = F.col("_fields")
     raw = {column: fields[key] for key, column, _ in EVENT_FIELDS}
     texts = {column: as_text(raw[column]) for _, column, limit in EVENT_FIELDS if limit}
-    dates = {column: _real_date(as_written(raw[column]), date_format) for column in DATE_COLUMNS}
+    dates = {column: _real_date(as_written(raw[column]), date_formats) for column in DATE_COLUMNS}
     sales_text = as_written(raw["sales"])
     exact = F.when(sales_text.rlike(DECIMAL_TEXT), sales_text.try_cast("decimal(38,18)"))
     sales = F.round(exact, 4).try_cast(MONEY)
@@ -178,3 +181,18 @@ def quarantined_records(validated: DataFrame) -> DataFrame:
         .select(*RECORD_KEY, "timestamp", "value", "error")
         .distinct()
     )
+
+
+def resent_sales(validated: DataFrame) -> DataFrame:
+    """Valid messages sent under more than one offset, named by their first copy.
+
+    ``validated`` keeps the raw bytes, which tell messages apart.
+    ``extra_sales`` is what the copies after the first add to the order line.
+    """
+    ids = ["order_id", "product_id", "customer_id"]
+    # The digest stands for the bytes, so long payloads are not shuffled.
+    events = valid_events(validated.withColumn("message", F.sha2("value", 256)), ["message", *ids, "sales"])
+    first = F.min_by(F.struct(*RECORD_KEY, *ids, "sales"), F.struct(*ARRIVAL_ORDER)).alias("first")
+    sent = events.groupBy("message").agg(first, F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("last_arrival"))
+    extra = (F.col("first.sales") * (F.col("copies") - 1)).cast("double").alias("extra_sales")
+    return sent.where("copies > 1").select(*[f"first.{c}" for c in [*RECORD_KEY, *ids]], "copies", "last_arrival", extra)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import utc_date
 from tillroll.operators import events as ev
-from tillroll.operators import fold
+from tillroll.operators import fold, history
 from tillroll.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.messages import read_messages
@@ -81,6 +81,14 @@ def customer_first_seen_conflicts(spark: SparkSession, tables_dir: str) -> DataF
     return fold.customer_conflicts(kept, events)
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(read_table(spark, tables_dir, "customers"), _rows(spark, tables_dir))
+
+
+def resent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.resent_sales(ev.validate_events(_messages(spark, tables_dir), keep_value=True))
+
+
 def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates that received events after the day ended (UTC arrival date)."""
     events = _events(spark, tables_dir, ["order_date"]).where(F.col("order_date").isNotNull())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import baskets, forecast
 from tillroll.operators import reports as r
 from tillroll.sources.tables import Star, read_table
 
@@ -229,3 +230,24 @@ FROM (SELECT year, segment, customer_id, count(DISTINCT order_date) AS dates FRO
       WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL)
 GROUP BY year, segment
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(read_table(spark, tables_dir, "order_lines"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+     n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       any_value(nx.orders) AS orders_a, any_value(ny.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM order_lines)
+           / (any_value(nx.orders)::DOUBLE * any_value(ny.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""
+
+
+def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.category_sales_forecast(_star(spark, tables_dir))

@@ -7,13 +7,15 @@ under the checkpoint folder, and returns the resulting table read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import StreamingQueryException
 
 from tillroll.schemas import EVENT_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational
-from tillroll.streaming.ingest import BadRecordError, IngestPaths, ingest_stream, read_batches, stored_topic_stream
+from tillroll.streaming.ingest import BadRecordError, IngestPaths, ingest_stream, read_batches, recover_records, stored_topic_stream
 from tillroll.streaming.live import LivePaths, current_kpis, live_kpis
 
 EVENT_TABLE_COLUMNS = [*RECORD_KEY, "timestamp", *EVENT_COLUMNS]
@@ -43,6 +45,12 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, paths.quarantine, QUARANTINE_COLUMNS)
 
 
+def recover_quarantined_sales(spark: SparkSession, tables_dir: str, date_formats: Sequence[str] = ("yyyy-MM-dd", "M/d/yyyy")) -> DataFrame:
+    """Events recovered from quarantine by also reading dates written month first."""
+    paths = run_ingest(spark, tables_dir, "quarantine")
+    return recover_records(spark, paths, date_formats).select(*EVENT_TABLE_COLUMNS)
+
+
 def ingest_fail_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event table after ingest under the fail policy stopped at the first bad record."""
     paths = run_ingest(spark, tables_dir, "fail")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillroll.operators import warehouse as wh
+from tillroll.operators.repair import repair_star
 from tillroll.plans.common import LATEST
 from tillroll.plans.events import late_arrival_days
 from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
@@ -22,7 +23,7 @@ from tillroll.session import run_folder
 from tillroll.sources.extract import CSV_WRITE, EXTRACT_SCHEMAS, scan_csv
 from tillroll.sources.layout import write_clustered
 from tillroll.sources.store import WarehouseStore
-from tillroll.sources.tables import Operational, Star, read_table
+from tillroll.sources.tables import Operational, Star, read_table, table_path
 
 
 def day_value(order_lines: DataFrame, as_of) -> dt.date:
@@ -311,3 +312,37 @@ def write_clustered_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 WRITE_CLUSTERED_FACTS_SQL = "SELECT * FROM sales_facts"
+
+
+# Repair ------------------------------------------------------------------
+
+
+def repair_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star schema without repeated members and return its facts."""
+    repaired = repair_star(Star.load(spark, tables_dir))
+    folder = run_folder(spark, "repaired-star")
+    for name, table in [
+        ("time_dim", repaired.time_dim),
+        ("customers_dim", repaired.customers_dim),
+        ("products_dim", repaired.products_dim),
+        ("sales_facts", repaired.facts),
+    ]:
+        table.write.parquet(table_path(folder, name))
+    return read_table(spark, folder, "sales_facts")
+
+
+def _kept_keys_sql(dim: str, key: str, member: str) -> str:
+    return f"(SELECT {key} AS k, CASE WHEN {member} IS NULL THEN {key} ELSE min({key}) OVER (PARTITION BY {member}) END AS kept FROM {dim})"
+
+
+REPAIR_STAR_SCHEMA_SQL = f"""
+WITH moved AS (
+  SELECT sales_key, order_id, coalesce(t.kept, time_key) AS time_key, coalesce(c.kept, customer_key) AS customer_key,
+         coalesce(p.kept, product_key) AS product_key, sales
+  FROM sales_facts LEFT JOIN {_kept_keys_sql("time_dim", "time_key", "order_date")} t ON t.k = time_key
+  LEFT JOIN {_kept_keys_sql("customers_dim", "customer_key", "customer_id")} c ON c.k = customer_key
+  LEFT JOIN {_kept_keys_sql("products_dim", "product_key", "product_id")} p ON p.k = product_key)
+SELECT * FROM moved
+QUALIFY order_id IS NULL OR customer_key IS NULL OR product_key IS NULL
+     OR row_number() OVER (PARTITION BY order_id, customer_key, product_key ORDER BY sales_key DESC) = 1
+"""

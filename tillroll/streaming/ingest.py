@@ -16,6 +16,7 @@ however late their order date is.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from tillroll.sources.messages import spread
 from tillroll.sources.tables import table_path
 
 POLICIES = ("fail", "quarantine")
+RECOVERED = -1  # the batch number of events recovered from quarantine
 
 
 class BadRecordError(RuntimeError):
@@ -140,3 +142,23 @@ def ingest_stream(
 def read_batches(spark: SparkSession, table: str, schema_columns: list[str]) -> DataFrame:
     """A per-batch table written by the stream, without its ``batch_id`` column."""
     return spark.read.parquet(table).select(*schema_columns)
+
+
+def recover_records(spark: SparkSession, paths: IngestPaths, date_formats: Sequence[str]) -> DataFrame:
+    """Append quarantined records that are valid in these date formats to the event table.
+
+    Returns all events recovered so far. They have a folder of their own in the
+    event table; a record that is there already is not added again.
+    """
+    held = spark.read.parquet(paths.quarantine).drop("batch_id", "error")
+    events = valid_events(validate_events(held, date_formats))
+    known = spark.read.parquet(paths.events).select(*RECORD_KEY)
+    events.join(known, RECORD_KEY, "left_anti").select(events.columns).write.mode("append").parquet(_batch_path(paths.events, RECOVERED))
+    return spark.read.parquet(_batch_path(paths.events, RECOVERED))
+
+
+def open_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Quarantined records that have not been recovered."""
+    held = spark.read.parquet(paths.quarantine).drop("batch_id")
+    recovered = spark.read.parquet(paths.events).where(F.col("batch_id") == RECOVERED).select(*RECORD_KEY)
+    return held.join(recovered, RECORD_KEY, "left_anti").select(held.columns)
