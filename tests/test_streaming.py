@@ -15,7 +15,7 @@ from tillroll.schemas import ARRIVAL_ORDER, LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational, read_table
 from tillroll.streaming.ingest import IngestPaths, ingest_stream, open_quarantine, read_batches, recover_records, stored_topic_stream
-from tillroll.streaming.live import SNAPSHOTS, LivePaths, current_kpis, live_kpis
+from tillroll.streaming.live import LivePaths, current_kpis, current_tables, live_kpis
 
 SCALES = ["sf0.001", "odd"]
 
@@ -24,6 +24,11 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _rounded(lines):
+    """Rows of order lines, without the last bits of sales that the order of additions decides."""
+    return _rows(lines.withColumn("sales", F.round("sales", 5)))
+
+
 def _batch_events(spark, tables):
     return valid_events(validate_events(read_table(spark, tables, "sale_messages")))
 
@@ -45,10 +50,10 @@ def test_fail_policy_stops_at_first_bad_record(spark):
     assert _rows(s.ingest_fail_stop(spark, tables)) == sorted(before, key=repr)
 
 
-def _split_topic(tables, folder, parts):
-    """Write the stored topic as ``parts`` files in arrival order, second copies of records in the last."""
+def _split_topic(tables, folder, parts, latest_first=False):
+    """Write the stored topic as ``parts`` files in arrival order or its reverse, second copies of records in the last."""
     rows = pq.read_table(f"{tables}/sale_messages.parquet").to_pylist()
-    rows.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]))
+    rows.sort(key=lambda r: (r["timestamp"], r["partition"], r["offset"]), reverse=latest_first)
     firsts, copies, seen = [], [], set()
     for row in rows:
         key = (row["topic"], row["partition"], row["offset"])
@@ -89,10 +94,11 @@ def test_resume_continues_where_it_stopped(spark):
     assert _rows(got) == _rows(_batch_events(spark, tables).select(*s.EVENT_TABLE_COLUMNS))
 
 
-def test_live_kpis_over_batches_equal_batch_merge(spark):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_live_kpis_over_batches_equal_batch_merge(spark, latest_first):
     tables = data_dir("sf0.001")
     source = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
-    _split_topic(tables, source, 4)
+    _split_topic(tables, source, 4, latest_first)
     initial = Operational.load(spark, tables)
     paths = LivePaths(run_folder(spark, "test-live"))
     stream = spark.readStream.schema(stored_topic_stream(spark, tables).schema).option("maxFilesPerTrigger", 1).parquet(source)
@@ -107,16 +113,22 @@ def test_live_kpis_over_batches_equal_batch_merge(spark):
     )
     assert _rows(current_kpis(spark, paths).drop("updated_at")) == _rows(want)
 
-    # The final snapshots equal merging all events at once: batch boundaries do not matter.
-    last = spark.read.parquet(f"{paths.root}/state/order_lines").agg(F.max("v")).first()[0]
-    expected = {
-        "customers": merge_customers(initial.customers, events),
-        "products": merge_products(initial.products, events),
-        "order_lines": merged,
-    }
-    for table in SNAPSHOTS:
-        got = spark.read.parquet(paths.snapshot(table, last))
-        assert _rows(got) == _rows(expected[table])
+    # The final tables equal merging all events at once: batch boundaries and their order do not matter.
+    got = current_tables(spark, paths)
+    assert _rows(got.customers) == _rows(merge_customers(initial.customers, events))
+    assert _rows(got.products) == _rows(merge_products(initial.products, events))
+    assert _rounded(got.order_lines) == _rounded(merged)
+    bad = quarantined_records(validate_events(read_table(spark, tables, "sale_messages"), keep_value=True))
+    assert _rows(spark.read.parquet(paths.quarantine).select(*s.QUARANTINE_COLUMNS)) == _rows(bad.select(*s.QUARANTINE_COLUMNS))
+
+
+def test_synced_lines_carry_customer_and_product(spark):
+    tables = data_dir("sf0.001")
+    initial, events = Operational.load(spark, tables), _batch_events(spark, tables)
+    want = merge_order_lines(initial.order_lines, events)
+    want = want.join(merge_customers(initial.customers, events), "customer_id", "left").join(merge_products(initial.products, events), "product_id", "left")
+    got = s.sync_operational_tables(spark, tables)
+    assert _rounded(got) == _rounded(want.select(got.columns))
 
 
 def test_month_first_dates_are_recovered_once(spark):

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import StreamingQueryException
 
-from tillroll.schemas import EVENT_COLUMNS, RECORD_KEY
+from tillroll.schemas import EVENT_COLUMNS, ORDER_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational
 from tillroll.streaming.ingest import BadRecordError, IngestPaths, ingest_stream, read_batches, recover_records, stored_topic_stream
-from tillroll.streaming.live import LivePaths, current_kpis, live_kpis
+from tillroll.streaming.live import LivePaths, current_kpis, current_tables, live_kpis
 
 EVENT_TABLE_COLUMNS = [*RECORD_KEY, "timestamp", *EVENT_COLUMNS]
 QUARANTINE_COLUMNS = [*RECORD_KEY, "timestamp", "value", "error"]
@@ -65,12 +65,7 @@ def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, paths.events, columns)
 
 
-def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
-    """Figures per date once the stream has caught up.
-
-    With ``every`` (such as ``"5 minutes"``) the stream refreshes at that
-    interval until all stored messages are in, instead of without a pause.
-    """
+def _run_live(spark: SparkSession, tables_dir: str, every: str | None) -> LivePaths:
     paths = LivePaths(run_folder(spark, "live"))
     initial = Operational.load(spark, tables_dir)
     trigger = {"processingTime": every} if every else CAUGHT_UP
@@ -80,4 +75,22 @@ def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = No
         query.stop()
     else:
         query.awaitTermination()
-    return current_kpis(spark, paths)
+    return paths
+
+
+def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
+    """Figures per date once the stream has caught up.
+
+    With ``every`` (such as ``"5 minutes"``) the stream refreshes at that
+    interval until all stored messages are in, instead of without a pause.
+    """
+    return current_kpis(spark, _run_live(spark, tables_dir, every))
+
+
+def sync_operational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with its customer and product, after the stream was merged into all three tables."""
+    tables = current_tables(spark, _run_live(spark, tables_dir, None))
+    customers = tables.customers.select("customer_id", "customer_name", "city", "state")
+    products = tables.products.select("product_id", "product_name", "category")
+    joined = tables.order_lines.join(customers, "customer_id", "left").join(products, "product_id", "left")
+    return joined.select(*ORDER_COLUMNS, "customer_name", "city", "state", "product_name", "category")

@@ -1,13 +1,15 @@
 """Keeping the operational tables and the daily KPIs fresh as events stream in.
 
 Each micro-batch merges its valid events into the customers, products and
-order-lines snapshots (existing rows never change; new ids take their first
-event; order lines add their sales) and then recomputes the KPIs of every
-order date it touched. Snapshot ``n`` is derived only from snapshot ``n - 1``
-and written to its own folder, so a replayed batch rewrites the same
-snapshot. KPIs are stored per date and batch; the latest row of a date is
-its current figure, and a date without new events keeps its last figure
-instead of going stale at midnight (the dashboard reads a missing date as 0).
+order-lines snapshots and then recomputes the KPIs of every order date it
+touched. Snapshots keep when the event behind each row arrived, so the first
+event wins even if a later micro-batch delivers it; rows of the initial tables
+are the earliest. Snapshot ``n`` is derived only from snapshot ``n - 1`` and
+written to its own folder, so a replayed batch rewrites the same snapshot.
+Readers take the latest snapshot whose three tables are all complete. KPIs are
+stored per date and batch; the latest row of a date is its current figure, and
+a date without new events keeps its last figure instead of going stale at
+midnight (the dashboard reads a missing date as 0).
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import cents_or_zero, exact_sum
-from tillroll.operators.events import valid_events, validate_events
-from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
-from tillroll.schemas import LINE_KEY, RECORD_KEY
+from tillroll.functions.money import cents_or_zero, exact_sum, null_if_any_null_sum
+from tillroll.operators.events import quarantined_records, valid_events, validate_events
+from tillroll.schemas import ARRIVAL_ORDER, CUSTOMER_COLUMNS, LINE_KEY, ORDER_COLUMNS, PRODUCT_COLUMNS, RECORD_KEY
 from tillroll.sources.messages import spread
 from tillroll.sources.tables import Operational
 from tillroll.streaming.ingest import unseen_records
 
-SNAPSHOTS = ("customers", "products", "order_lines")
+SNAPSHOTS = {"customers": CUSTOMER_COLUMNS, "products": PRODUCT_COLUMNS, "order_lines": ORDER_COLUMNS}
+_ARRIVED = "struct<timestamp:timestamp,partition:int,offset:bigint>"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,14 @@ class LivePaths:
     def records(self) -> str:
         return f"{self.root}/records"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def finished(self) -> str:
+        return f"{self.root}/finished"
+
     @property
     def kpis(self) -> str:
         return f"{self.root}/kpis"
@@ -49,39 +59,79 @@ class LivePaths:
         return f"{self.root}/checkpoint"
 
 
-def _previous(spark: SparkSession, paths: LivePaths, batch_id: int, initial: Operational) -> Operational:
-    if batch_id == 0:
-        return initial
-    return Operational(*(spark.read.parquet(paths.snapshot(t, batch_id - 1)) for t in SNAPSHOTS))
+def _previous(spark: SparkSession, paths: LivePaths, batch_id: int, initial: Operational) -> dict[str, DataFrame]:
+    if batch_id:
+        return {table: spark.read.parquet(paths.snapshot(table, batch_id - 1)) for table in SNAPSHOTS}
+    arrived = F.lit(None).cast(_ARRIVED).alias("arrived")
+    tables = {table: getattr(initial, table).select(*columns, arrived) for table, columns in SNAPSHOTS.items()}
+    return tables | {"order_lines": tables["order_lines"].withColumn("touched", F.lit(False))}
+
+
+def _first_row(columns: list[str]):
+    # Wrapped, so that the null of an initial row counts as the earliest arrival.
+    return F.min_by(F.struct(*columns, "arrived"), F.struct("arrived")).alias("first")
+
+
+def _merge_first_seen(before: DataFrame, events: DataFrame, columns: list[str]) -> DataFrame:
+    """Each id with the row that arrived first."""
+    key, *attributes = columns
+    rows = before.unionByName(events.select(*columns, "arrived"))
+    return rows.groupBy(key).agg(_first_row(attributes)).select(key, "first.*")
+
+
+def _merge_lines(before: DataFrame, events: DataFrame) -> DataFrame:
+    """Each order line with its first dates and ship mode and all its sales."""
+    attributes = [c for c in ORDER_COLUMNS if c not in (*LINE_KEY, "sales")]
+    new = events.groupBy(*LINE_KEY).agg(_first_row(attributes), null_if_any_null_sum("sales").cast("double").alias("sales"))
+    rows = before.unionByName(new.select(*LINE_KEY, "first.*", "sales", F.lit(True).alias("touched")))
+    merged = rows.groupBy(*LINE_KEY).agg(_first_row(attributes), null_if_any_null_sum("sales").alias("sales"), F.max("touched").alias("touched"))
+    return merged.select(*LINE_KEY, "first.*", "sales", "touched").select(*ORDER_COLUMNS, "arrived", "touched")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, paths: LivePaths, initial: Operational) -> None:
     """Merge one micro-batch into the snapshots and refresh the touched dates' KPIs."""
     spark = batch.sparkSession
+    validated = validate_events(spread(batch), keep_value=True).persist()
     # Records merged by earlier batches are left out, so none counts twice.
-    events = unseen_records(valid_events(validate_events(spread(batch))), paths.records, batch_id).persist()
+    events = unseen_records(valid_events(validated.drop("value")), paths.records, batch_id)
+    events = events.withColumn("arrived", F.struct(*ARRIVAL_ORDER)).persist()
     try:
         events.select(*RECORD_KEY).write.mode("overwrite").parquet(f"{paths.records}/batch_id={batch_id}")
+        bad = unseen_records(quarantined_records(validated), paths.quarantine, batch_id)
+        bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
         before = _previous(spark, paths, batch_id, initial)
         merged = {
-            "customers": merge_customers(before.customers, events),
-            "products": merge_products(before.products, events),
-            "order_lines": merge_order_lines(before.order_lines, events),
+            "customers": _merge_first_seen(before["customers"], events, CUSTOMER_COLUMNS),
+            "products": _merge_first_seen(before["products"], events, PRODUCT_COLUMNS),
+            "order_lines": _merge_lines(before["order_lines"], events),
         }
         for table, df in merged.items():
             df.write.mode("overwrite").parquet(paths.snapshot(table, batch_id))
         lines = spark.read.parquet(paths.snapshot("order_lines", batch_id))
-        touched = lines.join(events.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-        dates = touched.where(F.col("order_date").isNotNull()).select("order_date").distinct()
-        kpis = (
-            lines.join(dates, "order_date", "left_semi")
-            .groupBy("order_date")
-            .agg(cents_or_zero(exact_sum("sales")).alias("total_sales"), F.count(F.lit(1)).alias("total_orders"))
-            .withColumn("updated_at", F.current_timestamp())
-        )
-        kpis.write.mode("overwrite").parquet(f"{paths.kpis}/batch_id={batch_id}")
+        _refresh_kpis(before["order_lines"], lines, events).write.mode("overwrite").parquet(f"{paths.kpis}/batch_id={batch_id}")
+        done = spark.createDataFrame([(batch_id,)], "version int").coalesce(1)
+        done.write.mode("overwrite").parquet(f"{paths.finished}/batch_id={batch_id}")
     finally:
         events.unpersist()
+        validated.unpersist()
+
+
+def _refresh_kpis(before: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """The figures of all dates that the events' lines have or had."""
+    changed = events.select(*LINE_KEY).distinct()
+    # An earlier event that is delivered late can move a line to another date.
+    dated = before.where("touched").unionByName(lines).where(F.col("order_date").isNotNull())
+    dates = dated.join(changed, LINE_KEY, "left_semi").select("order_date").distinct()
+    figures = lines.join(dates, "order_date", "left_semi").groupBy("order_date").agg(
+        cents_or_zero(exact_sum("sales")).alias("total_sales"), F.count(F.lit(1)).alias("total_orders"), F.max("touched").alias("touched")
+    )
+    return dates.join(figures, "order_date", "left").withColumn("updated_at", F.current_timestamp())
+
+
+def current_tables(spark: SparkSession, paths: LivePaths) -> Operational:
+    """The operational tables as of the last batch that is complete in all three."""
+    version = spark.read.parquet(paths.finished).agg(F.max("version")).first()[0]
+    return Operational(*(spark.read.parquet(paths.snapshot(table, version)).select(*columns) for table, columns in SNAPSHOTS.items()))
 
 
 def live_kpis(messages: DataFrame, initial: Operational, paths: LivePaths, every: str = "5 minutes", trigger: dict | None = None) -> StreamingQuery:
@@ -95,7 +145,7 @@ def live_kpis(messages: DataFrame, initial: Operational, paths: LivePaths, every
 
 
 def current_kpis(spark: SparkSession, paths: LivePaths) -> DataFrame:
-    """The latest figures of every date the stream has refreshed."""
+    """The latest figures of every date that an event's order line has."""
     stored = spark.read.parquet(paths.kpis)
-    latest = F.max_by(F.struct("total_sales", "total_orders", "updated_at"), "batch_id").alias("k")
-    return stored.groupBy("order_date").agg(latest).select("order_date", "k.total_sales", "k.total_orders", "k.updated_at")
+    latest = F.max_by(F.struct("total_sales", "total_orders", "updated_at", "touched"), "batch_id").alias("k")
+    return stored.groupBy("order_date").agg(latest).where("k.touched").select("order_date", "k.total_sales", "k.total_orders", "k.updated_at")
