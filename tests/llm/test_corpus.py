@@ -129,6 +129,12 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert drop_near_duplicates(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_different_texts_without_own_keys_stay(spark):
+    rows = [(None, prose(50), "a"), (None, prose(51), "a"), (4, prose(52), "a"), (4, prose(53), "a"), (4, prose(53).upper(), "a"), (None, prose(50).upper(), "a")]
+    kept = drop_near_duplicates(docs_of(spark, rows), "doc_id", "text").collect()
+    assert sorted(((r["doc_id"], r["text"].lower()) for r in kept), key=repr) == sorted(((i, t) for i, t, _ in rows[:4]), key=repr)
+
+
 def test_plain_personal_data_matches_the_patterns():
     rng = random.Random(5)
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]"]

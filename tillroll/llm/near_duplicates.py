@@ -95,11 +95,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def group_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int = 85) -> DataFrame:
     """One row per document with its group of near-duplicates.
 
-    Returns ``id`` (the key), ``text_key`` (a hash of the text), ``n_shingles``
-    and ``group``, the smallest key among the documents reachable over links.
+    Returns ``id`` (the key), ``text_key`` (a hash of the text), ``n_shingles``,
+    ``group``, the smallest key among the documents reachable over links, and
+    ``root``, which tells groups apart even if keys are null or used twice.
     Texts are linked if their sets share at least ``min_percent`` of all their
     shingles. A null, empty or blank text has no shingles and is a group of
-    its own. Repeated rows are in one group; null keys count as the largest.
+    its own, with a null ``root``. Repeated rows are in one group; null keys
+    count as the largest.
     """
     id_type = docs.schema[key].dataType.simpleString()
     sketched = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).cast("binary").alias("_text")).mapInArrow(
@@ -113,10 +115,10 @@ def group_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int
     links = _links(docs, key, text, stored(nodes, "shingle-sets"), min_percent)
     roots = stored(connected_components(links), "groups")
     smallest = nodes.join(roots, "node").groupBy("root").agg(F.min(F.struct("first.none", "first.id")).alias("least"))
-    grouped = roots.join(smallest, "root").select("node", F.col("least.id").alias("linked"))
-    named = stored(nodes.join(grouped, "node", "left").select("node", F.coalesce("linked", "first.id").alias("group")), "group-names")
+    grouped = roots.join(smallest, "root").select("node", "root", F.col("least.id").alias("linked"))
+    named = stored(nodes.join(grouped, "node", "left").select("node", F.coalesce("linked", "first.id").alias("group"), F.coalesce("root", "node").alias("root")), "group-names")
     rows = sketched.drop("bands")
-    return rows.join(named, "node", "left").select("id", "text_key", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group")).alias("group"))
+    return rows.join(named, "node", "left").select("id", "text_key", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("group")).alias("group"), "root")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int = 85) -> DataFrame:
@@ -125,11 +127,12 @@ def drop_near_duplicates(docs: DataFrame, key: str, text: str, min_percent: int
     Texts without any word have no near-duplicates and stay; only exact
     repetitions of such a row go.
     """
-    grouped = group_near_duplicates(docs, key, text, min_percent).withColumn("blank", F.col("n_shingles") == 0)
-    rows = stored(grouped.groupBy("group", "blank", "id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "group-members")
-    firsts = rows.where("id <=> group and not blank").groupBy(F.col("group").alias("first_id")).agg(F.min("text_key").alias("first_text"))
-    stays = F.expr("blank or (id <=> group and text_key = first_text)")
-    judged = rows.join(firsts, F.expr("group <=> first_id"), "left").select("id", "text_key", "copies", stays.alias("stays"))
+    grouped = group_near_duplicates(docs, key, text, min_percent)
+    rows = stored(grouped.groupBy("root", "id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "group-members")
+    least = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text_key")).alias("first")
+    firsts = rows.where("root is not null").groupBy("root").agg(least)
+    stays = F.expr("root is null or (id <=> first.id and text_key = first.text_key)")
+    judged = rows.join(firsts, "root", "left").select("id", "text_key", "copies", stays.alias("stays"))
     # Most rows stay and are unique, so only the others are looked up.
     others = judged.where("copies > 1 or not stays").select(F.col("id").alias("_other_id"), F.col("text_key").alias("_other_text"), F.col("stays").alias("_stays"))
     others = small_side(stored(others, "other-rows"))
