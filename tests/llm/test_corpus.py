@@ -183,6 +183,24 @@ def test_fingerprints_follow_edits(spark):
     assert [tuple(r) for r in twins.collect()] == [(3, 1)]
 
 
+def changed_digits(mark, places):
+    return "".join("%x" % (int(d, 16) ^ 9) if i in places else d for i, d in enumerate(mark))
+
+
+def twins_of(spark, marks):
+    return dict(tuple(r) for r in earliest_twins(spark.createDataFrame(marks, "id long, fingerprint string"), "id", "fingerprint").collect())
+
+
+def test_twins_need_not_be_like_the_smallest_key_of_their_band(spark):
+    mark = "".join(random.Random(1).choices("0123456789abcdef", k=64))
+    # The first shares bands with both others but is unlike them.
+    marks = [(1, changed_digits(mark, range(32, 64))), (2, mark), (3, changed_digits(mark, range(28, 32)))]
+    assert twins_of(spark, marks) == {3: 2}
+    # Each is like the one before only, so all are one class.
+    chain = [(i, changed_digits(mark, range(10 * i))) for i in range(6)]
+    assert twins_of(spark, chain) == dict.fromkeys(range(1, 6), 0)
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 50
     pages = [(4, "http://a/ä b", long), (2, "http://b", long), (3, None, None), (5, "http://c\r\nX: y", "short"), (6, "http://d", "short"), (None, "http://e", long)]

@@ -14,20 +14,25 @@ all times of the walk.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import stored
+from tillroll.llm.components import connected_components
+from tillroll.llm.storage import small_side, stored
 
 DIGITS = 64
 _PERIOD = 1024  # the random holding times repeat after so many steps
 _CLASSES = 256
 _TOGETHER = 4 << 20  # characters of texts walked side by side
+_PAIRS_PER_MEMBER = 200  # once a band member has fewer left on average, all are looked at
 _rng = np.random.default_rng(11)
 # Steps for which a character of a class is held from a time on: 1, 2, ...
 # with chances 1/2, 1/4, ...
@@ -177,18 +182,69 @@ def fingerprint_with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def earliest_twins(prints: DataFrame, key: str, fingerprint: str, bands: int = 8, least: float = 0.8) -> DataFrame:
-    """``id`` and ``twin``: the smallest key of a text with a similar fingerprint, if smaller.
+    """``id`` and ``twin``: the smallest key in the class of a text, if smaller.
 
-    Fingerprints are cut into bands, a sample of the digits each. Each text is
-    compared with the smallest key that has an equal band, and the pair stays
-    if ``least`` of all digits agree. Null keys have and are no twins.
+    Fingerprints are linked if ``least`` of all digits agree; a class is all
+    that is reachable over links. Only fingerprints with an equal band, a
+    sample of the digits, are compared. Null keys have and are no twins.
     """
+    named = prints.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.xxhash64(fingerprint).alias("node"), F.col(fingerprint).alias("mark"))
+    marks = stored(named.groupBy("node").agg(F.first("mark").alias("mark"), F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")), "marks")
+    roots = stored(connected_components(_links(marks, bands, DIGITS - math.ceil(least * DIGITS))), "classes")
+    linked = marks.join(roots, "node").select("node", "root", "first")
+    alone = marks.where("texts > 1").join(roots, "node", "left_anti").select("node", F.col("first").alias("twin"))
+    twins = linked.join(linked.groupBy("root").agg(F.min("first").alias("twin")), "root").select("node", "twin").union(alone)
+    # Most texts have no twin, so the classes are few.
+    return named.join(small_side(stored(twins, "twins")), "node").where("twin < id").groupBy("id").agg(F.min("twin").alias("twin"))
+
+
+def _links(marks: DataFrame, bands: int, most: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` that link all fingerprints with an equal band and at most ``most`` different digits.
+
+    In each band a few fingerprints, the hubs, are compared with the others.
+    Then more hubs are picked, until few pairs of separate classes are left;
+    these are all compared.
+    """
+    names = [f"w{at}" for at in range(1, DIGITS, 16)]
+    words = [F.conv(F.substring("mark", int(w[1:]), 16), 16, -10).cast("long").alias(w) for w in names]
+    entries = marks.where(~F.startswith("mark", F.lit("."))).select("node", *words, F.explode(_band_keys("mark", bands)).alias("band"))
+    crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
+    members = stored(entries.join(small_side(stored(crowded, "crowded-bands")), "band"), "band-members")
+
+    links, hubs = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 1
+    while True:
+        roots = connected_components(links)
+        grouped = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-bands")
+        per_class = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).cast("double").alias("c"))
+        per_band = per_class.groupBy("band").agg(F.sum("c").alias("m"), F.sum(F.col("c") * F.col("c")).alias("cc"), F.max("c").alias("largest"))
+        members_left, pairs_left = per_band.where("m > largest").agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("cc")) / 2)).first()
+        if not pairs_left:
+            return links
+        last = pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left
+        others = grouped
+        if not last:
+            slot = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("slot")
+            others = grouped.groupBy("band", slot).agg(F.min(F.struct("node", "root", *names)).alias("hub")).select("band", "hub.*")
+        others = others.select("band", F.col("node").alias("hub"), F.col("root").alias("hub_root"), *[F.col(w).alias(f"hub_{w}") for w in names])
+        near = (F.col("root") != F.col("hub_root")) & (_different_digits(names) <= most)
+        if last:
+            near &= F.col("node") < F.col("hub")
+        found = grouped.join(others, "band").where(near).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        links = links.union(stored(found, "twin-links"))
+        if last:
+            return links
+        hubs *= 16
+
+
+def _band_keys(mark: str, bands: int) -> Column:
     width = DIGITS // bands
-    parts = F.array(*[F.xxhash64(F.lit(b), F.substring(fingerprint, b * width + 1, width)) for b in range(bands)])
-    entries = prints.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.explode(parts).alias("band"))
-    smallest = entries.groupBy("band").agg(F.min("id").alias("twin"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    pairs = entries.join(smallest, "band").where("twin < id").select("id", "twin").distinct()
-    marks = prints.select(F.col(key).alias("id"), F.col(fingerprint).alias("mark"))
-    both = pairs.join(marks, "id").join(marks.select(F.col("id").alias("twin"), F.col("mark").alias("twin_mark")), "twin")
-    equal = F.size(F.filter(F.sequence(F.lit(1), F.lit(DIGITS)), lambda i: F.substr("mark", i, F.lit(1)) == F.substr("twin_mark", i, F.lit(1))))
-    return both.where(equal >= least * DIGITS).groupBy("id").agg(F.min("twin").alias("twin"))
+    return F.array(*[F.xxhash64(F.lit(b), F.substring(mark, b * width + 1, width)) for b in range(bands)])
+
+
+def _different_digits(words: list[str]) -> Column:
+    """In how many hexadecimal digits the numbers ``words`` differ from those of the hub."""
+    bits = [F.col(w).bitwiseXOR(F.col(f"hub_{w}")) for w in words]
+    # Each digit's four bits are gathered in its lowest one.
+    halves = [b.bitwiseOR(F.shiftrightunsigned(b, 2)) for b in bits]
+    lowest = [h.bitwiseOR(F.shiftrightunsigned(h, 1)).bitwiseAND(F.lit(0x1111111111111111)) for h in halves]
+    return reduce(add, map(F.bit_count, lowest))
