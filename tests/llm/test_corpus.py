@@ -201,6 +201,16 @@ def test_twins_need_not_be_like_the_smallest_key_of_their_band(spark):
     assert twins_of(spark, chain) == dict.fromkeys(range(1, 6), 0)
 
 
+def test_no_twin_is_missed(spark):
+    rng = random.Random(2)
+    marks = ["".join(rng.choices("0123456789abcdef", k=64)) for _ in range(200)]
+    near = [changed_digits(m, rng.sample(range(64), 12)) for m in marks]
+    far = [changed_digits(m, rng.sample(range(64), 13)) for m in marks[:100]]
+    near[0] = changed_digits(marks[0], range(0, 60, 5))
+    assert twins_of(spark, list(enumerate(marks + near))) == {200 + i: i for i in range(200)}
+    assert twins_of(spark, list(enumerate(marks[:100] + far))) == {}
+
+
 def test_archive_round_trip(spark):
     long = "<p>é</p>" * 50
     pages = [(4, "http://a/ä b", long), (2, "http://b", long), (3, None, None), (5, "http://c\r\nX: y", "short"), (6, "http://d", "short"), (None, "http://e", long)]

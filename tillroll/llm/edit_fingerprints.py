@@ -181,16 +181,15 @@ def fingerprint_with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.where("edge is null").drop("part", "edge", "text").unionByName(lasts.mapInArrow(compare_edges, _RESULT.format(id=id_type)))
 
 
-def earliest_twins(prints: DataFrame, key: str, fingerprint: str, bands: int = 8, least: float = 0.8) -> DataFrame:
+def earliest_twins(prints: DataFrame, key: str, fingerprint: str, least: float = 0.8) -> DataFrame:
     """``id`` and ``twin``: the smallest key in the class of a text, if smaller.
 
     Fingerprints are linked if ``least`` of all digits agree; a class is all
-    that is reachable over links. Only fingerprints with an equal band, a
-    sample of the digits, are compared. Null keys have and are no twins.
+    that is reachable over links. Null keys have and are no twins.
     """
     named = prints.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.xxhash64(fingerprint).alias("node"), F.col(fingerprint).alias("mark"))
     marks = stored(named.groupBy("node").agg(F.first("mark").alias("mark"), F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")), "marks")
-    roots = stored(connected_components(_links(marks, bands, DIGITS - math.ceil(least * DIGITS))), "classes")
+    roots = stored(connected_components(_links(marks, DIGITS - math.ceil(least * DIGITS))), "classes")
     linked = marks.join(roots, "node").select("node", "root", "first")
     alone = marks.where("texts > 1").join(roots, "node", "left_anti").select("node", F.col("first").alias("twin"))
     twins = linked.join(linked.groupBy("root").agg(F.min("first").alias("twin")), "root").select("node", "twin").union(alone)
@@ -198,8 +197,8 @@ def earliest_twins(prints: DataFrame, key: str, fingerprint: str, bands: int = 8
     return named.join(small_side(stored(twins, "twins")), "node").where("twin < id").groupBy("id").agg(F.min("twin").alias("twin"))
 
 
-def _links(marks: DataFrame, bands: int, most: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` that link all fingerprints with an equal band and at most ``most`` different digits.
+def _links(marks: DataFrame, most: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` that link all fingerprints with at most ``most`` different digits.
 
     In each band a few fingerprints, the hubs, are compared with the others.
     Then more hubs are picked, until few pairs of separate classes are left;
@@ -207,7 +206,7 @@ def _links(marks: DataFrame, bands: int, most: int) -> DataFrame:
     """
     names = [f"w{at}" for at in range(1, DIGITS, 16)]
     words = [F.conv(F.substring("mark", int(w[1:]), 16), 16, -10).cast("long").alias(w) for w in names]
-    entries = marks.where(~F.startswith("mark", F.lit("."))).select("node", *words, F.explode(_band_keys("mark", bands)).alias("band"))
+    entries = marks.where(~F.startswith("mark", F.lit("."))).select("node", *words, F.explode(_band_keys("mark", most)).alias("band"))
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
     members = stored(entries.join(small_side(stored(crowded, "crowded-bands")), "band"), "band-members")
 
@@ -236,9 +235,18 @@ def _links(marks: DataFrame, bands: int, most: int) -> DataFrame:
         hubs *= 16
 
 
-def _band_keys(mark: str, bands: int) -> Column:
-    width = DIGITS // bands
-    return F.array(*[F.xxhash64(F.lit(b), F.substring(mark, b * width + 1, width)) for b in range(bands)])
+def _band_keys(mark: str, most: int) -> Column:
+    """Hashes of parts of a fingerprint, one of which is equal in any two with at most ``most`` different digits.
+
+    The digits are cut into ``most + 4`` pieces, so at least four are equal.
+    With the pieces in three sets, two of the four are in the same one: all
+    pairs within a set are the parts.
+    """
+    pieces = min(most + 4, DIGITS)
+    edges = [DIGITS * i // pieces for i in range(pieces + 1)]
+    piece = [F.substring(mark, start + 1, end - start) for start, end in zip(edges, edges[1:])]
+    pairs = [(i, j) for i in range(pieces) for j in range(i + 3, pieces, 3)]
+    return F.array(*[F.xxhash64(F.lit(n), piece[i], piece[j]) for n, (i, j) in enumerate(pairs)])
 
 
 def _different_digits(words: list[str]) -> Column:
