@@ -233,6 +233,12 @@ def test_recurring_templates_are_dropped(spark):
     assert len(got) == len(rows) + len(odd_rows())
 
 
+def test_lines_that_merely_start_alike_stay(spark):
+    # Invented lines.
+    rows = [(i, f"{prose(i, 9)}\nwe went to {prose(70 + i, n)}", "a") for n in (1, 2) for i in range(10 * n, 10 * n + 6)]
+    assert {r["dropped_lines"] for r in drop_template_lines(docs_of(spark, rows), "doc_id", "text").collect()} == {0}
+
+
 def test_every_speaker_gets_a_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 3, None, None), (None, 1, "ann", "lost")]

@@ -37,7 +37,8 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
 
     A template recurs if at least ``least_documents`` different texts have it;
     copies of one text count once. In a leaf that is one template, at least
-    ``least_constant`` of the places are equal in all lines. Shorter lines
+    ``least_constant`` of the places after the leading tokens are equal in all
+    lines. Shorter lines
     than ``least_tokens`` always stay. Null and empty texts stay as they are,
     repeated rows are treated alike, and a column ``dropped_lines`` of
     ``docs`` is replaced.
@@ -49,7 +50,7 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     # Only leaves with different lines can have fields of their own.
     mixed = places.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("leaf")
     tokens = lines.join(small_side(stored(mixed, "mixed-leaves")), "leaf")
-    tokens = tokens.select("leaf", F.posexplode(F.transform("tokens", lambda t: F.xxhash64(t))).alias("place", "token"))
+    tokens = tokens.select("leaf", F.posexplode(F.transform(F.slice("tokens", LEADING_TOKENS + 1, F.size("tokens")), lambda t: F.xxhash64(t))).alias("place", "token"))
     constant = tokens.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("constant"))
     general = constant.groupBy("leaf").agg(F.avg("constant").alias("share")).where(F.col("share") >= least_constant).select("leaf", F.lit(True).alias("general"))
 
