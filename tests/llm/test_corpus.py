@@ -12,6 +12,7 @@ from tillroll.llm import personal_data as pii
 from tillroll.llm.contamination import find_benchmark_text, with_hit_counts, without_hits
 from tillroll.llm.conversations import speaker_views
 from tillroll.llm.edit_fingerprints import earliest_twins, edited, fingerprint_with_next, fingerprints, likeness
+from tillroll.llm.jobs import documents_without_boilerplate
 from tillroll.llm.line_templates import drop_template_lines
 from tillroll.llm.mixing import mix_sources, repetition_rates
 from tillroll.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -239,6 +240,12 @@ def test_lines_that_merely_start_alike_stay(spark):
     assert {r["dropped_lines"] for r in drop_template_lines(docs_of(spark, rows), "doc_id", "text").collect()} == {0}
 
 
+def test_documents_lose_recurring_short_lines(spark, tmp_path):
+    docs_of(spark, [(i, f"{prose(i, 9)}\n\nRead on\nMore", "a") for i in range(6)]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = documents_without_boilerplate(spark, str(tmp_path)).collect()
+    assert sorted(r["text"] for r in got) == sorted(f"{prose(i, 9)}\n" for i in range(6))
+
+
 def test_every_speaker_gets_a_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 3, None, None), (None, 1, "ann", "lost")]

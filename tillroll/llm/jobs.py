@@ -120,7 +120,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
-    return drop_template_lines(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return drop_template_lines(_table(spark, tables_dir, "documents"), "doc_id", "text", least_tokens=1)
 
 
 def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
