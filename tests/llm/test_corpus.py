@@ -246,6 +246,13 @@ def test_documents_lose_recurring_short_lines(spark, tmp_path):
     assert sorted(r["text"] for r in got) == sorted(f"{prose(i, 9)}\n" for i in range(6))
 
 
+def test_long_passages_stay_in_one_text(spark):
+    passage = prose(60, 51)
+    rows = [(i, f"{prose(i, 9)}\n{passage}\n{prose(61, 50)}", "a") for i in (3, 2, 4)]
+    got = {r["doc_id"]: r["dropped_lines"] for r in drop_template_lines(docs_of(spark, rows), "doc_id", "text").collect()}
+    assert got == {2: 0, 3: 1, 4: 1}
+
+
 def test_every_speaker_gets_a_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 3, None, None), (None, 1, "ann", "lost")]

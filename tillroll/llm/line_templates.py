@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import small_side, stored
 
 LEADING_TOKENS = 3
+LONG_LINE = 50  # longer lines are passages, which two texts hardly share by chance
 
 
 def _tokens(line: Column) -> Column:
@@ -39,13 +40,15 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     copies of one text count once. In a leaf that is one template, at least
     ``least_constant`` of the places after the leading tokens are equal in all
     lines. Shorter lines
-    than ``least_tokens`` always stay. Null and empty texts stay as they are,
+    than ``least_tokens`` always stay. Lines of over ``LONG_LINE`` tokens recur
+    from two texts on if they are equal, and stay in the text of the smallest
+    key, so that near copies are not all emptied. Null and empty texts stay as they are,
     repeated rows are treated alike, and a column ``dropped_lines`` of
     ``docs`` is replaced.
     """
     docs = docs.drop("dropped_lines")
     lines = _lines(docs, key, text, least_tokens)
-    places = stored(lines.select("id", "text_key", "line", "leaf", F.xxhash64("tokens").alias("own")), "line-places")
+    places = stored(lines.select("id", "text_key", "line", "leaf", F.xxhash64("tokens").alias("own"), (F.size("tokens") > LONG_LINE).alias("long")), "line-places")
 
     # Only leaves with different lines can have fields of their own.
     mixed = places.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("leaf")
@@ -54,11 +57,18 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     constant = tokens.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("constant"))
     general = constant.groupBy("leaf").agg(F.avg("constant").alias("share")).where(F.col("share") >= least_constant).select("leaf", F.lit(True).alias("general"))
 
+    general = stored(general, "general-leaves")
+    texts = places.join(small_side(general), "leaf").select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("texts"))
+    general = texts.where(F.col("texts") >= least_documents).select("leaf", F.lit(True).alias("general"))
+
     template = F.when(F.col("general"), F.col("leaf")).otherwise(F.col("own"))
-    placed = places.join(small_side(stored(general, "templates")), "leaf", "left").select("id", "text_key", "line", template.alias("template"))
-    recurring = placed.select("template", "text_key").distinct().groupBy("template").agg(F.count(F.lit(1)).alias("texts"))
-    recurring = small_side(stored(recurring.where(F.col("texts") >= least_documents).select("template"), "recurring-templates"))
-    dropped = placed.join(recurring, "template").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_dropped"))
+    placed = places.join(small_side(stored(general, "templates")), "leaf", "left").select("id", "text_key", "line", "long", template.alias("template"))
+    once = placed.groupBy("template", "text_key", "long").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id")).alias("least"))
+    recurring = once.groupBy("template", "long").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("least", "text_key")).alias("first"))
+    recurring = recurring.where((F.col("texts") >= least_documents) | F.col("long") & (F.col("texts") > 1))
+    recurring = recurring.select("template", F.when(F.col("long"), F.col("first.text_key")).alias("kept_in"))
+    dropped = placed.join(small_side(stored(recurring, "recurring-templates")), "template").where("not text_key <=> kept_in")
+    dropped = dropped.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_dropped"))
 
     same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     joined = docs.withColumn("_text_key", F.xxhash64(text)).join(dropped, same, "left")
