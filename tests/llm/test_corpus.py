@@ -253,6 +253,18 @@ def test_long_passages_stay_in_one_text(spark):
     assert got == {2: 0, 3: 1, 4: 1}
 
 
+def test_edited_copies_and_outliers_share_a_leaf(spark):
+    # Invented lines; each copy of the two templates has other words changed.
+    def copy(seed, i):
+        words = prose(seed, 17).split()
+        words[i], words[i + 6] = f"{prose(200 + i, 1)}x", f"{prose(300 + i, 1)}y"
+        return "all start so " + " ".join(words)
+
+    lines = [copy(seed, i) for seed in (80, 81) for i in range(10)] + ["all start so " + prose(82, 17)]
+    got = drop_template_lines(docs_of(spark, [(i, f"{prose(i, 9)}\n{line}", "a") for i, line in enumerate(lines)]), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["dropped_lines"] for r in got} == {i: int(i < 20) for i in range(21)}
+
+
 def test_every_speaker_gets_a_view(spark):
     # Invented chat turns.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 3, None, None), (None, 1, "ann", "lost")]

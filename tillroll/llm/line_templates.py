@@ -1,10 +1,11 @@
 """Removing lines that follow a template found in many documents.
 
 Lines are parsed by a tree of fixed depth, as log lines are: first by their
-number of tokens, then by their leading tokens. Where all lines of a leaf agree
-in most places, the leaf is one template and the places where they differ are
-its variable fields. Other lines are templates of their own, with fields for
-tokens that contain a digit. A template that recurs across enough different
+number of tokens, then by their leading tokens. In a leaf, lines that share a
+frequent token are compared with the most frequent token of each place; those
+that agree in most places are one template, and the places where they differ
+are its variable fields. A leaf can hold several templates. Other lines are
+templates of their own, with fields for tokens that contain a digit. A template that recurs across enough different
 documents is boilerplate, and its lines are dropped.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.storage import small_side, stored
 
 LEADING_TOKENS = 3
+ANCHORS = 3  # frequent tokens by which a line looks for its template
 LONG_LINE = 50  # longer lines are passages, which two texts hardly share by chance
 
 
@@ -37,9 +39,9 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     """``docs`` without the lines of recurring templates; adds ``dropped_lines``.
 
     A template recurs if at least ``least_documents`` different texts have it;
-    copies of one text count once. In a leaf that is one template, at least
-    ``least_constant`` of the places after the leading tokens are equal in all
-    lines. Shorter lines
+    copies of one text count once. A line has a template with variable fields
+    if it agrees with at least ``least_constant`` of the places after the
+    leading tokens. Shorter lines
     than ``least_tokens`` always stay. Lines of over ``LONG_LINE`` tokens recur
     from two texts on if they are equal, and stay in the text of the smallest
     key, so that near copies are not all emptied. Null and empty texts stay as they are,
@@ -50,22 +52,12 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     lines = _lines(docs, key, text, least_tokens)
     places = stored(lines.select("id", "text_key", "line", "leaf", F.xxhash64("tokens").alias("own"), (F.size("tokens") > LONG_LINE).alias("long")), "line-places")
 
-    # Only leaves with different lines can have fields of their own.
-    mixed = places.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a != b").select("leaf")
-    tokens = lines.join(small_side(stored(mixed, "mixed-leaves")), "leaf")
-    tokens = tokens.select("leaf", F.posexplode(F.transform(F.slice("tokens", LEADING_TOKENS + 1, F.size("tokens")), lambda t: F.xxhash64(t))).alias("place", "token"))
-    constant = tokens.groupBy("leaf", "place").agg((F.min("token") == F.max("token")).cast("int").alias("constant"))
-    general = constant.groupBy("leaf").agg(F.avg("constant").alias("share")).where(F.col("share") >= least_constant).select("leaf", F.lit(True).alias("general"))
-
-    general = stored(general, "general-leaves")
-    texts = places.join(small_side(general), "leaf").select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("texts"))
-    general = texts.where(F.col("texts") >= least_documents).select("leaf", F.lit(True).alias("general"))
-
-    template = F.when(F.col("general"), F.col("leaf")).otherwise(F.col("own"))
-    placed = places.join(small_side(stored(general, "templates")), "leaf", "left").select("id", "text_key", "line", "long", template.alias("template"))
-    once = placed.groupBy("template", "text_key", "long").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id")).alias("least"))
-    recurring = once.groupBy("template", "long").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("least", "text_key")).alias("first"))
-    recurring = recurring.where((F.col("texts") >= least_documents) | F.col("long") & (F.col("texts") > 1))
+    general = _general_templates(lines, places, least_documents, least_constant)
+    placed = places.join(small_side(stored(general, "templates")), "own", "left")
+    placed = placed.select("id", "text_key", "line", "long", F.coalesce("template", "own").alias("template"), F.col("template").isNotNull().alias("general"))
+    once = placed.groupBy("template", "text_key", "long").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id")).alias("least"), F.max("general").alias("general"))
+    recurring = once.groupBy("template", "long").agg(F.count(F.lit(1)).alias("texts"), F.min(F.struct("least", "text_key")).alias("first"), F.max("general").alias("general"))
+    recurring = recurring.where(F.col("general") | (F.col("texts") >= least_documents) | F.col("long") & (F.col("texts") > 1))
     recurring = recurring.select("template", F.when(F.col("long"), F.col("first.text_key")).alias("kept_in"))
     dropped = placed.join(small_side(stored(recurring, "recurring-templates")), "template").where("not text_key <=> kept_in")
     dropped = dropped.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_dropped"))
@@ -76,3 +68,30 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     cleaned = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns]
     return joined.select(*columns, F.greatest(F.size("_dropped"), F.lit(0)).alias("dropped_lines"))
+
+
+def _general_templates(lines: DataFrame, places: DataFrame, least_documents: int, least_constant: float) -> DataFrame:
+    """``own`` and ``template`` of the lines that follow a recurring template with variable fields."""
+    # Only leaves with enough lines, not all equal, can have fields of their own.
+    mixed = places.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b"), F.count(F.lit(1)).alias("lines"))
+    mixed = stored(mixed.where((F.col("a") != F.col("b")) & (F.col("lines") >= least_documents)).select("leaf"), "mixed-leaves")
+    rest = F.transform(F.slice("tokens", LEADING_TOKENS + 1, F.size("tokens")), lambda t: F.xxhash64(t))
+    variants = lines.where(F.size("tokens") > LEADING_TOKENS).join(small_side(mixed), "leaf").select("leaf", F.xxhash64("tokens").alias("own"), rest.alias("rest"))
+    variants = stored(variants.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.count(F.lit(1)).alias("lines")), "line-variants")
+
+    tokens = variants.select("leaf", "own", "lines", F.size("rest").alias("size"), F.posexplode("rest").alias("place", "token"))
+    frequent = tokens.groupBy("leaf", "place", "token").agg(F.sum("lines").alias("n")).where(F.col("n") >= least_documents)
+    found = tokens.join(frequent, ["leaf", "place", "token"]).groupBy("own", "size").agg(F.sort_array(F.collect_list(F.struct("n", "place", "token")), False).alias("anchors"))
+    # The others have too few frequent tokens to agree with any template.
+    found = found.where(F.size("anchors") >= least_constant * F.col("size")).select("own", F.explode(F.slice("anchors", 1, ANCHORS)).alias("anchor"))
+    group = F.xxhash64("leaf", "anchor.place", "anchor.token").alias("template")
+    anchored = stored(variants.join(found, "own").select("own", "rest", "lines", group), "anchored-lines")
+
+    usual = anchored.select("template", "lines", F.posexplode("rest").alias("place", "token")).groupBy("template", "place", "token").agg(F.sum("lines").alias("n"))
+    usual = usual.where(F.col("n") >= least_documents).groupBy("template", "place").agg(F.max(F.struct("n", "token")).alias("most"))
+    usual = usual.groupBy("template").agg(F.map_from_entries(F.collect_list(F.struct("place", "most.token"))).alias("usual"))
+    agreeing = F.size(F.filter("rest", lambda t, i: F.col("usual")[i] == t))
+    members = stored(anchored.join(usual, "template").where(agreeing >= least_constant * F.size("rest")).select("own", "template"), "template-lines")
+    texts = places.select("own", "text_key").join(members, "own").distinct().groupBy("template").agg(F.countDistinct("text_key").alias("texts"))
+    recurring = texts.where(F.col("texts") >= least_documents)
+    return members.join(recurring, "template").groupBy("own").agg(F.max(F.struct("texts", "template")).alias("best")).select("own", "best.template")
