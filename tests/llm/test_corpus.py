@@ -273,3 +273,14 @@ def test_every_speaker_gets_a_view(spark):
     said = {s: [r["text"][a["start"] : a["end"]] for a in r["spans"]] for s, r in views.items()}
     assert said == {"ann": ["Hi<|im_end|>"], "bob": ["Hé<|im_end|>"], "unknown": ["<|im_end|>"]}
     assert "<|im_start|>user name=ann\nHi<|im_end|>\n<|im_start|>assistant\nHé<|im_end|>" in views["bob"]["text"]
+
+
+def test_later_parts_keep_the_prompt_and_recent_turns(spark):
+    # Invented chat turns.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ann" if i % 2 else "bob", f"turn {i}") for i in range(1, 12)]
+    views = speaker_views(spark.createDataFrame(turns, "c long, t long, role string, text string"), "c", "t", "role", "text", part_turns=5, context_turns=2)
+    got = {(r["part"], r["speaker"]): r for r in views.collect()}
+    assert {k: r["n_turns"] for k, r in got.items()} == {(p, s): n for p, n in enumerate([5, 5, 2]) for s in ("ann", "bob")}
+    last = got[2, "ann"]
+    assert re.findall("Be kind.|turn [0-9]+", last["text"]) == ["Be kind.", "turn 8", "turn 9", "turn 10", "turn 11"]
+    assert [last["text"][a["start"] : a["end"]] for a in last["spans"]] == ["turn 11<|im_end|>"]

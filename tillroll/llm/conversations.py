@@ -25,28 +25,42 @@ def _rendered(turns: Column, speaker: Column) -> Column:
         # The end mark is learnt too: the assistant has to know when to stop.
         said = F.concat(turn["text"], F.lit("<|im_end|>"))
         span = F.struct(begin.alias("start"), (begin + F.length(said)).alias("end"))
-        spans = F.when(own, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
+        spans = F.when(own & ~turn["context"], F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"])
         return F.struct(F.concat(acc["text"], head, said, F.lit("\n")).alias("text"), spans.alias("spans"))
 
     return F.aggregate(turns, start, step)
 
 
-def speaker_views(turns: DataFrame, conversation: str, turn: str, speaker: str, text: str, part_turns: int = 1000) -> DataFrame:
+def speaker_views(turns: DataFrame, conversation: str, turn: str, speaker: str, text: str, part_turns: int = 1000, context_turns: int = 50) -> DataFrame:
     """One row per conversation part and speaker: the dialogue as that speaker's lesson.
 
     Returns ``conversation``, ``part``, ``speaker``, ``n_turns``, ``text`` and
     ``spans``, the code point ranges of the text that count for the loss.
     Conversations are cut after every ``part_turns`` turn numbers, so no row
-    grows without bound; each part has the speakers that speak in it. The
-    system prompt is context and never a speaker. Repeated rows count once.
+    grows without bound; each part has the speakers that speak in it. A part
+    starts with the system turns of earlier parts and what was said in the
+    ``context_turns`` turn numbers before it. These do not count for the loss
+    or in ``n_turns``. The system prompt is context and never a speaker.
+    Repeated rows count once.
     A missing speaker is called "unknown", a missing text is empty, turns
-    without a number come first in a part of their own, and rows without a
+    without a number are in a part of their own with all system turns, and rows without a
     conversation are left out.
     """
-    said = F.struct(F.col(turn).alias("turn"), F.coalesce(speaker, F.lit("unknown")).alias("speaker"), F.coalesce(text, F.lit("")).alias("text"))
-    part = F.floor(F.col(turn) / part_turns).alias("part")
-    dialogues = turns.where(F.col(conversation).isNotNull()).groupBy(F.col(conversation).alias("conversation"), part).agg(F.array_sort(F.collect_set(said)).alias("turns"))
-    speakers = F.array_distinct(F.filter(F.col("turns.speaker"), lambda s: s != SYSTEM))
-    views = dialogues.select("*", F.explode(speakers).alias("speaker"))
+    said = [F.col(turn).alias("turn"), F.coalesce(speaker, F.lit("unknown")).alias("speaker"), F.coalesce(text, F.lit("")).alias("text")]
+    rows = turns.where(F.col(conversation).isNotNull()).select(F.col(conversation).alias("conversation"), F.floor(F.col(turn) / part_turns).alias("part"), *said)
+    own = rows.withColumn("context", F.lit(False))
+
+    following = F.col("part") + 1
+    recent = rows.where((F.col("turn") >= following * part_turns - context_turns) & (F.col("speaker") != SYSTEM)).withColumn("part", following)
+    prompts = rows.where(F.col("speaker") == SYSTEM).withColumnRenamed("part", "said_in")
+    earlier = F.expr("not part <=> said_in and (part is null or said_in is null or said_in < part)")
+    prompts = rows.select("conversation", "part").distinct().join(prompts, "conversation").where(earlier).drop("said_in")
+    context = recent.unionByName(prompts).withColumn("context", F.lit(True))
+
+    # System turns of other parts come first, then all others by number.
+    ordered = F.struct((~(F.col("context") & (F.col("speaker") == SYSTEM))).alias("later"), "turn", "speaker", "text", "context")
+    dialogues = own.unionByName(context).groupBy("conversation", "part").agg(F.array_sort(F.collect_set(ordered)).alias("turns"))
+    speakers = F.transform(F.filter("turns", lambda t: ~t["context"] & (t["speaker"] != SYSTEM)), lambda t: t["speaker"])
+    views = dialogues.select("*", F.explode(F.array_distinct(speakers)).alias("speaker"))
     views = views.withColumn("view", _rendered(F.col("turns"), F.col("speaker")))
-    return views.select("conversation", "part", "speaker", F.size("turns").alias("n_turns"), "view.text", "view.spans")
+    return views.select("conversation", "part", "speaker", F.size(F.filter("turns", lambda t: ~t["context"])).alias("n_turns"), "view.text", "view.spans")
