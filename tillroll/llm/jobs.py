@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.collocations import collocations
 from tillroll.llm.contamination import find_benchmark_text, with_hit_counts
 from tillroll.llm.conversations import speaker_views
 from tillroll.llm.edit_fingerprints import earliest_twins, fingerprint_with_next
 from tillroll.llm.line_templates import drop_template_lines
 from tillroll.llm.mixing import mix_sources, repetition_rates
 from tillroll.llm.near_duplicates import group_near_duplicates
+from tillroll.llm.page_text import extract_main_text
 from tillroll.llm.personal_data import KINDS, personal_data
 from tillroll.llm.quality import QualityModel, labelled_sample, quality_score, train
 from tillroll.llm.sharding import shard_rows
@@ -126,3 +128,14 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 def conversation_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered once for each of its speakers, with loss masks."""
     return speaker_views(_table(spark, tables_dir, "conversations"), "conv_id", "turn", "role", "text")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"), "url", "html")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words that bind their words most, in each language."""
+    return collocations(_table(spark, tables_dir, "documents"), "text", "lang")
