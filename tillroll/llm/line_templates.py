@@ -27,12 +27,30 @@ def _tokens(line: Column) -> Column:
     return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), F.lit("<*>")).otherwise(t))
 
 
-def _lines(docs: DataFrame, key: str, text: str, least_tokens: int) -> DataFrame:
-    """One row per line with at least ``least_tokens`` tokens: its place, leaf and tokens."""
-    lines = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
-    lines = lines.select("id", "text_key", "line", _tokens(F.col("content")).alias("tokens")).where(F.size("tokens") >= least_tokens)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
-    return lines.withColumn("leaf", leaf)
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per line with a token: its place, leaf, a hash of all tokens and one of each after the leading ones."""
+    # The outer explode keeps the optimizer from splitting each text a second
+    # time in a filter, and only hashes of the text go on with its lines.
+    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("lines"))
+    lines = texts.select("id", "text_key", F.posexplode_outer("lines").alias("line", "content")).where(F.col("content").rlike(r"\S"))
+    lines = lines.select("id", "text_key", "line", _tokens(F.col("content")).alias("tokens"))
+    return lines.select(
+        "id",
+        "text_key",
+        "line",
+        F.size("tokens").alias("size"),
+        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
+        F.xxhash64("tokens").alias("own"),
+        F.transform(F.slice("tokens", LEADING_TOKENS + 1, F.size("tokens")), lambda t: F.hash(t)).alias("rest"),
+    )
+
+
+def _marks(places: Column) -> Column:
+    """An array that is true at the given places."""
+    ordered = F.array_sort(places)
+    gaps = F.arrays_zip(ordered.alias("at"), F.concat(F.array(F.lit(-1)), ordered).alias("last"))
+    runs = F.transform(F.filter(gaps, lambda g: g["at"].isNotNull()), lambda g: F.concat(F.array_repeat(F.lit(False), g["at"] - g["last"] - 1), F.array(F.lit(True))))
+    return F.flatten(runs)
 
 
 def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: int = 5, least_tokens: int = 3, least_constant: float = 0.6) -> DataFrame:
@@ -49,10 +67,9 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     ``docs`` is replaced.
     """
     docs = docs.drop("dropped_lines")
-    lines = _lines(docs, key, text, least_tokens)
-    places = stored(lines.select("id", "text_key", "line", "leaf", F.xxhash64("tokens").alias("own"), (F.size("tokens") > LONG_LINE).alias("long")), "line-places")
+    places = stored(_lines(docs, key, text), "line-places").where(F.col("size") >= least_tokens).withColumn("long", F.col("size") > LONG_LINE)
 
-    general = _general_templates(lines, places, least_documents, least_constant)
+    general = _general_templates(places, least_documents, least_constant)
     placed = places.join(small_side(stored(general, "templates")), "own", "left")
     placed = placed.select("id", "text_key", "line", "long", F.coalesce("template", "own").alias("template"), F.col("template").isNotNull().alias("general"))
     once = placed.groupBy("template", "text_key", "long").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id")).alias("least"), F.max("general").alias("general"))
@@ -61,22 +78,22 @@ def drop_template_lines(docs: DataFrame, key: str, text: str, least_documents: i
     recurring = recurring.select("template", F.when(F.col("long"), F.col("first.text_key")).alias("kept_in"))
     dropped = placed.join(small_side(stored(recurring, "recurring-templates")), "template").where("not text_key <=> kept_in")
     dropped = dropped.groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_dropped"))
+    dropped = dropped.select("_id", "_key", F.size("_dropped").alias("_count"), _marks(F.col("_dropped")).alias("_dropped"))
 
     same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
     joined = docs.withColumn("_text_key", F.xxhash64(text)).join(dropped, same, "left")
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_dropped", i))
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.coalesce(F.get("_dropped", i), F.lit(False)))
     cleaned = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.greatest(F.size("_dropped"), F.lit(0)).alias("dropped_lines"))
+    return joined.select(*columns, F.coalesce("_count", F.lit(0)).alias("dropped_lines"))
 
 
-def _general_templates(lines: DataFrame, places: DataFrame, least_documents: int, least_constant: float) -> DataFrame:
+def _general_templates(places: DataFrame, least_documents: int, least_constant: float) -> DataFrame:
     """``own`` and ``template`` of the lines that follow a recurring template with variable fields."""
     # Only leaves with enough lines, not all equal, can have fields of their own.
     mixed = places.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b"), F.count(F.lit(1)).alias("lines"))
     mixed = stored(mixed.where((F.col("a") != F.col("b")) & (F.col("lines") >= least_documents)).select("leaf"), "mixed-leaves")
-    rest = F.transform(F.slice("tokens", LEADING_TOKENS + 1, F.size("tokens")), lambda t: F.xxhash64(t))
-    variants = lines.where(F.size("tokens") > LEADING_TOKENS).join(small_side(mixed), "leaf").select("leaf", F.xxhash64("tokens").alias("own"), rest.alias("rest"))
+    variants = places.where(F.col("size") > LEADING_TOKENS).join(small_side(mixed), "leaf").select("leaf", "own", "rest")
     variants = stored(variants.groupBy("leaf", "own").agg(F.first("rest").alias("rest"), F.count(F.lit(1)).alias("lines")), "line-variants")
 
     tokens = variants.select("leaf", "own", "lines", F.size("rest").alias("size"), F.posexplode("rest").alias("place", "token"))
