@@ -32,23 +32,33 @@ _HITS = "array<struct<start:int,end:int>>"
 
 
 class Windows:
-    """The windows of a set of benchmark items, ready for scanning."""
+    """The windows of a set of benchmark items, ready for scanning.
+
+    The words of all items lie in one array as numbers. A window is a hash and
+    a place in that array, so it takes 12 bytes.
+    """
 
     def __init__(self, items: list[tuple[object, bytes]], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.items = []
-        found = defaultdict(lambda: defaultdict(list))
+        self.ids, parts, starts, at = [], [], [], 0
+        found = defaultdict(list)
         for item_id, text in items:
             words = text.translate(_WORDS).split()
             if not words:
                 continue
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint64)
-            length = min(window, len(ids))
-            for at, value in enumerate(self._hashes(ids, length).tolist()):
-                found[length][value].append((len(self.items), at))
-            self.items.append((item_id, ids))
-        # By window length: sorted hashes, and where each hash stands in the items.
-        self.by_length = {n: (np.array(sorted(places), np.uint64), dict(places)) for n, places in found.items()}
+            numbers = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.uint32)
+            length = min(window, len(numbers))
+            found[length].append((self._hashes(numbers.astype(np.uint64), length), np.arange(at, at + len(numbers) - length + 1, dtype=np.uint32)))
+            self.ids.append(item_id)
+            parts.append(numbers)
+            starts.append(at)
+            at += len(numbers)
+        self.words, self.starts = np.concatenate([np.zeros(0, np.uint32), *parts]), np.array(starts, np.int64)
+        self.by_length = {}
+        for length in list(found):
+            hashes, places = map(np.concatenate, zip(*found.pop(length)))
+            order = np.argsort(hashes, kind="stable")
+            self.by_length[length] = hashes[order], places[order]
 
     @staticmethod
     def _hashes(ids: np.ndarray, length: int) -> np.ndarray:
@@ -73,13 +83,14 @@ class Windows:
             if not len(starts):
                 continue
             values = self._hashes(ids, length)[starts]
-            nearest = np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)
-            for start, value in zip(starts[hashes[nearest] == values].tolist(), values[hashes[nearest] == values].tolist()):
-                for item, at in places[value]:
-                    item_id, item_words = self.items[item]
-                    if np.array_equal(item_words[at : at + length], ids[start : start + length]):
+            first, end = np.searchsorted(hashes, values), np.searchsorted(hashes, values, side="right")
+            met = end > first
+            for start, a, b in zip(starts[met].tolist(), first[met].tolist(), end[met].tolist()):
+                for place in places[a:b].tolist():
+                    if np.array_equal(self.words[place : place + length], ids[start : start + length]):
                         edges[start] += 1
                         edges[start + length] -= 1
+                        item_id = self.ids[np.searchsorted(self.starts, place, side="right") - 1]
                         if item_id is not None:
                             occurring.add(item_id)
         return len(ids), np.cumsum(edges[:-1]) > 0, occurring

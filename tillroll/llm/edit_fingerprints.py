@@ -13,16 +13,13 @@ all times of the walk.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -72,23 +69,33 @@ def _walk(texts: list[str], group: list[int], found: list[str]) -> None:
     """Put the fingerprints of the texts in ``group``, longest first, into ``found``."""
     if not group:
         return
-    flat = np.frombuffer("".join(texts[i] for i in group).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.array([len(texts[i]) for i in group], np.int64)
-    starts = np.cumsum(sizes) - sizes
+    now, held = np.zeros(len(group), np.int64), np.zeros((len(group), DIGITS), np.uint32)
+    # Only a text that is alone in its group is longer than one part.
+    for at in range(0, len(texts[group[0]]), _TOGETHER):
+        _walk_parts([texts[i][at : at + _TOGETHER] for i in group], now, held)
+    digits = (held * np.uint32(0x85EBCA6B) ^ (held >> np.uint32(3))) * _DIGIT_SEEDS >> np.uint32(28)
+    for i, row in zip(group, digits.tolist()):
+        found[i] = "".join(map("%x".__mod__, row))
+
+
+def _walk_parts(parts: list[str], now: np.ndarray, held: np.ndarray) -> None:
+    """Go on from the times ``now``, noting the characters ``held`` at the latest sampled times."""
+    flat = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.array([len(p) for p in parts], np.int64)
+    starts, begun = np.cumsum(sizes) - sizes, now.copy()
     rows = ((flat * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.int32) * _PERIOD
-    times, now = np.empty(len(flat), np.int64), np.zeros(len(group), np.int64)
+    times = np.empty(len(flat), np.int64)
     # All texts take a step at once; those still running are always the first.
     running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
     for step, m in enumerate(running.tolist()):
-        at = starts[:m] + step
+        places = starts[:m] + step
         clock = now[:m]
-        times[at] = clock
-        clock += _HOLD[rows[at] + (clock & (_PERIOD - 1))]
-    for i, start, size, end in zip(group, starts, sizes, now):
-        sampled = _RECORDS[np.arange(DIGITS), (_RECORDS < end).sum(axis=1) - 1]
-        held = flat[start + np.searchsorted(times[start : start + size], sampled, side="right") - 1]
-        digits = (held * np.uint32(0x85EBCA6B) ^ (held >> np.uint32(3))) * _DIGIT_SEEDS >> np.uint32(28)
-        found[i] = "".join(map("%x".__mod__, digits.tolist()))
+        times[places] = clock
+        clock += _HOLD[rows[places] + (clock & (_PERIOD - 1))]
+    for i, (start, size) in enumerate(zip(starts, sizes)):
+        sampled = _RECORDS[np.arange(DIGITS), (_RECORDS < now[i]).sum(axis=1) - 1]
+        new = sampled >= begun[i]
+        held[i, new] = flat[start + np.searchsorted(times[start : start + size], sampled[new], side="right") - 1]
 
 
 def likeness(a: str, b: str) -> float:
@@ -96,89 +103,14 @@ def likeness(a: str, b: str) -> float:
     return sum(map(str.__eq__, a, b)) / DIGITS
 
 
-def edited(text: str, following: str) -> str:
-    """``text`` with its last half replaced by as much of the start of ``following``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
+def fingerprint(text: str) -> Column:
+    """The fingerprint of a text column; null texts count as empty."""
 
+    @F.arrow_udf("string")
+    def marks(texts: pa.Array) -> pa.Array:
+        return pa.array(fingerprints(texts.to_pylist()), pa.string())
 
-_RESULT = "id {id}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-
-
-def _compared(ids: list, texts: list[str]) -> list[list]:
-    """Result columns for all texts but the last, each compared with the next one."""
-    changed = [edited(a, b) for a, b in zip(texts, texts[1:])]
-    own, other = fingerprints(texts), fingerprints(changed)
-    return [
-        ids[:-1],
-        [len(t) for t in texts[:-1]],
-        [hashlib.sha256(t.encode()).hexdigest() for t in changed],
-        own[:-1],
-        other,
-        [likeness(a, b) for a, b in zip(own, other)],
-        [likeness(a, b) for a, b in zip(own, own[1:])],
-    ]
-
-
-def fingerprint_with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Fingerprint every text, and an edited form of it that ends like the next text.
-
-    The next row is the one with the next smaller key (ties by text, null keys
-    last); after the last comes the first. Null texts count as empty. Returns
-    ``id``, ``n_chars``, ``edited_sha256``, both fingerprints, and how alike
-    the fingerprint is to that of the edited and of the next text.
-    """
-    id_type = docs.schema[key].dataType.simpleString()
-    order = [F.col("id").desc_nulls_last(), F.col("text_key")]
-    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.coalesce(text, F.lit("")).alias("text"))
-    sorted_texts = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_key")
-    schema = f"{_RESULT.format(id=id_type)}, part int, edge string, text string"
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, ids, rows = TaskContext.get().partitionId(), [], []
-        types = None
-
-        def edge(name: str, at: int) -> pa.RecordBatch:
-            values = [[ids[at]], *[[None]] * 6, [part], [name], [rows[at]]]
-            return pa.RecordBatch.from_arrays([pa.array(v, t.type) for v, t in zip(values, types)], schema=types)
-
-        for batch in batches:
-            first = types is None
-            types = types or pa.schema(
-                [("id", batch.schema.field("id").type), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()), ("edited_fingerprint", pa.string())]
-                + [("near_edited", pa.float64()), ("near_next", pa.float64()), ("part", pa.int32()), ("edge", pa.string()), ("text", pa.string())]
-            )
-            # The last row of a batch waits for the first of the next one.
-            ids, rows = ids[-1:] + batch.column("id").to_pylist(), rows[-1:] + batch.column("text").to_pylist()
-            if first and rows:
-                yield edge("first", 0)
-            values = _compared(ids, rows)
-            n = len(values[0])
-            values += [[part] * n, [None] * n, [None] * n]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t.type) for v, t in zip(values, types)], schema=types)
-        if rows:
-            yield edge("last", -1)
-
-    rows = stored(sorted_texts.mapInArrow(compare, schema), "fingerprints")
-
-    # The last row of each partition meets the first of the next one. There are
-    # two such rows per partition.
-    firsts = rows.where("edge = 'first'").select("part", F.col("text").alias("next_text"))
-    parts = Window.orderBy("part")
-    following = firsts.select("part", F.lead("part").over(parts).alias("next"), F.min("part").over(Window.partitionBy(F.lit(1))).alias("start"))
-    following = following.select("part", F.coalesce("next", "start").alias("next"))
-    lasts = rows.where("edge = 'last'").select("id", "text", "part").join(following, "part")
-    lasts = lasts.join(firsts.withColumnRenamed("part", "next"), "next").select("id", "text", "next_text")
-
-    def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = [_compared([i, None], [a, b]) for i, a, b in zip(*[c.to_pylist() for c in batch.columns])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[k][0] for p in pairs], t) for k, t in enumerate([batch.schema.field("id").type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()])],
-                ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-            )
-
-    return rows.where("edge is null").drop("part", "edge", "text").unionByName(lasts.mapInArrow(compare_edges, _RESULT.format(id=id_type)))
+    return marks(F.coalesce(text, F.lit("")))
 
 
 def earliest_twins(prints: DataFrame, key: str, fingerprint: str, least: float = 0.8) -> DataFrame:
@@ -208,18 +140,20 @@ def _links(marks: DataFrame, most: int) -> DataFrame:
     words = [F.conv(F.substring("mark", int(w[1:]), 16), 16, -10).cast("long").alias(w) for w in names]
     entries = marks.where(~F.startswith("mark", F.lit("."))).select("node", *words, F.explode(_band_keys("mark", most)).alias("band"))
     crowded = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("band")
-    members = stored(entries.join(small_side(stored(crowded, "crowded-bands")), "band"), "band-members")
+    shared = entries.join(small_side(stored(crowded, "crowded-bands")), "band").groupBy("node")
+    members = stored(shared.agg(*[F.first(w).alias(w) for w in names], F.collect_list("band").alias("bands")), "band-members")
 
     links, hubs = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 1
     while True:
         roots = connected_components(links)
-        grouped = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-bands")
+        known = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        grouped = stored(known.select("node", "root", *names, F.explode("bands").alias("band")), "grouped-bands")
         per_class = grouped.groupBy("band", "root").agg(F.count(F.lit(1)).cast("double").alias("c"))
         per_band = per_class.groupBy("band").agg(F.sum("c").alias("m"), F.sum(F.col("c") * F.col("c")).alias("cc"), F.max("c").alias("largest"))
         members_left, pairs_left = per_band.where("m > largest").agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("cc")) / 2)).first()
         if not pairs_left:
             return links
-        last = pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left
+        last = hubs > 1 and (pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left)
         others = grouped
         if not last:
             slot = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("slot")
@@ -228,7 +162,12 @@ def _links(marks: DataFrame, most: int) -> DataFrame:
         near = (F.col("root") != F.col("hub_root")) & (_different_digits(names) <= most)
         if last:
             near &= F.col("node") < F.col("hub")
-        found = grouped.join(others, "band").where(near).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        found = grouped.join(others, "band").where(near)
+        if last:
+            found = found.select(F.least("root", "hub_root").alias("a"), F.greatest("root", "hub_root").alias("b")).distinct()
+        else:
+            # One link joins a text to a class; what else it is near to is found later.
+            found = found.groupBy(F.col("node").alias("a")).agg(F.min("hub_root").alias("b"))
         links = links.union(stored(found, "twin-links"))
         if last:
             return links

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.collocations import collocations
 from tillroll.llm.contamination import find_benchmark_text, with_hit_counts
 from tillroll.llm.conversations import speaker_views
-from tillroll.llm.edit_fingerprints import earliest_twins, fingerprint_with_next
 from tillroll.llm.line_templates import drop_template_lines
 from tillroll.llm.mixing import mix_sources, repetition_rates
 from tillroll.llm.near_duplicates import group_near_duplicates
@@ -16,7 +15,6 @@ from tillroll.llm.page_text import extract_main_text
 from tillroll.llm.personal_data import KINDS, personal_data
 from tillroll.llm.quality import QualityModel, labelled_sample, quality_score, train
 from tillroll.llm.sharding import shard_rows
-from tillroll.llm.storage import stored
 from tillroll.llm.web_archive import read_archive, write_archive
 from tillroll.session import run_folder
 
@@ -104,14 +102,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     plain = F.filter("found", lambda s: ~s["disguised"])
     counts = [F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edit-tolerant fingerprints of every document and of an edited form, with the earliest similar document."""
-    prints = stored(fingerprint_with_next(_table(spark, tables_dir, "documents"), "doc_id", "text"), "document-fingerprints")
-    twins = earliest_twins(prints, "id", "fingerprint").withColumnRenamed("twin", "twin_id")
-    return prints.join(twins, "id", "left").withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), F.size("found").cast("long").alias("n_found"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,13 +65,16 @@ _ODD_CHARACTER = re.compile(r"[Ͱ-ϿЀ-ӿ！-～]")
 
 _DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
+# A run of blanks is entered only at its start and never given back, so a long
+# one is read once.
+_BLANKS = r"(?:(?<!\s)\s++)?+"
 _DISGUISE = re.compile(
-    rf"""(?P<gone>[​-‍⁠﻿­])
-    | (?P<at>\s*[\[({{<]\s*(?:at|@|arroba|arobase)\s*[\])}}>]\s*
-        | \s+(?:at|arroba|arobase)\s+(?=[a-z0-9-]+(?:\s*[\[({{<]\s*dot\s*[\])}}>]\s*|\s+dot\s+)[a-z0-9]))
-    | (?P<dot>\s*[\[({{<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}}>]\s* | (?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
-    | (?P<plus>\bplus\s+(?={_DIGIT}\b|[0-9]))
-    | \b(?P<digit>{_DIGIT})\b(?:[\s,-]+(?={_DIGIT}\b))?""",
+    rf"""(?P<gone>[\u200B-\u200D\u2060\uFEFF\u00AD])
+    | (?P<at>{_BLANKS}[\[({{{{<]\s*+(?:at|@|arroba|arobase)\s*+[\])}}}}>]\s*+
+        | (?<!\s)\s++(?:at|arroba|arobase)\s++(?=[a-z0-9-]++(?:\s*+[\[({{{{<]\s*+dot\s*+[\])}}}}>]\s*+|\s++dot\s++)[a-z0-9]))
+    | (?P<dot>{_BLANKS}[\[({{{{<]\s*+(?:dot|punkt|punto|point|\.)\s*+[\])}}}}>]\s*+ | (?<=[a-z0-9])\s++dot\s++(?=[a-z0-9]))
+    | (?P<plus>\bplus\s++(?={_DIGIT}\b|[0-9]))
+    | \b(?P<digit>{_DIGIT})\b(?:[\s,-]++(?={_DIGIT}\b))?""",
     re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 
