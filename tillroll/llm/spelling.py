@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.storage import small_side, stored
 
-_INDEX_CHARACTERS = 1 << 19
-_COUNTED_TOGETHER = 1 << 19  # different words that a task counts before it passes them on
-_SEARCHED_TOGETHER = 1 << 14
+_INDEX_CHARACTERS = 1 << 18
+_COUNTED_TOGETHER = 1 << 17  # different words that a task counts before it passes them on
+_SEARCHED_TOGETHER = 1 << 12
 _STEP = 16  # suffixes between two stored counts of an index
 # In Latin-1, letters are kept, A to Z in lower case; all else separates words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
@@ -86,12 +86,12 @@ class WordIndex:
         self.started = (np.cumsum(ends) - 1)[order[before == 0] - 1]
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(self.letters)))])
         blocks = -(-(size + 1) // _STEP)
-        self.before = np.full(blocks * _STEP, len(self.letters), np.int64)
+        self.before = np.full(blocks * _STEP, len(self.letters), np.min_scalar_type(len(self.letters)))
         self.before[:size] = before
         self.before = self.before.reshape(blocks, _STEP)
         kinds = len(self.letters) + 1
-        per_block = np.bincount((self.before + np.arange(blocks)[:, None] * kinds).ravel(), minlength=blocks * kinds).reshape(blocks, kinds)
-        self.counts = (np.cumsum(per_block, axis=0) - per_block).astype(np.int32)
+        per_block = np.bincount((self.before + np.arange(blocks)[:, None] * kinds).ravel(), minlength=blocks * kinds).astype(np.int32).reshape(blocks, kinds)
+        self.counts = np.cumsum(per_block, axis=0, dtype=np.int32) - per_block
 
     def codes(self, characters: np.ndarray) -> np.ndarray:
         """The numbers of characters in this index; -1 for those that it lacks."""
@@ -99,12 +99,13 @@ class WordIndex:
         return np.where(self.letters[at] == characters, at, -1)
 
     def _inside(self, places: np.ndarray) -> np.ndarray:
-        return np.arange(_STEP) < (places % _STEP)[:, None]
+        return np.arange(_STEP, dtype=np.uint8) < (places % _STEP).astype(np.uint8)[:, None]
 
     def narrowed(self, places: np.ndarray, letter: np.ndarray) -> np.ndarray:
         """Edges of intervals after one more ``letter`` on the left."""
         block = places // _STEP
-        return self.first[letter] + self.counts[block, letter] + ((self.before[block] == letter[:, None]) & self._inside(places)).sum(axis=1)
+        same = self.before[block] == letter[:, None].astype(self.before.dtype)
+        return self.first[letter] + self.counts[block, letter] + np.count_nonzero(same & self._inside(places), axis=1)
 
     def all_narrowed(self, places: np.ndarray) -> np.ndarray:
         """As ``narrowed``, for every letter: one row for each place."""
