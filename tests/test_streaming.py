@@ -94,15 +94,42 @@ def test_resume_continues_where_it_stopped(spark):
     assert _rows(got) == _rows(_batch_events(spark, tables).select(*s.EVENT_TABLE_COLUMNS))
 
 
-@pytest.mark.parametrize("latest_first", [False, True])
-def test_live_kpis_over_batches_equal_batch_merge(spark, latest_first):
+def test_ingest_stops_midway_and_resumes(spark):
+    tables, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    os.mkdir(f"{folder}/sale_messages.parquet")
+    _split_topic(tables, f"{folder}/sale_messages.parquet", 5)
+    paths = IngestPaths(run_folder(spark, "test-stop"))
+    s.run_ingest(spark, folder, "quarantine", paths, stop_after=2, max_files=1)
+    assert spark.read.parquet(paths.events).select("batch_id").distinct().count() == 2
+    assert _rows(s.resume_ingest(spark, folder).select(*RECORD_KEY)) == _rows(_batch_events(spark, tables).select(*RECORD_KEY))
+
+
+def test_ingest_goes_on_under_another_policy(spark):
+    tables, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    os.mkdir(f"{folder}/sale_messages.parquet")
+    validated = validate_events(read_table(spark, tables, "sale_messages"))
+    good = validated.where("error is null").select(*RECORD_KEY).distinct()
+    messages = read_table(spark, tables, "sale_messages")
+    messages.join(good, RECORD_KEY, "left_semi").select(messages.columns).coalesce(1).write.mode("append").parquet(f"{folder}/sale_messages.parquet")
+    paths = IngestPaths(run_folder(spark, "test-policy"))
+    s.run_ingest(spark, folder, "fail", paths)
+    # The next file has bad records, so ingest stops and is started anew.
+    messages.join(good, RECORD_KEY, "left_anti").select(messages.columns).coalesce(1).write.mode("append").parquet(f"{folder}/sale_messages.parquet")
+    s.run_ingest(spark, folder, "fail", paths)
+    s.run_ingest(spark, folder, "quarantine", paths)
+    assert _rows(read_batches(spark, paths.events, s.EVENT_TABLE_COLUMNS)) == _rows(_batch_events(spark, tables).select(*s.EVENT_TABLE_COLUMNS))
+    assert spark.read.parquet(paths.quarantine).count() == quarantined_records(validate_events(messages, keep_value=True)).count()
+
+
+@pytest.mark.parametrize(("latest_first", "compact_after"), [(False, 20), (True, 2)])
+def test_live_kpis_over_batches_equal_batch_merge(spark, latest_first, compact_after):
     tables = data_dir("sf0.001")
     source = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
     _split_topic(tables, source, 4, latest_first)
     initial = Operational.load(spark, tables)
     paths = LivePaths(run_folder(spark, "test-live"))
     stream = spark.readStream.schema(stored_topic_stream(spark, tables).schema).option("maxFilesPerTrigger", 1).parquet(source)
-    live_kpis(stream, initial, paths, trigger={"availableNow": True}).awaitTermination()
+    live_kpis(stream, initial, paths, trigger={"availableNow": True}, compact_after=compact_after).awaitTermination()
 
     events = _batch_events(spark, tables)
     merged = merge_order_lines(initial.order_lines, events)
@@ -111,10 +138,15 @@ def test_live_kpis_over_batches_equal_batch_merge(spark, latest_first):
     want = merged.join(dates, "order_date", "left_semi").groupBy("order_date").agg(
         cents_or_zero(exact_sum("sales")).alias("total_sales"), F.count(F.lit(1)).alias("total_orders")
     )
-    assert _rows(current_kpis(spark, paths).drop("updated_at")) == _rows(want)
+    assert _rows(current_kpis(spark, paths, initial).drop("updated_at")) == _rows(want)
+
+    # Batches write only what they touch, and what a new base replaces is removed.
+    changes = paths.changes("order_lines")
+    assert spark.read.parquet(changes).count() <= events.select(*LINE_KEY, "partition", "offset").count()
+    assert sorted(os.listdir(changes)) == [f"batch_id={i}" for i in (range(4) if compact_after > 4 else (2, 3))]
 
     # The final tables equal merging all events at once: batch boundaries and their order do not matter.
-    got = current_tables(spark, paths)
+    got = current_tables(spark, paths, initial)
     assert _rows(got.customers) == _rows(merge_customers(initial.customers, events))
     assert _rows(got.products) == _rows(merge_products(initial.products, events))
     assert _rounded(got.order_lines) == _rounded(merged)

@@ -122,3 +122,23 @@ def reconcile_load(
         "extra_rows",
         "sales_mismatches",
     )
+
+
+LARGEST_AMOUNT = 1e14  # money has 18 digits, 4 of them after the point
+
+
+def lost_amounts(order_lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows of both tables whose ``sales`` cannot enter a total, with the reason."""
+    amount = F.col("sales")
+    reason = (
+        F.when(amount.isNull(), "null")
+        .when(F.isnan(amount), "nan")
+        .when(F.abs(amount) == float("inf"), "infinite")
+        .when(F.abs(amount) >= LARGEST_AMOUNT, "too_large")
+    )
+
+    def lost(rows: DataFrame, table: str, *key: str) -> DataFrame:
+        parts = F.array(*[F.col(k).cast("string") for k in key])
+        return rows.select(F.lit(table).alias("table_name"), parts.alias("key_parts"), reason.alias("reason")).where("reason is not null")
+
+    return lost(order_lines, "order_lines", "order_id", "product_id", "customer_id").unionByName(lost(facts, "sales_facts", "sales_key"))

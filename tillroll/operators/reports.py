@@ -77,6 +77,14 @@ def sales_by(star_rows: DataFrame, *columns: str) -> DataFrame:
     return star_rows.groupBy(*columns).agg(_total())
 
 
+SUMMARY_KEY = ["order_date", "category", "segment", "region", "state"]
+
+
+def report_summary(star_rows: DataFrame) -> DataFrame:
+    """The number of facts and their sales for everything that a report or slicer can ask for."""
+    return star_rows.groupBy(*SUMMARY_KEY).agg(F.count(F.lit(1)).alias("facts"), _total())
+
+
 def overall_kpis(star_rows: DataFrame) -> DataFrame:
     """Total sales and the number of distinct non-null city names with sales."""
     return star_rows.agg(_total(), F.count_distinct("city").alias("city_count"))

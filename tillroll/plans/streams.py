@@ -15,7 +15,7 @@ from pyspark.sql.utils import StreamingQueryException
 from tillroll.schemas import EVENT_COLUMNS, ORDER_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational
-from tillroll.streaming.ingest import BadRecordError, IngestPaths, ingest_stream, read_batches, recover_records, stored_topic_stream
+from tillroll.streaming.ingest import BadRecordError, IngestPaths, StopRequested, ingest_stream, read_batches, recover_records, stored_topic_stream
 from tillroll.streaming.live import LivePaths, current_kpis, current_tables, live_kpis
 
 EVENT_TABLE_COLUMNS = [*RECORD_KEY, "timestamp", *EVENT_COLUMNS]
@@ -23,14 +23,22 @@ QUARANTINE_COLUMNS = [*RECORD_KEY, "timestamp", "value", "error"]
 CAUGHT_UP = {"availableNow": True}
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, on_error: str, paths: IngestPaths | None = None) -> IngestPaths:
-    """Ingest everything stored so far; stops early under ``fail`` at a bad record."""
+def run_ingest(
+    spark: SparkSession, tables_dir: str, on_error: str, paths: IngestPaths | None = None, stop_after: int | None = None, max_files: int | None = None
+) -> IngestPaths:
+    """Ingest everything stored so far.
+
+    It ends early at a bad record under ``fail``, and after ``stop_after``
+    micro-batches of at most ``max_files`` files.
+    """
     paths = paths or IngestPaths(run_folder(spark, "ingest"))
-    query = ingest_stream(stored_topic_stream(spark, tables_dir), paths, on_error, trigger=CAUGHT_UP)
+    stream = stored_topic_stream(spark, tables_dir, max_files_per_trigger=max_files)
+    query = ingest_stream(stream, paths, on_error, trigger=CAUGHT_UP, stop_after=stop_after)
     try:
         query.awaitTermination()
     except StreamingQueryException as stop:
-        if on_error != "fail" or BadRecordError.__name__ not in str(stop):
+        expected = StopRequested.__name__ in str(stop) or (on_error == "fail" and BadRecordError.__name__ in str(stop))
+        if not expected:
             raise
     return paths
 
@@ -57,15 +65,16 @@ def ingest_fail_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, paths.events, EVENT_TABLE_COLUMNS)
 
 
-def resume_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest, then restart on the same checkpoint: nothing is lost or written twice."""
-    paths = run_ingest(spark, tables_dir, "quarantine")
-    run_ingest(spark, tables_dir, "quarantine", paths)
+def resume_ingest(spark: SparkSession, tables_dir: str, stops: Sequence[int] = (2, 1), max_files: int | None = 1) -> DataFrame:
+    """Ingest with stops after so many micro-batches each, restarting on the same checkpoint until all is read."""
+    paths = IngestPaths(run_folder(spark, "ingest"))
+    for stop_after in (*stops, None):
+        run_ingest(spark, tables_dir, "quarantine", paths, stop_after, max_files)
     columns = [*RECORD_KEY, "timestamp", "order_id", "order_date", "customer_id", "product_id", "sales"]
     return read_batches(spark, paths.events, columns)
 
 
-def _run_live(spark: SparkSession, tables_dir: str, every: str | None) -> LivePaths:
+def _run_live(spark: SparkSession, tables_dir: str, every: str | None) -> tuple[LivePaths, Operational]:
     paths = LivePaths(run_folder(spark, "live"))
     initial = Operational.load(spark, tables_dir)
     trigger = {"processingTime": every} if every else CAUGHT_UP
@@ -75,7 +84,7 @@ def _run_live(spark: SparkSession, tables_dir: str, every: str | None) -> LivePa
         query.stop()
     else:
         query.awaitTermination()
-    return paths
+    return paths, initial
 
 
 def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = None) -> DataFrame:
@@ -84,12 +93,12 @@ def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = No
     With ``every`` (such as ``"5 minutes"``) the stream refreshes at that
     interval until all stored messages are in, instead of without a pause.
     """
-    return current_kpis(spark, _run_live(spark, tables_dir, every))
+    return current_kpis(spark, *_run_live(spark, tables_dir, every))
 
 
 def sync_operational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order line with its customer and product, after the stream was merged into all three tables."""
-    tables = current_tables(spark, _run_live(spark, tables_dir, None))
+    tables = current_tables(spark, *_run_live(spark, tables_dir, None))
     customers = tables.customers.select("customer_id", "customer_name", "city", "state")
     products = tables.products.select("product_id", "product_name", "category")
     joined = tables.order_lines.join(customers, "customer_id", "left").join(products, "product_id", "left")

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tillroll.operators import warehouse as wh
 from tillroll.operators.repair import repair_star
@@ -20,7 +19,7 @@ from tillroll.plans.common import LATEST
 from tillroll.plans.events import late_arrival_days
 from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
 from tillroll.session import run_folder
-from tillroll.sources.extract import CSV_WRITE, EXTRACT_SCHEMAS, scan_csv
+from tillroll.sources.extract import export_days, read_days
 from tillroll.sources.layout import write_clustered
 from tillroll.sources.store import WarehouseStore
 from tillroll.sources.tables import Operational, Star, read_table, table_path
@@ -226,32 +225,17 @@ def _per_line(lines: DataFrame, parent: DataFrame, id_column: str, columns: list
 
 
 def write_extracts(ops: Operational, days, base: str) -> None:
-    """Write the three extract files of every day in ``days``, one job per file.
-
-    Layout ``<base>/<file>/order_date=<day>/``: one headed CSV folder per day
-    and file; writing a day again replaces only that day's folders.
-    """
+    """Write the three extract files of every day in ``days``, one job per file."""
     lines = ops.order_lines.where(F.col("order_date").isin(list(days)))
-    files = {
-        "orders": lines,
-        "customers": _per_line(lines, ops.customers, "customer_id", CUSTOMER_COLUMNS),
-        "products": _per_line(lines, ops.products, "product_id", PRODUCT_COLUMNS),
-    }
-    for name, df in files.items():
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
-        writer.options(**CSV_WRITE).csv(f"{base}/{name}")
-
-
-def read_extracts(spark: SparkSession, base: str) -> Operational:
-    """Read back extracts written by ``write_extracts`` with declared schemas."""
+    export_days(lines, "order_date", days, base, "orders")
+    for name, parent, key, columns in (("customers", ops.customers, "customer_id", CUSTOMER_COLUMNS), ("products", ops.products, "product_id", PRODUCT_COLUMNS)):
+        rows = _per_line(lines, parent, key, columns).withColumnRenamed("order_date", "_day")
+        export_days(rows, "_day", days, base, name)
 
-    def read(name: str) -> DataFrame:
-        schema = EXTRACT_SCHEMAS[name]
-        if "order_date" not in schema.fieldNames():
-            schema = StructType(schema.fields + [StructField("order_date", DateType())])
-        return scan_csv(spark, f"{base}/{name}", schema).select(*EXTRACT_SCHEMAS[name].fieldNames())
 
-    return Operational(customers=read("customers"), products=read("products"), order_lines=read("orders"))
+def read_extracts(spark: SparkSession, base: str, days) -> Operational:
+    """Read back the extracts of ``days`` with declared schemas."""
+    return Operational(*(read_days(spark, base, days, name) for name in ("customers", "products", "orders")))
 
 
 class InconsistentExtractError(ValueError):
@@ -273,7 +257,7 @@ def reload_days(spark: SparkSession, store: WarehouseStore, ops: Operational, da
     """Rewrite the extracts of ``days``, check them, and reload those days from them."""
     days = sorted(set(days))
     write_extracts(ops, days, extract_base)
-    extract = read_extracts(spark, extract_base)
+    extract = read_extracts(spark, extract_base, days)
     check_extract(extract)
     load_days(store, extract.order_lines, extract.customers, extract.products, days)
 

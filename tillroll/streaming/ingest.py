@@ -22,13 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.events import quarantined_records, valid_events, validate_events
-from tillroll.schemas import ARRIVAL_ORDER, MESSAGES, RECORD_KEY
-from tillroll.sources.messages import spread
+from tillroll.schemas import ARRIVAL_ORDER, RECORD_KEY
+from tillroll.sources.messages import read_message_stream, spread
 from tillroll.sources.tables import table_path
 
 POLICIES = ("fail", "quarantine")
+BATCH_BYTES = 64 << 30  # of stored messages, in one micro-batch
 RECOVERED = -1  # the batch number of events recovered from quarantine
 
 
@@ -36,6 +38,10 @@ class BadRecordError(RuntimeError):
     """Raised to stop ingest under the ``fail`` policy."""
 
 
+class StopRequested(RuntimeError):
+    """Raised to end a stream after the number of micro-batches that was asked for."""
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Where one ingest pipeline keeps its tables and its progress."""
@@ -59,16 +65,16 @@ def stored_topic_stream(spark: SparkSession, tables_dir: str, name: str = "sale_
     """A stored copy of the topic read as a stream of message records.
 
     A table stored as a folder of files streams file by file; a table
-    stored as one file streams from its folder, filtered to that file.
+    stored as one file streams from its folder, filtered to that file. A
+    micro-batch takes at most ``max_files_per_trigger`` files or else a bounded
+    number of bytes, so catching up with a long topic takes several.
     """
-    reader = spark.readStream.schema(MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BATCH_BYTES}
     path = table_path(tables_dir, name)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+        return read_message_stream(spark, path=os.path.dirname(path), options={"pathGlobFilter": os.path.basename(local), **limit})
+    return read_message_stream(spark, path=path, options=limit)
 
 
 def _batch_path(table: str, batch_id: int) -> str:
@@ -91,7 +97,12 @@ def unseen_records(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     low, high = rows.agg(F.min("offset"), F.max("offset")).first()
     if low is None:
         return rows
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
+    try:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
+    except AnalysisException:
+        return rows  # earlier batches ran under a policy that does not write this table
+    if "batch_id" not in stored.columns:
+        return rows
     earlier = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high)).select(*RECORD_KEY)
     return rows.join(earlier, RECORD_KEY, "left_anti").select(*rows.columns)
 
@@ -121,17 +132,25 @@ def ingest_stream(
     on_error: str = "fail",
     date_format: str = "yyyy-MM-dd",
     trigger: dict | None = None,
+    stop_after: int | None = None,
 ) -> StreamingQuery:
     """Start ingest of a message stream; restarting on the same paths resumes it.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
-    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``).
+    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``). With
+    ``stop_after``, the stream fails with ``StopRequested`` when another
+    micro-batch comes after so many; that one is left to the next start.
     """
     if on_error not in POLICIES:
         raise ValueError(f"on_error must be one of {POLICIES}")
 
+    done = []
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        if stop_after is not None and len(done) >= stop_after:
+            raise StopRequested(f"stopped before micro-batch {batch_id}")
         ingest_batch(batch, batch_id, paths, on_error, date_format)
+        done.append(batch_id)
 
     writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", paths.checkpoint)
     if trigger:
