@@ -133,8 +133,10 @@ def _links(marks: DataFrame, most: int) -> DataFrame:
     """Pairs ``a`` and ``b`` that link all fingerprints with at most ``most`` different digits.
 
     In each band a few fingerprints, the hubs, are compared with the others.
-    Then more hubs are picked, until few pairs of separate classes are left;
-    these are all compared.
+    Then more hubs are picked, until few pairs of separate classes are left.
+    Now one fingerprint of each class is compared with those of other classes,
+    which joins most classes that belong together, and then all pairs that are
+    left.
     """
     names = [f"w{at}" for at in range(1, DIGITS, 16)]
     words = [F.conv(F.substring("mark", int(w[1:]), 16), 16, -10).cast("long").alias(w) for w in names]
@@ -143,7 +145,7 @@ def _links(marks: DataFrame, most: int) -> DataFrame:
     shared = entries.join(small_side(stored(crowded, "crowded-bands")), "band").groupBy("node")
     members = stored(shared.agg(*[F.first(w).alias(w) for w in names], F.collect_list("band").alias("bands")), "band-members")
 
-    links, hubs = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 1
+    links, hubs, step = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), 1, "hubs"
     while True:
         roots = connected_components(links)
         known = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -153,23 +155,29 @@ def _links(marks: DataFrame, most: int) -> DataFrame:
         members_left, pairs_left = per_band.where("m > largest").agg(F.sum("m"), F.sum((F.col("m") * F.col("m") - F.col("cc")) / 2)).first()
         if not pairs_left:
             return links
-        last = hubs > 1 and (pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left)
-        others = grouped
-        if not last:
+        if step == "classes":
+            step = "all"
+        elif hubs > 1 and (pairs_left <= _PAIRS_PER_MEMBER * members_left or hubs > members_left):
+            step = "classes"
+
+        one = F.min(F.struct("node", *names)).alias("one")
+        if step == "hubs":
             slot = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("slot")
-            others = grouped.groupBy("band", slot).agg(F.min(F.struct("node", "root", *names)).alias("hub")).select("band", "hub.*")
-        others = others.select("band", F.col("node").alias("hub"), F.col("root").alias("hub_root"), *[F.col(w).alias(f"hub_{w}") for w in names])
-        near = (F.col("root") != F.col("hub_root")) & (_different_digits(names) <= most)
-        if last:
-            near &= F.col("node") < F.col("hub")
-        found = grouped.join(others, "band").where(near)
-        if last:
-            found = found.select(F.least("root", "hub_root").alias("a"), F.greatest("root", "hub_root").alias("b")).distinct()
+            left, right = grouped, grouped.groupBy("band", slot).agg(F.min(F.struct("node", "root", *names)).alias("hub")).select("band", "hub.*")
+        elif step == "classes":
+            left = right = grouped.groupBy("band", "root").agg(one).select("band", "root", "one.*")
         else:
+            left = right = grouped
+        right = right.select("band", F.col("node").alias("hub"), F.col("root").alias("hub_root"), *[F.col(w).alias(f"hub_{w}") for w in names])
+        near = (F.col("root") != F.col("hub_root")) & (_different_digits(names) <= most)
+        if step == "hubs":
             # One link joins a text to a class; what else it is near to is found later.
-            found = found.groupBy(F.col("node").alias("a")).agg(F.min("hub_root").alias("b"))
+            found = left.join(right, "band").where(near).groupBy(F.col("node").alias("a")).agg(F.min("hub_root").alias("b"))
+        else:
+            found = left.join(right, "band").where(near & (F.col("node") < F.col("hub")))
+            found = found.select(F.least("root", "hub_root").alias("a"), F.greatest("root", "hub_root").alias("b")).distinct()
         links = links.union(stored(found, "twin-links"))
-        if last:
+        if step == "all":
             return links
         hubs *= 16
 
