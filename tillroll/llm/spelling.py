@@ -25,7 +25,7 @@ from tillroll.llm.storage import small_side, stored
 
 _INDEX_CHARACTERS = 1 << 18
 _COUNTED_TOGETHER = 1 << 17  # different words that a task counts before it passes them on
-_SEARCHED_TOGETHER = 1 << 12
+_SEARCHED_TOGETHER = 1 << 10
 _STEP = 16  # suffixes between two stored counts of an index
 # In Latin-1, letters are kept, A to Z in lower case; all else separates words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else 32 for c in range(256))
