@@ -18,7 +18,7 @@ from tillroll.llm.jobs import documents_without_boilerplate
 from tillroll.llm.line_templates import drop_template_lines
 from tillroll.llm.mixing import mix_sources, repetition_rates
 from tillroll.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tillroll.llm.quality import train
+from tillroll.llm.quality import feature_shares, labelled_sample, train
 from tillroll.llm.sharding import permute, row_at, shard_rows
 from tillroll.llm.web_archive import read_archive, read_record, write_archive
 from tillroll.session import run_folder
@@ -167,11 +167,21 @@ def test_disguised_personal_data_maps_back(spark):
 
 def test_quality_model_tells_held_out_texts_apart():
     noisy = lambda i: " ".join(w + "!!" for w in prose(i, 40).upper().split())
-    model = train([(prose(i, 40), 1) for i in range(150)] + [(noisy(i), 0) for i in range(150)])
+    model = train([(*feature_shares(prose(i, 40)), 1) for i in range(150)] + [(*feature_shares(noisy(i)), 0) for i in range(150)])
     assert all(model.score(prose(i, 40)) > 0.5 > model.score(noisy(i)) for i in range(1000, 1100))
     assert 0 <= model.score(None) <= 1 and model.score(None) == model.score("")
 
 
+def test_training_sample_has_features_of_whole_texts(spark):
+    texts = {1: prose(1, 50_000), 2: None, 3: "", 4: "a b"}
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 2), (None, 1), (1, 1), (9, 0)], "doc_id long, good int")
+    sample = labelled_sample(docs_of(spark, [(i, t, "a") for i, t in texts.items()]), labels, "doc_id", "text", "good", 10)
+    assert [label for *_, label in sample] == [1, 0, 1]
+    for (buckets, shares, _), text in zip(sample, texts.values()):
+        want = feature_shares(text)
+        assert np.array_equal(buckets, want[0]) and np.array_equal(shares, want[1])
+
+
 def test_fingerprints_follow_edits(spark, monkeypatch):
     text = prose(7, 400)
     own, changed, half, other, none = fingerprints([text, text[:900] + text[903:], text[: len(text) // 2] + prose(8, 200), prose(9, 400), ""])

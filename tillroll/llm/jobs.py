@@ -43,10 +43,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_documents(_table(spark, tables_dir, "documents"))
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Documents repeated so that each source's share of bytes follows its square root."""
-    rates = repetition_rates(docs, "source", F.octet_length("text"))
-    return mix_sources(docs, rates, "source", ["doc_id", "text"])
+    rates = repetition_rates(docs, source, F.octet_length(text))
+    return mix_sources(docs, rates, source, [key, text])
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Documents with what they hit of the benchmark and whether that is a twentieth of their words."""
-    return with_hit_counts(find_benchmark_text(docs, "text", benchmark, "item_id", "text"))
+    return with_hit_counts(find_benchmark_text(docs, text, benchmark, "item_id", "text"))
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:

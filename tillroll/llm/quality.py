@@ -50,6 +50,12 @@ def features(text: str | None) -> list[np.ndarray]:
     return found
 
 
+def feature_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hash buckets of a text and the share of its features that each has."""
+    buckets, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *features(text)]), return_counts=True)
+    return buckets, (counts / max(1, counts.sum())).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     """Evidence per hash bucket and a constant, in units of log odds."""
@@ -65,13 +71,9 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.constant + total / max(n, 1), -50, 50))))
 
 
-def train(texts: list[tuple[str | None, int]], dimensions: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 0) -> QualityModel:
-    """Fit the model to (text, label) pairs, labels being 0 or 1."""
+def train(rows: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 8, epochs: int = 6, rate: float = 0.5, seed: int = 0) -> QualityModel:
+    """Fit the model to the ``feature_shares`` of texts, each with a label of 0 or 1."""
     rng = np.random.default_rng(seed)
-    rows = []
-    for text, label in texts:
-        buckets, counts = np.unique(np.concatenate([np.empty(0, np.uint32), *features(text)]), return_counts=True)
-        rows.append((buckets, (counts / max(1, counts.sum())).astype(np.float32), int(label)))
     vectors = rng.uniform(-1 / dimensions, 1 / dimensions, (_BUCKETS, dimensions)).astype(np.float32)
     output, bias = np.zeros((dimensions, 2), np.float32), np.zeros(2, np.float32)
     steps, done = max(1, epochs * len(rows)), 0
@@ -91,15 +93,23 @@ def train(texts: list[tuple[str | None, int]], dimensions: int = 8, epochs: int
     return QualityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int) -> list[tuple[str | None, int]]:
-    """Up to ``max_rows`` labelled texts, picked by a hash of their key.
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, max_rows: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """The features of up to ``max_rows`` labelled texts, picked by a hash of their key.
 
-    Rows without a key or with a label other than 0 and 1 are left out.
+    Rows without a key or with a label other than 0 and 1 are left out. Texts
+    stay on the executors; what arrives here has a megabyte at most for each,
+    however long it is.
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     picked = usable.distinct().orderBy(F.xxhash64("_key"), "_key", "_label").limit(max_rows)
-    rows = docs.join(F.broadcast(picked), F.col(key) == F.col("_key")).select("_key", "_label", text).collect()
-    return [(r[2], r[1]) for r in sorted(rows, key=lambda r: (r[0], r[1], r[2] or ""))]
+
+    @F.pandas_udf("struct<buckets:binary,shares:binary>")
+    def shares(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[part.tobytes() for part in feature_shares(t)] for t in texts], columns=["buckets", "shares"])
+
+    found = docs.join(F.broadcast(picked), F.col(key) == F.col("_key")).select("_key", "_label", shares(text).alias("found"))
+    rows = sorted((r[0], r[1], bytes(r[2][0]), bytes(r[2][1])) for r in found.collect())
+    return [(np.frombuffer(buckets, np.uint32), np.frombuffer(part, np.float32), label) for _, label, buckets, part in rows]
 
 
 def quality_score(model: QualityModel, text: str) -> Column:
