@@ -17,6 +17,17 @@ from tillroll.llm.sharding import shard_rows
 from tillroll.llm.storage import stored
 
 SHARDS = 40
+_OWN = "document_"
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` under names that no column added by an operator has."""
+    return docs.toDF(*[_OWN + c for c in docs.columns])
+
+
+def _named_as(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in ``found`` under their names again."""
+    return found.select(*[F.col(f"`{_OWN}{c}`").alias(c) for c in docs.columns])
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +43,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return jobs.contaminated_documents(docs, benchmark).where("not contaminated").select(docs.columns)
+    found = jobs.contaminated_documents(_set_apart(docs), benchmark, _OWN + "text")
+    return _named_as(docs, found.where("not contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until sources have their target shares."""
-    return jobs.mix_documents(docs).select(docs.columns)
+    return _named_as(docs, jobs.mix_documents(_set_apart(docs), _OWN + "doc_id", _OWN + "source", _OWN + "text"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
