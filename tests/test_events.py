@@ -244,6 +244,27 @@ def test_customer_history_matches_plain_rules(spark, scale):
     assert len(got) == len(rows) and got == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_lines_carry_the_version_they_were_sold_under(spark, scale):
+    tables = data_dir(scale)
+    versions, sold = {}, {}
+    for row in pq.read_table(f"{tables}/customers.parquet").to_pylist():
+        versions[row["customer_id"]] = [tuple(row[c] for c in rules.CUSTOMER[1:])]
+    stored = {(r["order_id"], r["product_id"], r["customer_id"]) for r in pq.read_table(f"{tables}/order_lines.parquet").to_pylist()}
+    for e in rules.valid_events(rules.load_messages(tables)):
+        known, details = versions.setdefault(e["customer_id"], []), tuple(e[c] for c in rules.CUSTOMER[1:])
+        if not known or known[-1] != details:
+            known.append(details)
+        sold.setdefault((e["order_id"], e["product_id"], e["customer_id"]), len(known))
+    sold |= {line: 1 if line[2] in versions else None for line in stored}
+    at = [rules.CUSTOMER[1:].index(c) for c in ("segment", "city", "state", "region")]
+    want = {line: (v, *(versions[line[2]][v - 1][i] if v else None for i in at)) for line, v in sold.items()}
+    rows = jobs.load_customer_versions(spark, tables).collect()
+    assert {tuple(r[:3]): tuple(r[4:9]) for r in rows} == want and len(rows) == len(want)
+    merged = {(r.order_id, r.product_id, r.customer_id): (r.order_date, r.sales) for r in jobs.merge_order_lines(spark, tables).collect()}
+    assert {tuple(r[:3]): (r.order_date, r.sales) for r in rows} == merged
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_resent_sales_match_plain_rules(spark, scale):
     tables = data_dir(scale)

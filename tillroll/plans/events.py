@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import utc_date
 from tillroll.operators import events as ev
 from tillroll.operators import fold, history
-from tillroll.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
+from tillroll.operators.keys import assign_keys
+from tillroll.schemas import CUSTOMER_COLUMNS, LINE_KEY, ORDER_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.messages import read_messages
 from tillroll.sources.snapshots import SnapshotTable
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, table_path
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +86,26 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.customer_history(read_table(spark, tables_dir, "customers"), _rows(spark, tables_dir))
 
 
+def load_customer_versions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every order line with the customer details it was sold under.
+
+    Under ``root`` this stores the valid events, the versions as a dimension
+    with keys of its own, and the facts with the keys of their versions.
+    """
+    root = root or run_folder(spark, "customer-versions")
+    _events(spark, tables_dir, list(dict.fromkeys([*ORDER_COLUMNS, *CUSTOMER_COLUMNS]))).write.parquet(table_path(root, "events"))
+    events, stored_lines = read_table(spark, root, "events"), read_table(spark, tables_dir, "order_lines")
+    versions = history.customer_versions(read_table(spark, tables_dir, "customers"), events)
+    assign_keys(versions, "version_key", [F.asc("customer_id"), F.asc("version")]).write.parquet(table_path(root, "customer_versions"))
+    versions = read_table(spark, root, "customer_versions")
+    sold_to = history.versions_sold_to(stored_lines, events, versions).join(versions.select("customer_id", "version", "version_key"), ["customer_id", "version"])
+    lines = fold.merge_order_lines(stored_lines, events).join(sold_to.drop("version"), LINE_KEY, "left")
+    lines.write.parquet(table_path(root, "versioned_facts"))
+    details = versions.select("version_key", "version", "segment", "city", "state", "region")
+    facts = read_table(spark, root, "versioned_facts").join(details, "version_key", "left")
+    return facts.select(*LINE_KEY, "order_date", "version", "segment", "city", "state", "region", "sales")
+
+
 def resent_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.resent_sales(ev.validate_events(_messages(spark, tables_dir), keep_value=True))
 

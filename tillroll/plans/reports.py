@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import baskets, forecast
+from tillroll.operators.recommend import recommend_products as _recommend_products
 from tillroll.operators import reports as r
 from tillroll.sources.tables import Star, read_table
 
@@ -251,3 +252,8 @@ GROUP BY 1, 2
 
 def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.category_sales_forecast(_star(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten new products for each customer, now and 90 days before the latest order date."""
+    return _recommend_products(read_table(spark, tables_dir, "order_lines"))

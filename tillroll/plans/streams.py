@@ -15,6 +15,7 @@ from pyspark.sql.utils import StreamingQueryException
 from tillroll.schemas import EVENT_COLUMNS, ORDER_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational
+from tillroll.streaming.feed_health import HealthPaths, feed_health, watch_feed
 from tillroll.streaming.ingest import BadRecordError, IngestPaths, StopRequested, ingest_stream, read_batches, recover_records, stored_topic_stream
 from tillroll.streaming.live import LivePaths, current_kpis, current_tables, live_kpis
 
@@ -103,3 +104,10 @@ def sync_operational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = tables.products.select("product_id", "product_name", "category")
     joined = tables.order_lines.join(customers, "customer_id", "left").join(products, "product_id", "left")
     return joined.select(*ORDER_COLUMNS, "customer_name", "city", "state", "product_name", "category")
+
+
+def hourly_feed_health(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Records, faults, lost offsets and silence per topic and hour, once the stream has caught up."""
+    paths = HealthPaths(run_folder(spark, "feed-health"))
+    watch_feed(stored_topic_stream(spark, tables_dir, max_files_per_trigger=max_files), paths, CAUGHT_UP).awaitTermination()
+    return feed_health(spark.read.parquet(paths.table("counts")), spark.read.parquet(paths.table("runs")))
