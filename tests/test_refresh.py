@@ -5,8 +5,9 @@ from conftest import data_dir
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
 from tillroll.operators.reports import category_trend, report_summary, sales_by, star_view
-from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse
-from tillroll.schemas import LINE_KEY
+from tillroll.plans.events import resent_sales
+from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse, withdraw_resent_sales
+from tillroll.schemas import LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.extract import read_days
 from tillroll.sources.messages import read_messages
@@ -70,3 +71,31 @@ def test_summary_follows_the_reloaded_days(spark):
     assert found.count() == len(rows(found)) and rows(found) == rows(report_summary(star))
     by_year = found.withColumn("year", F.year("order_date")).withColumnRenamed("total_sales", "sales")
     assert rows(sales_by(by_year, "year", "category")) == rows(category_trend(star))
+
+
+def _lines(df):
+    return {tuple(r[c] for c in LINE_KEY): (*r[1:4], None if r.sales is None else pytest.approx(r.sales, abs=1e-6)) for r in df.collect()}
+
+
+def test_withdrawn_records_never_count(spark):
+    tables, root = data_dir("sf0.001"), run_folder(spark, "test-withdraw")
+    initial, messages = Operational.load(spark, tables), read_messages(spark, tables)
+    events = valid_events(validate_events(messages))
+    state = Refresh(spark, root, f"{root}/extracts", initial, Star.load(spark, tables))
+    middle = messages.agg(F.expr("percentile_approx(timestamp, 0.97)")).first()[0]
+    state.run(messages.where(F.col("timestamp") < middle))
+    # Some were merged already, some arrive later; lines that only they created go.
+    withdrawn = events.where("offset % 5 = 1").select(*RECORD_KEY)
+    days = state.run(messages, withdrawn=withdrawn)
+    want = _lines(merge_order_lines(initial.order_lines, events.join(withdrawn, RECORD_KEY, "left_anti")))
+    assert _lines(state.tables().order_lines) == want and len(want) < merge_order_lines(initial.order_lines, events).count()
+    loaded = star_view(state.warehouse.star()).where(F.col("order_date").isin(days)).select(*LINE_KEY).distinct()
+    assert loaded.join(state.tables().order_lines, LINE_KEY, "left_anti").count() == 0
+    assert state.run(messages, withdrawn=withdrawn) == [] and state.run(messages) == []
+
+
+def test_resent_sales_count_once(spark):
+    tables = data_dir("sf0.001")
+    extra = {tuple(r[c] for c in LINE_KEY) for r in resent_sales(spark, tables).collect()}
+    before, after = _lines(merge_order_lines(read_table(spark, tables, "order_lines"), valid_events(validate_events(read_messages(spark, tables))))), _lines(withdraw_resent_sales(spark, tables))
+    assert before.keys() == after.keys() and {k for k in after if before[k] != after[k]} <= extra and extra

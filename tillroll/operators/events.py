@@ -196,3 +196,11 @@ def resent_sales(validated: DataFrame) -> DataFrame:
     sent = events.groupBy("message").agg(first, F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("last_arrival"))
     extra = (F.col("first.sales") * (F.col("copies") - 1)).cast("double").alias("extra_sales")
     return sent.where("copies > 1").select(*[f"first.{c}" for c in [*RECORD_KEY, *ids]], "copies", "last_arrival", extra)
+
+
+def resent_copies(validated: DataFrame) -> DataFrame:
+    """The records that repeat an earlier valid message byte for byte."""
+    events = valid_events(validated.withColumn("message", F.sha2("value", 256)), ["message"])
+    arrived = F.struct(*ARRIVAL_ORDER, "topic")
+    sent = events.groupBy("message").agg(F.min(arrived).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return events.join(sent, "message").where(arrived != F.col("first")).select(*RECORD_KEY)

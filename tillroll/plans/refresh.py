@@ -76,23 +76,64 @@ class Refresh:
         events.write.mode("overwrite").parquet(f"{self.root}/{name}")
         return self._read(name)
 
-    def run(self, messages: DataFrame, then: Callable[[list[dt.date]], None] | None = None) -> list[dt.date]:
+    def _withdrawals(self, records: DataFrame | None, number: int) -> DataFrame | None:
+        """The records that this refresh withdraws and no earlier one has, stored like its events."""
+        name = f"withdrawn/refresh={number}"
+        if (kept := self._read(name)) is None and records is not None:
+            records, earlier = records.select(*RECORD_KEY).distinct(), self._read("withdrawn")
+            if earlier is not None:
+                records = records.join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+            records.write.mode("overwrite").parquet(f"{self.root}/{name}")
+            kept = self._read(name)
+        return kept
+
+    def _counted(self, events: DataFrame) -> DataFrame:
+        """Events without the withdrawn ones."""
+        withdrawn = self._read("withdrawn")
+        return events if withdrawn is None else events.join(withdrawn.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+    def _lines_of(self, keys: DataFrame, events: DataFrame) -> DataFrame:
+        """The order lines with these keys, merged anew from the initial ones and ``events``."""
+        initial = self.initial.order_lines.join(keys, LINE_KEY, "left_semi")
+        return fold.merge_order_lines(initial, events.join(keys, LINE_KEY, "left_semi"))
+
+    def _days_of(self, lines: DataFrame) -> set[dt.date]:
+        # At most one date per day of the calendar.
+        return {r[0] for r in lines.where("order_date is not null").select("order_date").distinct().collect()}
+
+    def run(self, messages: DataFrame, then: Callable[[list[dt.date]], None] | None = None, withdrawn: DataFrame | None = None) -> list[dt.date]:
         """Merge the new events of ``messages`` and reload the days they touch; returns these days.
 
         ``then`` is called with the days before the refresh counts as done.
+        ``withdrawn`` names records that no order line counts any more, now
+        or later; the days of their lines are reloaded too.
         """
         done = self._read("finished")
         number = 0 if done is None else done.agg(F.max("number")).first()[0] + 1
+        days = set()
+        if withdrawn is not None and any(self._read(f"{n}/refresh={number}") is not None for n in ("events", "withdrawn")):
+            # A refresh that was stopped may have merged its lines already, so it ends first.
+            days, number = set(self.run(messages, then)), number + 1
+        removed = self._withdrawals(withdrawn, number)
         events = self._new_events(messages, number)
-        days = []
-        if not events.isEmpty():
-            merges = {"customers": fold.merge_customers, "products": fold.merge_products, "order_lines": fold.merge_order_lines}
-            for name, merge in merges.items():
-                self._table(name).replace(number, lambda rows, merge=merge: merge(rows, events))
+        corrects = removed is not None and not removed.isEmpty()
+        if corrects or not events.isEmpty():
+            self._table("customers").replace(number, lambda rows: fold.merge_customers(rows, events))
+            self._table("products").replace(number, lambda rows: fold.merge_products(rows, events))
+            keys = events.select(*LINE_KEY)
+            if corrects:
+                every = self._read("events")
+                wrong = every.join(removed, RECORD_KEY, "left_semi").select(*LINE_KEY).distinct()
+                keys = keys.union(wrong)
+                days |= self._days_of(self._lines_of(wrong, every))
+
+            def merge(rows: DataFrame) -> DataFrame:
+                lines = fold.merge_order_lines(rows, self._counted(events))
+                return lines.join(wrong, LINE_KEY, "left_anti").select(lines.columns).unionByName(self._lines_of(wrong, self._counted(every))) if corrects else lines
+
+            self._table("order_lines").replace(number, merge)
             merged = self.tables()
-            touched = merged.order_lines.join(events.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-            # At most one date per day of the calendar.
-            days = [r[0] for r in touched.where("order_date is not null").select("order_date").distinct().collect()]
+            days |= self._days_of(merged.order_lines.join(keys.distinct(), LINE_KEY, "left_semi"))
             reload_days(self.spark, self.warehouse, merged, days, self.extracts)
             self._check(merged, sorted(days))
             if then:
@@ -154,3 +195,14 @@ def refresh_report_summary(spark: SparkSession, tables_dir: str, root: str | Non
         if abs((total or 0) - (wanted or 0)) > 0.01 + 1e-9 * abs(wanted or 0):
             raise IncompleteLoadError(f"the report summary adds up to {total}, the facts to {wanted}")
     return stored().select(*SUMMARY_KEY, "facts", "total_sales")
+
+
+def withdraw_resent_sales(spark: SparkSession, tables_dir: str, root: str | None = None, withdrawn: DataFrame | None = None) -> DataFrame:
+    """Refresh the warehouse without the extra copies of resent messages; returns the corrected order lines.
+
+    ``withdrawn`` names other records to take back, by topic, partition and
+    offset. They stay withdrawn in all later refreshes under ``root``.
+    """
+    refresh, messages = _refresh(spark, tables_dir, root or run_folder(spark, "refresh")), read_messages(spark, tables_dir)
+    refresh.run(messages, withdrawn=ev.resent_copies(ev.validate_events(messages, keep_value=True)) if withdrawn is None else withdrawn)
+    return refresh.tables().order_lines
