@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from tillroll.operators.reports import star_view
+from tillroll.operators.reports import sales_per_customer, star_view
 from tillroll.plans import extract as x
 from tillroll.plans import warehouse as w
 from tillroll.schemas import CUSTOMERS, ORDER_LINES
@@ -20,6 +20,7 @@ CASES = [
     (x.read_daily_extract, x.READ_DAILY_EXTRACT_SQL),
     (x.read_operational_table, x.READ_OPERATIONAL_TABLE_SQL),
     (w.write_clustered_facts, w.WRITE_CLUSTERED_FACTS_SQL),
+    (w.customer_sales, w.CUSTOMER_SALES_SQL),
 ]
 
 
@@ -68,3 +69,16 @@ def test_clustered_layout(spark):
     known = [d for d in dates if d is not None]
     assert known == sorted(known)
     assert star_view(store.star()).count() == star_view(Star.load(spark, tables)).count()
+
+
+def test_bucketed_facts_are_not_shuffled(spark):
+    root = run_folder(spark, "test-bucketed")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = w.bucketed_star(spark, Star.load(spark, data_dir("sf0.001")), root, root.rsplit("/", 1)[1].replace("-", "_"), 8)
+        plan = sales_per_customer(star)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert len(glob.glob(f"{root}/sales_facts".replace("file:", "") + "/*.parquet")) <= 8

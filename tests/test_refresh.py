@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
-from tillroll.operators.reports import category_trend, report_summary, sales_by, star_view
+from tillroll.operators.reports import category_trend, overall_kpis, report_summary, sales_by, star_view
 from tillroll.plans.events import resent_sales
-from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse, withdraw_resent_sales
+from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse, refreshed_overall_kpis, withdraw_resent_sales
 from tillroll.schemas import LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.extract import read_days
@@ -69,6 +69,8 @@ def test_summary_follows_the_reloaded_days(spark):
         return {tuple(r)[:-1]: None if r[-1] is None else pytest.approx(r[-1]) for r in df.collect()}
 
     assert found.count() == len(rows(found)) and rows(found) == rows(report_summary(star))
+    kpis, wanted = refreshed_overall_kpis(spark, tables, root, "2023-01-01", "2024-06-30").first(), overall_kpis(star.where("order_date between '2023-01-01' and '2024-06-30'")).first()
+    assert kpis.total_sales == pytest.approx(wanted.total_sales) and kpis.city_count == pytest.approx(wanted.city_count, rel=0.05)
     by_year = found.withColumn("year", F.year("order_date")).withColumnRenamed("total_sales", "sales")
     assert rows(sales_by(by_year, "year", "category")) == rows(category_trend(star))
 
@@ -96,6 +98,10 @@ def test_withdrawn_records_never_count(spark):
 
 def test_resent_sales_count_once(spark):
     tables = data_dir("sf0.001")
-    extra = {tuple(r[c] for c in LINE_KEY) for r in resent_sales(spark, tables).collect()}
-    before, after = _lines(merge_order_lines(read_table(spark, tables, "order_lines"), valid_events(validate_events(read_messages(spark, tables))))), _lines(withdraw_resent_sales(spark, tables))
-    assert before.keys() == after.keys() and {k for k in after if before[k] != after[k]} <= extra and extra
+    extra = {}
+    for r in resent_sales(spark, tables).collect():
+        line = tuple(r[c] for c in LINE_KEY)
+        extra[line] = extra.get(line, 0) + (r.extra_sales or 0)
+    before = merge_order_lines(read_table(spark, tables, "order_lines"), valid_events(validate_events(read_messages(spark, tables))))
+    before, after = ({tuple(r[c] for c in LINE_KEY): r.sales for r in df.collect()} for df in (before, withdraw_resent_sales(spark, tables)))
+    assert extra and {k: v and v - extra.get(k, 0) for k, v in before.items()} == {k: v and pytest.approx(v, abs=1e-6) for k, v in after.items()}

@@ -65,7 +65,8 @@ def orphan_sales_facts(facts: DataFrame, time_dim: DataFrame, customers_dim: Dat
     )
 
 
-def _in_range(column: str, from_date, to_date):
+def in_range(column: str, from_date, to_date):
+    """Whether a date is known and within both bounds; ``None`` leaves a bound open."""
     condition = F.col(column).isNotNull()
     if from_date is not None:
         condition &= F.col(column) >= as_date(from_date)
@@ -88,11 +89,11 @@ def reconcile_load(
     line, and matched lines whose amount differs by more than ``tolerance``
     (or is null on one side only). ``None`` leaves a bound open.
     """
-    source = order_lines.where(_in_range("order_date", from_date, to_date)).select(
+    source = order_lines.where(in_range("order_date", from_date, to_date)).select(
         *LINE_KEY, F.col("sales").alias("_src_sales"), F.lit(True).alias("_src")
     )
     loaded = (
-        star_rows.where(_in_range("order_date", from_date, to_date))
+        star_rows.where(in_range("order_date", from_date, to_date))
         .groupBy(*LINE_KEY)
         .agg(F.count(F.lit(1)).alias("_n_loaded"), exact_sum("sales").cast("double").alias("_ld_sales"))
     )

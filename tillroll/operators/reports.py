@@ -90,6 +90,10 @@ def overall_kpis(star_rows: DataFrame) -> DataFrame:
     return star_rows.agg(_total(), F.count_distinct("city").alias("city_count"))
 
 
+def _city_sketch(lg_config_k: int = 14) -> F.Column:
+    return F.hll_sketch_agg(F.concat(F.lit("="), "city"), lg_config_k)  # the sketch skips empty text
+
+
 def approx_overall_kpis(star_rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact total sales with a sketched city count, for very large fact tables.
 
@@ -97,8 +101,18 @@ def approx_overall_kpis(star_rows: DataFrame, lg_config_k: int = 14) -> DataFram
     within about 1% (one standard error) beyond; partial sketches merge
     before the shuffle, so no task sees every city.
     """
-    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "city"), lg_config_k)  # the sketch skips empty text
-    return star_rows.agg(_total(), F.hll_sketch_estimate(sketch).alias("city_count"))
+    return star_rows.agg(_total(), F.hll_sketch_estimate(_city_sketch(lg_config_k)).alias("city_count"))
+
+
+def city_sketches(star_rows: DataFrame) -> DataFrame:
+    """A mergeable sketch of the cities with sales on each date."""
+    return star_rows.groupBy("order_date").agg(_city_sketch().alias("cities"))
+
+
+def kpis_of_days(summary: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``approx_overall_kpis`` from the sums and sketches of days, without their facts."""
+    cities = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("cities"))).scalar()
+    return summary.agg(exact_sum("total_sales").cast("double").alias("total_sales")).withColumn("city_count", F.coalesce(cities, F.lit(0)))
 
 
 def category_trend(star_rows: DataFrame, grain: str = "year") -> DataFrame:
@@ -184,3 +198,9 @@ def repeat_rates(star_rows: DataFrame) -> DataFrame:
     per_customer = known.groupBy("year", "segment", "customer_id").agg((F.min("order_date") < F.max("order_date")).alias("repeats"))
     counted = per_customer.groupBy("year", "segment").agg(F.count(F.lit(1)).alias("customers"), F.count_if("repeats").alias("repeat_customers"))
     return counted.withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+
+
+def sales_per_customer(star: Star) -> DataFrame:
+    """Number of lines and total sales of each customer row that has facts."""
+    sold = star.facts.join(star.customers_dim.select("customer_key", "customer_id", "segment"), "customer_key")
+    return sold.groupBy("customer_key", "customer_id", "segment").agg(F.count(F.lit(1)).alias("lines"), _total())

@@ -19,7 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators import events as ev
 from tillroll.operators import fold
-from tillroll.operators.reports import SUMMARY_KEY, overall_kpis, report_summary, star_view
+from tillroll.operators.quality import in_range
+from tillroll.operators.reports import SUMMARY_KEY, city_sketches, kpis_of_days, overall_kpis, report_summary, star_view
 from tillroll.plans.warehouse import reload_days
 from tillroll.schemas import LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
@@ -32,6 +33,7 @@ REFRESHED_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "sta
 
 
 SUMMARY = "category string, segment string, region string, state string, facts long, total_sales double, order_date date"
+CITIES = "cities binary, order_date date"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -169,32 +171,44 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = N
     return _star_of_days(refresh.warehouse, days).select(*REFRESHED_COLUMNS)
 
 
-def refresh_report_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Refresh the warehouse and, in the stored report summary, the days that are reloaded.
+def _refresh_summary(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Refresh the warehouse and what is stored of each day for reports: its sums and its city sketch.
 
-    The summary is made once from all facts, with a folder for each day. After
-    that only the folders of reloaded days are replaced, so reports need not
-    read the facts. Its total is compared with that of all facts.
+    Both are made once from all facts, with a folder for each day. After that
+    only the folders of reloaded days are replaced, so reports need not read
+    the facts. Their total is compared with that of all facts.
     """
-    root = root or run_folder(spark, "refresh")
     refresh = _refresh(spark, tables_dir, root)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(SUMMARY).parquet(f"{root}/summary")
+    def stored() -> tuple[DataFrame, DataFrame]:
+        return spark.read.schema(SUMMARY).parquet(f"{root}/summary"), spark.read.schema(CITIES).parquet(f"{root}/cities")
 
     def store(star_rows: DataFrame) -> None:
-        days = report_summary(star_rows).hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
-        days.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/summary")
+        for name, days in (("summary", report_summary(star_rows)), ("cities", city_sketches(star_rows))):
+            writer = days.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/{name}")
 
     try:
         stored()
     except AnalysisException:
         store(star_view(refresh.warehouse.star()))
     if refresh.run(read_messages(spark, tables_dir), lambda days: store(_star_of_days(refresh.warehouse, days))):
-        total, wanted = stored().agg(F.sum("total_sales")).first()[0], overall_kpis(star_view(refresh.warehouse.star())).first()[0]
+        total, wanted = stored()[0].agg(F.sum("total_sales")).first()[0], overall_kpis(star_view(refresh.warehouse.star())).first()[0]
         if abs((total or 0) - (wanted or 0)) > 0.01 + 1e-9 * abs(wanted or 0):
             raise IncompleteLoadError(f"the report summary adds up to {total}, the facts to {wanted}")
-    return stored().select(*SUMMARY_KEY, "facts", "total_sales")
+    return stored()
+
+
+def refresh_report_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the warehouse and the stored report summary; returns the summary."""
+    summary, _ = _refresh_summary(spark, tables_dir, root or run_folder(spark, "refresh"))
+    return summary.select(*SUMMARY_KEY, "facts", "total_sales")
+
+
+def refreshed_overall_kpis(spark: SparkSession, tables_dir: str, root: str | None = None, from_date=None, to_date=None) -> DataFrame:
+    """Total sales and number of cities of a range of order dates after a refresh, read from stored days only."""
+    days = _refresh_summary(spark, tables_dir, root or run_folder(spark, "refresh"))
+    return kpis_of_days(*(d if from_date is None and to_date is None else d.where(in_range("order_date", from_date, to_date)) for d in days))
 
 
 def withdraw_resent_sales(spark: SparkSession, tables_dir: str, root: str | None = None, withdrawn: DataFrame | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ days it changes, and the job returns them read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse as wh
 from tillroll.operators.repair import repair_star
+from tillroll.operators.reports import sales_per_customer
 from tillroll.plans.common import LATEST
 from tillroll.plans.events import late_arrival_days
 from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
@@ -298,6 +300,35 @@ def write_clustered_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 WRITE_CLUSTERED_FACTS_SQL = "SELECT * FROM sales_facts"
 
 
+def bucketed_star(spark: SparkSession, star: Star, root: str, database: str, buckets: int) -> Star:
+    """The star with facts and customers stored in buckets of the same customers.
+
+    Joins and sums by ``customer_key`` then need no shuffle of the facts.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/{database}'")
+    for name, table, order in (("sales_facts", star.facts, ["time_key"]), ("customers_dim", star.customers_dim, [])):
+        write_clustered(table, f"{root}/{name}", ["customer_key"], order, buckets, f"{database}.{name}")
+    return replace(star, facts=spark.table(f"{database}.sales_facts"), customers_dim=spark.table(f"{database}.customers_dim"))
+
+
+def customer_sales(spark: SparkSession, tables_dir: str, database: str | None = None, buckets: int = 64) -> DataFrame:
+    """Orders and sales of every customer in the warehouse, from tables bucketed by customer.
+
+    The tables stay in the catalog under ``database`` for later joins; by
+    default it is a new one.
+    """
+    root = run_folder(spark, "bucketed")
+    star = bucketed_star(spark, Star.load(spark, tables_dir), root, database or root.rsplit("/", 1)[1].replace("-", "_"), buckets)
+    return sales_per_customer(star)
+
+
+CUSTOMER_SALES_SQL = """
+SELECT customer_key, any_value(c.customer_id) AS customer_id, any_value(c.segment) AS segment, count(*) AS lines,
+       CAST(sum(TRY_CAST(sales AS DECIMAL(38,10))) AS DOUBLE) AS total_sales
+FROM sales_facts JOIN customers_dim c USING (customer_key) GROUP BY customer_key
+"""
+
+
 # Repair ------------------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_clustered(
@@ -29,7 +30,10 @@ def write_clustered(
     """
     n = num_buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if table is not None and dist_key:
-        writer = df.write.mode("overwrite").option("path", path).bucketBy(n, *dist_key)
+        # Rows are grouped as the buckets will be, so each bucket gets one file,
+        # or a few if AQE splits a bucket with a very large key.
+        grouped = df.withColumn("_bucket", F.pmod(F.hash(*dist_key), F.lit(n))).hint("rebalance", "_bucket").drop("_bucket")
+        writer = grouped.write.mode("overwrite").option("path", path).bucketBy(n, *dist_key)
         if sort_key:
             writer = writer.sortBy(*sort_key)
         writer.saveAsTable(table)
