@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import as_date
-from tillroll.functions.money import exact_sum
+from tillroll.functions.money import exact, exact_sum
 from tillroll.schemas import LINE_KEY
 
 
@@ -125,6 +125,40 @@ def reconcile_load(
     )
 
 
+def _day_digests(rows: DataFrame, name: str) -> DataFrame:
+    """Per order date, a digest of all line keys and amounts in cents, whatever the order of rows."""
+    row = F.xxhash64(*LINE_KEY, F.round(exact("sales"), 2), F.col("sales").isNull())
+    digest = F.struct(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)")))
+    return rows.where("order_date is not null").groupBy("order_date").agg(digest.alias(name))
+
+
+def unreconciled_days(order_lines: DataFrame, star_rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Order dates whose facts differ from their lines, with the number of differences.
+
+    Each side is first summed up to one digest per day. Only days with
+    different digests are compared line by line, so checking a sound
+    warehouse joins nothing but days. Rows that share a line's key and date
+    count as one line with their total.
+    """
+    digests = _day_digests(order_lines, "source").join(_day_digests(star_rows, "loaded"), "order_date", "full_outer")
+    # One row per day of the calendar at most.
+    suspects = F.broadcast(digests.where(~F.col("source").eqNullSafe(F.col("loaded"))).select("order_date"))
+
+    def lines(rows: DataFrame, name: str) -> DataFrame:
+        total = F.struct(exact_sum("sales").cast("double").alias("sales")).alias(name)
+        return rows.join(suspects, "order_date", "left_semi").groupBy("order_date", *LINE_KEY).agg(total)
+
+    both = lines(order_lines, "source").join(lines(star_rows, "loaded"), ["order_date", *LINE_KEY], "full_outer")
+    source, loaded = F.col("source.sales"), F.col("loaded.sales")
+    differs = (F.abs(source - loaded) > tolerance) | (source.isNull() != loaded.isNull())
+    counted = both.groupBy("order_date").agg(
+        F.count_if(F.col("loaded").isNull()).alias("missing_lines"),
+        F.count_if(F.col("source").isNull()).alias("extra_lines"),
+        F.count_if(F.col("source").isNotNull() & F.col("loaded").isNotNull() & differs).alias("sales_mismatches"),
+    )
+    return counted.where("missing_lines + extra_lines + sales_mismatches > 0")
+
+
 LARGEST_AMOUNT = 1e14  # money has 18 digits, 4 of them after the point
 
 

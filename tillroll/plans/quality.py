@@ -89,3 +89,20 @@ SELECT count(*) FILTER (WHERE has_src) AS source_lines,
                         AND (abs(a - s) > 0.01 OR ((a IS NULL) <> (s IS NULL)))) AS sales_mismatches
 FROM j
 """
+
+
+def unreconciled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order dates to load again because their facts differ from their order lines."""
+    return q.unreconciled_days(read_table(spark, tables_dir, "order_lines"), star_view(Star.load(spark, tables_dir)))
+
+
+UNRECONCILED_DAYS_SQL = f"""
+WITH src AS (SELECT order_date, order_id, product_id, customer_id, true AS has, CAST(sum(TRY_CAST(sales AS DECIMAL(38,10))) AS DOUBLE) AS s
+             FROM order_lines WHERE order_date IS NOT NULL GROUP BY ALL),
+ld AS (SELECT order_date, order_id, product_id, customer_id, true AS has, CAST(sum(TRY_CAST(sales AS DECIMAL(38,10))) AS DOUBLE) AS s
+       FROM ({STAR_VIEW_SQL}) WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT order_date, count(*) FILTER (WHERE ld.has IS NULL) AS missing_lines, count(*) FILTER (WHERE src.has IS NULL) AS extra_lines,
+       count(*) FILTER (WHERE src.has AND ld.has AND (abs(src.s - ld.s) > 0.01 OR ((src.s IS NULL) <> (ld.s IS NULL)))) AS sales_mismatches
+FROM src FULL JOIN ld USING (order_date, order_id, product_id, customer_id)
+GROUP BY order_date HAVING missing_lines + extra_lines + sales_mismatches > 0
+"""
