@@ -167,9 +167,10 @@ def recover_records(spark: SparkSession, paths: IngestPaths, date_formats: Seque
     """Append quarantined records that are valid in these date formats to the event table.
 
     Returns all events recovered so far. They have a folder of their own in the
-    event table; a record that is there already is not added again.
+    event table; a record that is there already is not added again. Records held
+    for another fault than their dates stay, even if the faulty text is cleared.
     """
-    held = spark.read.parquet(paths.quarantine).drop("batch_id", "error")
+    held = spark.read.parquet(paths.quarantine).where("error = 'bad_date'").drop("batch_id", "error")
     events = valid_events(validate_events(held, date_formats))
     known = spark.read.parquet(paths.events).select(*RECORD_KEY)
     events.join(known, RECORD_KEY, "left_anti").select(events.columns).write.mode("append").parquet(_batch_path(paths.events, RECOVERED))
