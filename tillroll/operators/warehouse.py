@@ -9,7 +9,7 @@ the day's facts, keeping every existing key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_parts
@@ -93,17 +93,26 @@ def natural_sales_facts(order_lines: DataFrame, customers: DataFrame, products:
     return joined.select("order_id", "order_date", "customer_id", "product_id", sales.alias("sales"))
 
 
-def keyed_facts(natural: DataFrame, time_dim: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, start: int | Column = 1) -> DataFrame:
-    """Natural facts with surrogate date, customer and product keys and a new ``sales_key``.
+def _keys_by_id(dim: DataFrame, id_column: str, key_name: str) -> DataFrame:
+    """Each row of a dimension as its id and the smallest key of that id."""
+    smallest = F.min(key_name).over(Window.partitionBy(id_column))
+    return dim.where(F.col(id_column).isNotNull()).select(id_column, smallest.alias(key_name))
 
-    Each dimension key is the smallest key carrying the line's date or id;
-    ``sales_key`` follows (order_id, product_id, customer_id) from ``start``.
+
+def keyed_facts(order_lines: DataFrame, time_dim: DataFrame, customers_dim: DataFrame, products_dim: DataFrame, start: int | Column = 1) -> DataFrame:
+    """Order lines with surrogate date, customer and product keys and a new ``sales_key``.
+
+    The lines and repeats are those of ``natural_sales_facts``, found with one
+    join per dimension. Each dimension key is the smallest key carrying the
+    line's date or id; ``sales_key`` follows (order_id, product_id,
+    customer_id) from ``start``.
     """
-    t = time_dim.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(F.min("time_key").alias("time_key"))
-    c = customers_dim.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
-    p = products_dim.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.min("product_key").alias("product_key"))
     # The date dimension has one row per loaded day (bounded by the calendar).
-    joined = natural.join(F.broadcast(t), "order_date").join(c, "customer_id").join(p, "product_id")
+    joined = (
+        order_lines.join(F.broadcast(_min_key(time_dim, "order_date", "time_key")), "order_date")
+        .join(_keys_by_id(customers_dim, "customer_id", "customer_key"), "customer_id")
+        .join(_keys_by_id(products_dim, "product_id", "product_key"), "product_id")
+    )
     facts = joined.select("order_id", "product_id", "customer_id", "time_key", "customer_key", "product_key", "sales")
     # Key columns after the line key only order a line that an id with two
     # dimension rows doubled.

@@ -19,7 +19,7 @@ from tillroll.operators.repair import repair_star
 from tillroll.operators.reports import sales_per_customer
 from tillroll.plans.common import LATEST
 from tillroll.plans.events import late_arrival_days
-from tillroll.schemas import CUSTOMER_COLUMNS, PRODUCT_COLUMNS
+from tillroll.schemas import CUSTOMER_COLUMNS, ORDER_LINES, PRODUCT_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources.extract import export_days, read_days
 from tillroll.sources.layout import write_clustered
@@ -104,9 +104,8 @@ def first_load(spark: SparkSession, ops: Operational, root: str) -> WarehouseSto
     store.write_dimension("time_dim", wh.build_time_dim(ops.order_lines))
     store.write_dimension("customers_dim", wh.build_customers_dim(ops.order_lines, ops.customers))
     store.write_dimension("products_dim", wh.build_products_dim(ops.order_lines, ops.products))
-    natural = wh.natural_sales_facts(ops.order_lines, ops.customers, ops.products)
     time_dim = store.dimension("time_dim")
-    facts = wh.keyed_facts(natural, time_dim, store.dimension("customers_dim"), store.dimension("products_dim"))
+    facts = wh.keyed_facts(ops.order_lines, time_dim, store.dimension("customers_dim"), store.dimension("products_dim"))
     store.write_facts(facts, time_dim)
     return store
 
@@ -200,6 +199,20 @@ def increment_sales_facts(spark: SparkSession, tables_dir: str, as_of=LATEST) ->
     return store.facts_of_days([day])
 
 
+def _stored_by_day(spark: SparkSession, ops: Operational, days: list[dt.date]) -> Operational:
+    """The order lines of ``days`` in a folder per day, with the customers and products that they name.
+
+    One scan of each table makes them; a load of one day then reads that day only.
+    """
+    folder = run_folder(spark, "days")
+    lines = ops.order_lines.where(F.col("order_date").between(days[0], days[-1])).hint("rebalance", "order_date")
+    lines.write.partitionBy("order_date").parquet(table_path(folder, "order_lines"))
+    lines = spark.read.schema(ORDER_LINES).parquet(table_path(folder, "order_lines"))
+    for name, id_column in (("customers", "customer_id"), ("products", "product_id")):
+        getattr(ops, name).join(lines.select(id_column), id_column, "left_semi").write.parquet(table_path(folder, name))
+    return Operational(read_table(spark, folder, "customers"), read_table(spark, folder, "products"), lines)
+
+
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every date after the warehouse's last loaded date, one day after another.
 
@@ -212,6 +225,8 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = []
     if last_loaded is not None and last_line is not None:
         days = [last_loaded + dt.timedelta(days=i) for i in range(1, (last_line - last_loaded).days + 1)]
+    if days:
+        ops = _stored_by_day(spark, ops, days)
     for day in days:
         load_days(store, ops.order_lines, ops.customers, ops.products, [day])
     return store.facts_of_days(days)
