@@ -1,9 +1,11 @@
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import plain_rules as rules
 from conftest import data_dir
@@ -190,7 +192,6 @@ def test_numbers_read_as_written_and_only_one_object_counts(spark):
     fields = {k: "x" for k, _, _ in rules.EVENT_FIELDS}
     fields |= {"Order Date": "2025-03-04", "Ship Date": "2025-03-05", "Notes": 'a \\ "Sales": 7.10, } 1'}
     fields.pop("Sales"), fields.pop("Postal Code"), fields.pop("Customer ID")
-    import json
 
     def payload(sales="1", postal='"p"', customer='"c"'):
         return f'{json.dumps(fields)[:-1]}, "Sales": {sales}, "Postal Code":{postal} ,"Customer ID": {customer}}}'
@@ -224,6 +225,16 @@ def test_numbers_read_as_written_and_only_one_object_counts(spark):
     assert validated[len(numbers) + 2].error == "null_id"
 
 
+def test_noncharacters_inside_texts_stay(spark):
+    # Texts made up for the test; \ufffe also marks numbers while a payload is parsed.
+    from tillroll.functions.payload import as_written, marked_numbers, payload_members
+
+    members = {"a": "x\ufffey", "b": "\ufffe", "c": "\ufffeName 5", "d": 1.5, "e": ["\ufffe", 2], "f": 'say "\ufffe"'}
+    parsed = payload_members(marked_numbers(F.lit(json.dumps(members, ensure_ascii=False))))
+    found = spark.range(1).select(*[as_written(parsed[name]).alias(name) for name in members]).first().asDict()
+    assert found == members | {"d": "1.5", "e": '["\ufffe",2]'}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_customer_history_matches_plain_rules(spark, scale):
     tables = data_dir(scale)

@@ -25,6 +25,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|[+-]?I
 # Possessive throughout: long strings cost neither backtracking nor stack.
 _BEFORE = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9+\-NI])*+)'
 _BARE_NUMBER = rf"{_BEFORE}({_NUMBER})(?=\s*+[,}}\]])"
+# A marked number as a member of its own, or inside an object or list.
+_MARKED = rf'^{MARK}({_NUMBER})\z|"{MARK}({_NUMBER})"'
 NON_FINITE = [MARK + text for text in ("NaN", "Infinity", "+Infinity", "-Infinity")]
 
 
@@ -74,7 +76,7 @@ def payload_struct(marked: Column) -> Column:
 
 def as_written(raw: Column) -> Column:
     """A member's text: a string's content, or any other value as written in the payload."""
-    return F.when(raw.contains(MARK), F.regexp_replace(raw, f'"?{MARK}([^"]*)"?', "$1")).otherwise(raw)
+    return F.when(raw.contains(MARK), F.regexp_replace(raw, _MARKED, "$1$2")).otherwise(raw)
 
 
 def as_text(raw: Column) -> Column:
