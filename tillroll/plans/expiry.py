@@ -5,6 +5,8 @@ customer dimension, the event table and the quarantine of ingest, and the
 customers file of every daily extract. The job writes a replacement for each
 under a new folder and leaves the old ones alone: once the replacements are in
 their place, whoever runs the job removes what they replaced.
+
+Tables and events that the daily refresh keeps in its own folder are not covered.
 """
 
 from __future__ import annotations
