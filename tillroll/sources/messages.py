@@ -6,22 +6,28 @@ Rows are message records ``(topic, partition, offset, timestamp, key, value)``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import MESSAGES
 from tillroll.sources.tables import read_table
 
+TASK_BYTES = 32 << 20  # of payload, parsed by one task
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch over the cluster's cores when its scan has fewer splits.
 
-    Payload parsing is CPU-bound; a stored topic copy written as a few large
-    row groups would otherwise be parsed by a handful of tasks. Inputs that
-    already have enough splits are left alone (no shuffle).
+def parse_tasks(messages: DataFrame) -> int:
+    """How many tasks should parse these messages: one per core, or more if they would get too much payload."""
+    payload = messages.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    return max(messages.sparkSession.sparkContext.defaultParallelism, payload // TASK_BYTES + 1)
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread messages evenly over tasks that parse a bounded amount of payload each.
+
+    Payload parsing is CPU-bound. How a scan is split says little about it: the
+    row groups of a stored topic copy compress well, and one of them goes to one
+    task however many splits its file has.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return messages.repartition(parse_tasks(messages))
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
