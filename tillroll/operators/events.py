@@ -73,8 +73,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _real_date(text: Column, date_formats: Sequence[str]) -> Column:
-    parsed = F.coalesce(*[F.try_to_date(text, date_format) for date_format in date_formats])
+def _parsed_date(text: Column, date_formats: Sequence[str]) -> Column:
+    return F.coalesce(*[F.try_to_date(text, date_format) for date_format in date_formats])
+
+
+def _real_date(parsed: Column) -> Column:
     # Year 0 and five-digit years are not calendar dates anyone ships on.
     return F.when(F.year(parsed).between(1, 9999), parsed)
 
@@ -83,19 +86,18 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
-def _first_error(raw: dict[str, Column], texts: dict[str, Column], dates, sales_text, sales) -> Column:
-    fields = F.col("_fields")
+def _first_error(any_null: Column, dates_given: dict[str, Column]) -> Column:
+    """The label of the first check that a row of typed columns fails."""
     # A null field is a JSON null or a missing key; only rows with a null
     # field parse the key list to tell which.
-    any_null = _any([raw[c].isNull() for c in EVENT_COLUMNS])
     present = object_keys(F.col("_text"))
     missing = any_null & (F.size(F.array_except(F.array(*[F.lit(k) for k in EVENT_KEYS]), present)) > 0)
-    null_id = _any([texts[c].isNull() for c in ID_COLUMNS])
-    too_long = _any([F.coalesce(F.char_length(texts[c]) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
-    bad_date = _any([raw[c].isNotNull() & dates[c].isNull() for c in DATE_COLUMNS])
-    bad_number = sales_text.isNotNull() & sales.isNull()
+    null_id = _any([F.col(c).isNull() for c in ID_COLUMNS])
+    too_long = _any([F.coalesce(F.char_length(c) > limit, F.lit(False)) for _, c, limit in EVENT_FIELDS if limit])
+    bad_date = _any([given & F.col(c).isNull() for c, given in dates_given.items()])
+    bad_number = F.col("_sales_text").isNotNull() & F.col("sales").isNull()
     return (
-        F.when(fields.isNull(), F.lit("malformed"))
+        F.when(F.col("_fields").isNull(), F.lit("malformed"))
         .when(missing, F.lit("missing_key"))
         .when(null_id, F.lit("null_id"))
         .when(too_long, F.lit("too_long"))
@@ -119,26 +121,21 @@ def validate_events(messages: DataFrame, date_format: str | Sequence[str] = "yyy
     fields = F.col("_fields")
     raw = {column: fields[key] for key, column, _ in EVENT_FIELDS}
     texts = {column: as_text(raw[column]) for _, column, limit in EVENT_FIELDS if limit}
-    dates = {column: _real_date(as_written(raw[column]), date_formats) for column in DATE_COLUMNS}
-    sales_text = as_written(raw["sales"])
-    exact = F.when(sales_text.rlike(DECIMAL_TEXT), sales_text.try_cast("decimal(38,18)"))
-    sales = F.round(exact, 4).try_cast(MONEY)
-    typed = []
-    for _, column, limit in EVENT_FIELDS:
-        if limit:
-            typed.append(texts[column].alias(column))
-        elif column in dates:
-            typed.append(dates[column].alias(column))
-        else:
-            typed.append(sales.alias(column))
-    extra = ["value"] if keep_value else []
-    return parsed.select(
-        *RECORD_KEY,
-        "timestamp",
-        *extra,
-        *typed,
-        _first_error(raw, texts, dates, sales_text, sales).alias("error"),
+    # Each value is typed in a column of its own, which the checks then read.
+    typed = parsed.select(
+        *messages.columns,
+        "_text",
+        "_fields",
+        *[text.alias(column) for column, text in texts.items()],
+        *[_parsed_date(as_written(raw[column]), date_formats).alias(f"_{column}") for column in DATE_COLUMNS],
+        as_written(raw["sales"]).alias("_sales_text"),
     )
+    sales_text = F.col("_sales_text")
+    exact = F.when(sales_text.rlike(DECIMAL_TEXT), sales_text.try_cast("decimal(38,18)"))
+    typed = typed.withColumns({column: _real_date(F.col(f"_{column}")) for column in DATE_COLUMNS} | {"sales": F.round(exact, 4).try_cast(MONEY)})
+    any_null = _any([raw[c].isNull() for c in EVENT_COLUMNS])
+    error = _first_error(any_null, {c: raw[c].isNotNull() for c in DATE_COLUMNS})
+    return typed.select(*RECORD_KEY, "timestamp", *(["value"] if keep_value else []), *EVENT_COLUMNS, error.alias("error"))
 
 
 def valid_rows(validated: DataFrame) -> DataFrame:
@@ -174,6 +171,11 @@ def event_error_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def bad_values(validated: DataFrame) -> DataFrame:
+    """Validated events with the raw bytes of bad records only, so that holding them costs less."""
+    return validated.withColumn("value", F.when(F.col("error").isNotNull(), F.col("value")))
+
+
 def quarantined_records(validated: DataFrame) -> DataFrame:
     """Bad records with their raw bytes and error label, one row per record."""
     return (

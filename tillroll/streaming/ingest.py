@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from tillroll.operators.events import quarantined_records, valid_events, validate_events
+from tillroll.operators.events import bad_values, quarantined_records, valid_events, validate_events
 from tillroll.schemas import ARRIVAL_ORDER, RECORD_KEY
 from tillroll.sources.messages import read_message_stream, spread
 from tillroll.sources.tables import table_path
@@ -109,7 +109,7 @@ def unseen_records(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, on_error: str = "fail", date_format: str = "yyyy-MM-dd") -> None:
     """Validate one micro-batch and write its events (and bad records) idempotently."""
-    validated = validate_events(spread(batch), date_format, keep_value=True).persist()
+    validated = bad_values(validate_events(spread(batch), date_format, keep_value=True)).persist()
     try:
         bad = quarantined_records(validated)
         good = unseen_records(valid_events(validated.drop("value")), paths.events, batch_id)
