@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.money import EXACT, cents_or_zero, exact_sum, null_if_any_null_sum
-from tillroll.operators.events import quarantined_records, valid_events, validate_events
+from tillroll.operators.events import bad_values, quarantined_records, valid_events, validate_events
 from tillroll.schemas import ARRIVAL_ORDER, CUSTOMER_COLUMNS, LINE_KEY, ORDER_COLUMNS, PRODUCT_COLUMNS, RECORD_KEY
 from tillroll.sources.messages import spread
 from tillroll.sources.tables import Operational
@@ -162,7 +162,7 @@ def _bucket(table: str):
 def merge_batch(batch: DataFrame, batch_id: int, state: LiveState, compact_after: int = 20) -> None:
     """Store the changes that one micro-batch makes to all tables; now and then, merge them into a new base."""
     spark, paths = batch.sparkSession, state.paths
-    validated = validate_events(spread(batch), keep_value=True).persist()
+    validated = bad_values(validate_events(spread(batch), keep_value=True)).persist()
     # Records merged by earlier batches are left out, so none counts twice.
     events = unseen_records(valid_events(validated.drop("value")), paths.records, batch_id)
     events = events.withColumn("arrived", F.struct(*ARRIVAL_ORDER)).persist()
