@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import plain_rules as rules
 from conftest import assert_same_rows, data_dir, duck
 from tillroll.plans import warehouse as w
+from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillroll.session import run_folder
 from tillroll.sources.store import WarehouseStore, import_star
 from tillroll.sources.tables import Operational, Star
@@ -154,3 +155,14 @@ def test_one_pass_load_equals_sequential_loads(spark, over_base):
     # The key ledger matches the stored facts day by day.
     summary = spark.read.parquet(store.path("sales_facts")).groupBy("load_date").agg(F.max("sales_key"), F.count(F.lit(1)))
     assert _rows(store.key_ledger().where("facts > 0")) == _rows(summary)
+
+
+def test_reload_parses_each_extract_once(spark, tmp_path, monkeypatch):
+    lines = [("O-1", dt.date(2025, 1, 1), None, None, "C-1", "P-1", 1.0), ("O-2", dt.date(2025, 1, 1), None, None, "C-1", "P-1", 2.0)]
+    customers, products = [("C-1", "Ann", *[None] * 6)], [("P-1", "Desk", None, None)]
+    ops = Operational(*(spark.createDataFrame(r, s) for r, s in ((customers, CUSTOMERS), (products, PRODUCTS), (lines, ORDER_LINES))))
+    loaded = []
+    monkeypatch.setattr(w, "load_days", lambda store, *tables: loaded.extend(tables[:3]))
+    w.reload_days(spark, None, ops, [dt.date(2025, 1, 1)], str(tmp_path))
+    assert [t.count() for t in loaded] == [2, 1, 1]
+    assert not [f for t in loaded for f in t.inputFiles() if f.endswith(".csv")]

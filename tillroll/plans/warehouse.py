@@ -270,11 +270,22 @@ def check_extract(extract: Operational) -> None:
             raise InconsistentExtractError(f"the {name} extract holds different rows for one {key}")
 
 
+def _parsed_once(spark: SparkSession, extract: Operational) -> Operational:
+    """The rows of an extract stored as Parquet, for a load that reads them many times.
+
+    The extract has a customer and a product row per line; equal ones are kept once.
+    """
+    folder = run_folder(spark, "extract-rows")
+    for name, rows in (("customers", extract.customers.distinct()), ("products", extract.products.distinct()), ("order_lines", extract.order_lines)):
+        rows.write.parquet(table_path(folder, name))
+    return Operational.load(spark, folder)
+
+
 def reload_days(spark: SparkSession, store: WarehouseStore, ops: Operational, days, extract_base: str) -> None:
     """Rewrite the extracts of ``days``, check them, and reload those days from them."""
     days = sorted(set(days))
     write_extracts(ops, days, extract_base)
-    extract = read_extracts(spark, extract_base, days)
+    extract = _parsed_once(spark, read_extracts(spark, extract_base, days))
     check_extract(extract)
     load_days(store, extract.order_lines, extract.customers, extract.products, days)
 
