@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import plain_rules as rules
 from conftest import assert_same_rows, data_dir, duck
+from tillroll.operators import warehouse as wh
 from tillroll.plans import warehouse as w
 from tillroll.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillroll.session import run_folder
@@ -166,3 +167,12 @@ def test_reload_parses_each_extract_once(spark, tmp_path, monkeypatch):
     w.reload_days(spark, None, ops, [dt.date(2025, 1, 1)], str(tmp_path))
     assert [t.count() for t in loaded] == [2, 1, 1]
     assert not [f for t in loaded for f in t.inputFiles() if f.endswith(".csv")]
+
+
+def test_loaded_lines_are_matched_once(spark):
+    tables = data_dir("sf0.001")
+    ops, star = Operational.load(spark, tables), Star.load(spark, tables)
+    store, days = WarehouseStore(spark, run_folder(spark, "test-warehouse"), star), [_latest(_load(tables))]
+    dims = (star.time_dim, star.customers_dim, star.products_dim)
+    facts = wh.load_days_facts(store.dated_facts_of_days(days), *dims, ops.order_lines, ops.customers, ops.products, days, 0)
+    assert facts.inputFiles() == []  # stored rows, not the tables joined anew

@@ -16,6 +16,7 @@ from tillroll.functions.calendar import calendar_parts
 from tillroll.operators.keys import ascending, assign_keys
 from tillroll.operators.daily import daily_orders
 from tillroll.schemas import CUSTOMER_COLUMNS, LINE_KEY, ORDER_COLUMNS, PRODUCT_COLUMNS
+from tillroll.session import checkpoint_root
 
 TIME_COLUMNS = ["order_date", "year", "quarter", "month", "day"]
 
@@ -222,7 +223,9 @@ def load_days_facts(
         .select("load_date", *LINE_KEY, "sales_key")
     )
     old_min = old.groupBy("load_date", *LINE_KEY).agg(F.min("sales_key").alias("sales_key"))
-    matched = keyed.join(old_min, ["load_date", *LINE_KEY], "left")
+    # Stored once: the summary, the numbering and the result all read it.
+    checkpoint_root(spark)
+    matched = keyed.join(old_min, ["load_date", *LINE_KEY], "left").checkpoint(eager=True)
     reused = matched.where(F.col("sales_key").isNotNull())
     fresh = matched.where(F.col("sales_key").isNull()).drop("sales_key")
 
