@@ -5,6 +5,7 @@ from conftest import data_dir
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
 from tillroll.operators.reports import category_trend, overall_kpis, report_summary, sales_by, star_view
+from tillroll.plans import refresh as plan
 from tillroll.plans.events import resent_sales
 from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse, refreshed_overall_kpis, withdraw_resent_sales
 from tillroll.schemas import LINE_KEY, RECORD_KEY
@@ -105,3 +106,14 @@ def test_resent_sales_count_once(spark):
     before = merge_order_lines(read_table(spark, tables, "order_lines"), valid_events(validate_events(read_messages(spark, tables))))
     before, after = ({tuple(r[c] for c in LINE_KEY): r.sales for r in df.collect()} for df in (before, withdraw_resent_sales(spark, tables)))
     assert extra and {k: v and v - extra.get(k, 0) for k, v in before.items()} == {k: v and pytest.approx(v, abs=1e-6) for k, v in after.items()}
+
+
+def test_resent_messages_are_parsed_once(spark, monkeypatch):
+    parsed, seen = [], []
+    monkeypatch.setattr(plan.ev, "validate_events", lambda *a, **k: parsed.append(a) or validate_events(*a, **k))
+    # Only the events are stored, no day is loaded.
+    monkeypatch.setattr(Refresh, "run", lambda self, messages, withdrawn: seen.append((self._new_events(messages, 0), withdrawn)))
+    withdraw_resent_sales(spark, data_dir("sf0.001"))
+    events, withdrawn = seen[0]
+    assert len(parsed) == 1 and events.count() == valid_events(validate_events(read_messages(spark, data_dir("sf0.001")))).count()
+    assert all("sale_messages" not in f for f in withdrawn.inputFiles())

@@ -201,8 +201,8 @@ def resent_sales(validated: DataFrame) -> DataFrame:
 
 
 def resent_copies(validated: DataFrame) -> DataFrame:
-    """The records that repeat an earlier valid message byte for byte."""
-    events = valid_events(validated.withColumn("message", F.sha2("value", 256)), ["message"])
+    """The records that repeat an earlier valid message byte for byte; ``message`` is a digest of its bytes."""
+    events = valid_events(validated, ["message"])
     arrived = F.struct(*ARRIVAL_ORDER, "topic")
     sent = events.groupBy("message").agg(F.min(arrived).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     return events.join(sent, "message").where(arrived != F.col("first")).select(*RECORD_KEY)

@@ -22,7 +22,7 @@ from tillroll.operators import fold
 from tillroll.operators.quality import in_range
 from tillroll.operators.reports import SUMMARY_KEY, city_sketches, kpis_of_days, overall_kpis, report_summary, star_view
 from tillroll.plans.warehouse import reload_days
-from tillroll.schemas import LINE_KEY, RECORD_KEY
+from tillroll.schemas import EVENT_COLUMNS, LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.messages import read_messages
 from tillroll.sources.snapshots import SnapshotTable
@@ -72,7 +72,8 @@ class Refresh:
         name = f"events/refresh={number}"
         if (kept := self._read(name)) is not None:
             return kept
-        events = ev.valid_events(ev.validate_events(messages))
+        validated = messages if "error" in messages.columns else ev.validate_events(messages)
+        events = ev.valid_events(validated.select(*RECORD_KEY, "timestamp", *EVENT_COLUMNS, "error"))
         if number:
             events = events.join(self._read("events").select(*RECORD_KEY), RECORD_KEY, "left_anti").select(events.columns)
         events.write.mode("overwrite").parquet(f"{self.root}/{name}")
@@ -106,6 +107,7 @@ class Refresh:
     def run(self, messages: DataFrame, then: Callable[[list[dt.date]], None] | None = None, withdrawn: DataFrame | None = None) -> list[dt.date]:
         """Merge the new events of ``messages`` and reload the days they touch; returns these days.
 
+        ``messages`` are raw records, or those that ``validate_events`` returned.
         ``then`` is called with the days before the refresh counts as done.
         ``withdrawn`` names records that no order line counts any more, now
         or later; the days of their lines are reloaded too.
@@ -218,5 +220,11 @@ def withdraw_resent_sales(spark: SparkSession, tables_dir: str, root: str | None
     offset. They stay withdrawn in all later refreshes under ``root``.
     """
     refresh, messages = _refresh(spark, tables_dir, root or run_folder(spark, "refresh")), read_messages(spark, tables_dir)
-    refresh.run(messages, withdrawn=ev.resent_copies(ev.validate_events(messages, keep_value=True)) if withdrawn is None else withdrawn)
+    if withdrawn is None:
+        # Stored, so that payloads are parsed once for the copies and the events.
+        stored = run_folder(spark, "validated")
+        ev.validate_events(messages, keep_value=True).withColumn("message", F.sha2("value", 256)).drop("value").write.parquet(stored)
+        messages = spark.read.parquet(stored)
+        withdrawn = ev.resent_copies(messages)
+    refresh.run(messages, withdrawn=withdrawn)
     return refresh.tables().order_lines
