@@ -11,7 +11,7 @@ from tillroll.functions.money import cents_or_zero, exact_sum
 from tillroll.operators.events import quarantined_records, valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
 from tillroll.plans import streams as s
-from tillroll.schemas import ARRIVAL_ORDER, LINE_KEY, RECORD_KEY
+from tillroll.schemas import ARRIVAL_ORDER, CUSTOMER_COLUMNS, LINE_KEY, PRODUCT_COLUMNS, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.tables import Operational, read_table
 from tillroll.streaming.ingest import IngestPaths, ingest_stream, open_quarantine, read_batches, recover_records, stored_topic_stream
@@ -163,6 +163,31 @@ def test_synced_lines_carry_customer_and_product(spark):
     assert _rounded(got) == _rounded(want.select(got.columns))
 
 
+def test_lines_of_a_very_frequent_customer_are_split(spark, capsys):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    ids = spark.range(20_000)
+    lines = ids.selectExpr("string(id) order_id", "date'2024-01-01' order_date", "date'2024-01-02' ship_date", "'Air' ship_mode", "if(id % 20 = 0, string(id), 'c') customer_id", "string(id % 50) product_id", "1.0D sales")
+    customers = lines.select("customer_id").distinct().selectExpr("customer_id", *[f"'x' {c}" for c in CUSTOMER_COLUMNS[1:]])
+    products = lines.select("product_id").distinct().selectExpr("product_id", *[f"'y' {c}" for c in PRODUCT_COLUMNS[1:]])
+    initial = Operational(customers, products, lines)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        named = s.named_lines(current_tables(spark, LivePaths(run_folder(spark, "test-live")), initial))
+        assert len([r for r in named.collect() if r.city == "x" and r.category == "y"]) == 20_000
+        named.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_month_first_dates_are_recovered_once(spark):
     tables = data_dir("sf0.001")
     formats = ["yyyy-MM-dd", "M/d/yyyy"]

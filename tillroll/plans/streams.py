@@ -97,15 +97,21 @@ def live_daily_kpis(spark: SparkSession, tables_dir: str, every: str | None = No
     return current_kpis(spark, *_run_live(spark, tables_dir, every))
 
 
-def sync_operational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order line with its customer and product, after the stream was merged into all three tables."""
-    tables = current_tables(spark, *_run_live(spark, tables_dir, None))
-    customers = tables.customers.select("customer_id", "customer_name", "city", "state")
-    products = tables.products.select("product_id", "product_name", "category")
+def named_lines(tables: Operational) -> DataFrame:
+    """Every order line with details of its customer and product; null where there is none."""
+    # The parent tables are spread anew: a join that read them straight from the
+    # merge of their rows could not split the lines of a very frequent parent.
+    customers = tables.customers.select("customer_id", "customer_name", "city", "state").hint("rebalance")
+    products = tables.products.select("product_id", "product_name", "category").hint("rebalance")
     joined = tables.order_lines.join(customers, "customer_id", "left").join(products, "product_id", "left")
     return joined.select(*ORDER_COLUMNS, "customer_name", "city", "state", "product_name", "category")
 
 
+def sync_operational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with its customer and product, after the stream was merged into all three tables."""
+    return named_lines(current_tables(spark, *_run_live(spark, tables_dir, None)))
+
+
 def hourly_feed_health(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """Records, faults, lost offsets and silence per topic and hour, once the stream has caught up."""
     paths = HealthPaths(run_folder(spark, "feed-health"))
