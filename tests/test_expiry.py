@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tillroll.operators.expiry import clear_customers, clear_messages, expired_customers
 from tillroll.plans.events import merge_order_lines
-from tillroll.plans.expiry import expire_customers
+from tillroll.plans.expiry import expire_customers, write_batches
 from tillroll.plans.streams import run_ingest
 from tillroll.plans.warehouse import reload_days, write_extracts
 from tillroll.session import run_folder
@@ -105,3 +105,18 @@ def test_who_expires(spark):
     assert _rows(expired_customers(lines, None)) == []
     rows = spark.createDataFrame([(None, "n", "p"), ("old", "n", "p"), ("old", None, "p")], "customer_id string, customer_name string, postal_code string")
     assert _rows(clear_customers(rows, expired_customers(lines, day))) == sorted([(None, "n", "p"), ("old", None, None), ("old", None, None)], key=repr)
+
+
+def test_a_large_batch_is_written_by_several_tasks(spark):
+    merging, path = "spark.sql.adaptive.coalescePartitions.enabled", run_folder(spark, "test-batches")
+    before = spark.conf.get(merging)
+    rows = spark.range(0, 50_000, 1, 1).selectExpr("int(id % 3) partition", "id offset", "string(id) text", "if(id < 10, 1, 0) batch_id")
+    try:
+        spark.conf.set(merging, "false")
+        write_batches(rows, path)
+    finally:
+        spark.conf.set(merging, before)
+    written = spark.read.parquet(path)
+    assert _rows(written.select(rows.columns)) == _rows(rows)
+    files = dict(map(tuple, written.select("batch_id", F.input_file_name()).distinct().groupBy("batch_id").count().collect()))
+    assert files[0] > 3 and files[1] == 1

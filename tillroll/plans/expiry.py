@@ -43,6 +43,11 @@ def _clear_extracts(spark: SparkSession, extracts: str, target: str, expired: Da
         export_days(clear_customers(rows.where(F.col("_day").isin(days)), expired), "_day", days, target, "customers")
 
 
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Write records to a folder per batch; a large batch is cut by offset, so that no task gets all of it."""
+    rows.repartitionByRange("batch_id", "partition", "offset").write.partitionBy("batch_id").parquet(path)
+
+
 def expire_customers(spark: SparkSession, tables_dir: str, ingest: IngestPaths, extracts: str, target: str | None = None, years: int = 3) -> DataFrame:
     """Clear name and postal code of customers without an order in the last ``years``; returns the new customer dimension.
 
@@ -62,6 +67,6 @@ def expire_customers(spark: SparkSession, tables_dir: str, ingest: IngestPaths,
     for name in ("customers", "customers_dim"):
         clear_customers(read_table(spark, tables_dir, name), expired).write.parquet(table_path(target, name))
     for cleared, path in ((clear_customers(events, expired), paths.events), (clear_messages(quarantine, expired), paths.quarantine)):
-        cleared.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(path)
+        write_batches(cleared, path)
     _clear_extracts(spark, extracts, f"{target}/extracts", expired)
     return read_table(spark, target, "customers_dim")
