@@ -186,6 +186,10 @@ def _refresh_summary(spark: SparkSession, tables_dir: str, root: str) -> tuple[D
         return spark.read.schema(SUMMARY).parquet(f"{root}/summary"), spark.read.schema(CITIES).parquet(f"{root}/cities")
 
     def store(star_rows: DataFrame) -> None:
+        # Stored once, so that the facts are joined to their dimensions once for both.
+        rows = run_folder(spark, "report-rows")
+        star_rows.select(*SUMMARY_KEY, "city", "sales").write.parquet(rows)
+        star_rows = spark.read.parquet(rows)
         for name, days in (("summary", report_summary(star_rows)), ("cities", city_sketches(star_rows))):
             writer = days.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
             writer.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/{name}")
