@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -292,3 +293,13 @@ def test_resent_sales_match_plain_rules(spark, scale):
             want.add((e["topic"], e["partition"], e["offset"], e["order_id"], e["product_id"], e["customer_id"], n, _utc(copies[-1]["timestamp"]), extra))
     got = [(*r[:7], _utc(r.last_arrival), r.extra_sales) for r in jobs.resent_sales(spark, tables).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_code_generated_for_validation_is_short_enough_to_compile(spark, capsys):
+    from tillroll.operators.events import validate_events
+    from tillroll.schemas import MESSAGES
+
+    message = ("sales", 0, 0, dt.datetime(2024, 1, 1), None, b"{}")
+    validate_events(spark.createDataFrame([message], MESSAGES)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods are never compiled by the JVM

@@ -1,13 +1,16 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tillroll.operators.events import valid_events, validate_events
 from tillroll.operators.fold import merge_customers, merge_order_lines, merge_products
-from tillroll.operators.reports import category_trend, overall_kpis, report_summary, sales_by, star_view
+from tillroll.operators.reports import SUMMARY_KEY, category_trend, kpis_of_days, overall_kpis, report_summary, sales_by, star_view
 from tillroll.plans import refresh as plan
 from tillroll.plans.events import resent_sales
-from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, refresh_report_summary, refresh_warehouse, refreshed_overall_kpis, withdraw_resent_sales
+from tillroll.plans.refresh import REFRESHED_COLUMNS, Refresh, ReportStore, refresh_report_summary, refresh_warehouse, refreshed_overall_kpis, withdraw_resent_sales
 from tillroll.schemas import LINE_KEY, RECORD_KEY
 from tillroll.session import run_folder
 from tillroll.sources.extract import read_days
@@ -117,3 +120,25 @@ def test_resent_messages_are_parsed_once(spark, monkeypatch):
     events, withdrawn = seen[0]
     assert len(parsed) == 1 and events.count() == valid_events(validate_events(read_messages(spark, data_dir("sf0.001")))).count()
     assert all("sale_messages" not in f for f in withdrawn.inputFiles())
+
+
+def test_report_store_replaces_days_without_a_file_for_each(spark):
+    columns = ", ".join(f"{c} {'date' if c == 'order_date' else 'double' if c == 'sales' else 'string'}" for c in [*SUMMARY_KEY, "city", "sales"])
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(300)]
+
+    def star(amounts):
+        return spark.createDataFrame([(day, "c", None, "r", "s", f"city {day}", sales) for day, sales in amounts], columns)
+
+    reports = ReportStore(spark, run_folder(spark, "test-reports"))
+    assert not reports.exists()
+    reports.store(star([*((day, 1.0) for day in days), (None, 7.0)]), [])
+    # The second day is left without facts, the last one is new.
+    reports.store(star([(days[0], 2.0), (days[0], 3.0), (dt.date(2025, 1, 1), 4.0)]), [*days[:2], dt.date(2025, 1, 1)])
+    reports.store(star([(days[0], 6.0)]), days[:1])
+    summary, cities = reports.read()
+    assert sorted(map(repr, summary.select("order_date", "facts", "total_sales").collect())) == sorted(
+        repr(Row(order_date=day, facts=1, total_sales=sales)) for day, sales in [(days[0], 6.0), *((day, 1.0) for day in days[2:]), (dt.date(2025, 1, 1), 4.0), (None, 7.0)]
+    )
+    assert cities.count() == 301 and kpis_of_days(summary, cities).first().total_sales == 315.0
+    assert len(summary.inputFiles()) < 100

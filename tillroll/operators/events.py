@@ -120,13 +120,16 @@ def validate_events(messages: DataFrame, date_format: str | Sequence[str] = "yyy
     parsed = _parse_fields(messages)
     fields = F.col("_fields")
     raw = {column: fields[key] for key, column, _ in EVENT_FIELDS}
-    texts = {column: as_text(raw[column]) for _, column, limit in EVENT_FIELDS if limit}
+    texts = [column for _, column, limit in EVENT_FIELDS if limit]
+    # One expression reads all texts: written out for each column, the code that
+    # Spark generates is too long for the JVM to compile, and runs interpreted.
+    parsed = parsed.withColumn("_texts", F.transform(F.array(*[raw[column] for column in texts]), as_text))
     # Each value is typed in a column of its own, which the checks then read.
     typed = parsed.select(
         *messages.columns,
         "_text",
         "_fields",
-        *[text.alias(column) for column, text in texts.items()],
+        *[F.col("_texts")[i].alias(column) for i, column in enumerate(texts)],
         *[_parsed_date(as_written(raw[column]), date_formats).alias(f"_{column}") for column in DATE_COLUMNS],
         as_written(raw["sales"]).alias("_sales_text"),
     )

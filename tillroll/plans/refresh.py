@@ -32,8 +32,8 @@ from tillroll.sources.tables import Operational, Star
 REFRESHED_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "state", "category", "sales"]
 
 
-SUMMARY = "category string, segment string, region string, state string, facts long, total_sales double, order_date date"
-CITIES = "cities binary, order_date date"
+SUMMARY = "order_date date, category string, segment string, region string, state string, facts long, total_sales double"
+CITIES = "order_date date, cities binary"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -173,36 +173,69 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = N
     return _star_of_days(refresh.warehouse, days).select(*REFRESHED_COLUMNS)
 
 
-def _refresh_summary(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Refresh the warehouse and what is stored of each day for reports: its sums and its city sketch.
+@dataclass(frozen=True)
+class ReportStore:
+    """What is stored of each day for reports, its sums and its city sketch, under ``root``.
 
-    Both are made once from all facts, with a folder for each day. After that
-    only the folders of reloaded days are replaced, so reports need not read
-    the facts. Their total is compared with that of all facts.
+    Each load adds one folder per table, with the rows of all its days, and
+    names these days last. From then on, they are read from that load only.
+    A file per day would cost more time than the sums themselves.
     """
-    refresh = _refresh(spark, tables_dir, root)
 
-    def stored() -> tuple[DataFrame, DataFrame]:
-        return spark.read.schema(SUMMARY).parquet(f"{root}/summary"), spark.read.schema(CITIES).parquet(f"{root}/cities")
+    spark: SparkSession
+    root: str
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/report-{name}"
 
-    def store(star_rows: DataFrame) -> None:
+    def _days(self) -> DataFrame:
+        return self.spark.read.schema("order_date date, load int").parquet(self._path("days"))
+
+    def exists(self) -> bool:
+        try:
+            self._days()
+        except AnalysisException:
+            return False  # no load has ended yet
+        return True
+
+    def _current(self, name: str, schema: str) -> DataFrame:
+        # At most one row per day of the calendar.
+        latest = F.broadcast(self._days().groupBy("order_date").agg(F.max("load").alias("latest")))
+        rows = self.spark.read.schema(f"{schema}, load int").parquet(self._path(name)).join(latest, "order_date", "left")
+        return rows.where(F.col("load") == F.coalesce("latest", F.lit(0))).drop("load", "latest")
+
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The sums and the city sketches of all days."""
+        return self._current("summary", SUMMARY), self._current("cities", CITIES)
+
+    def store(self, star_rows: DataFrame, days: list[dt.date]) -> None:
+        """Replace ``days`` by what ``star_rows`` has of them; the first call stores all rows."""
+        number = (self._days().agg(F.max("load")).first()[0] or 0) + 1 if self.exists() else 0
         # Stored once, so that the facts are joined to their dimensions once for both.
-        rows = run_folder(spark, "report-rows")
+        rows = run_folder(self.spark, "report-rows")
         star_rows.select(*SUMMARY_KEY, "city", "sales").write.parquet(rows)
-        star_rows = spark.read.parquet(rows)
-        for name, days in (("summary", report_summary(star_rows)), ("cities", city_sketches(star_rows))):
-            writer = days.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/{name}")
-
-    try:
-        stored()
-    except AnalysisException:
-        store(star_view(refresh.warehouse.star()))
-    if refresh.run(read_messages(spark, tables_dir), lambda days: store(_star_of_days(refresh.warehouse, days))):
-        total, wanted = stored()[0].agg(F.sum("total_sales")).first()[0], overall_kpis(star_view(refresh.warehouse.star())).first()[0]
+        star_rows = self.spark.read.parquet(rows)
+        replaced = self.spark.createDataFrame([(d,) for d in days] if number else [], "order_date date").coalesce(1)
+        for name, table in (("summary", report_summary(star_rows)), ("cities", city_sketches(star_rows)), ("days", replaced)):
+            table.sortWithinPartitions("order_date").write.mode("overwrite").parquet(f"{self._path(name)}/load={number}")
+
+
+def _refresh_summary(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Refresh the warehouse and what is stored of each day for reports: its sums and its city sketch.
+
+    Both are made once from all facts. After that only reloaded days are
+    replaced, so reports need not read the facts. Their total is compared with
+    that of all facts.
+    """
+    refresh, reports = _refresh(spark, tables_dir, root), ReportStore(spark, root)
+    if not reports.exists():
+        reports.store(star_view(refresh.warehouse.star()), [])
+    if refresh.run(read_messages(spark, tables_dir), lambda days: reports.store(_star_of_days(refresh.warehouse, days), days)):
+        total = reports.read()[0].agg(F.sum("total_sales")).first()[0]
+        wanted = overall_kpis(star_view(refresh.warehouse.star())).select("total_sales").first()[0]
         if abs((total or 0) - (wanted or 0)) > 0.01 + 1e-9 * abs(wanted or 0):
             raise IncompleteLoadError(f"the report summary adds up to {total}, the facts to {wanted}")
-    return stored()
+    return reports.read()
 
 
 def refresh_report_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
